@@ -17,3 +17,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python functions (pandas UDFs, per-partition scans) to
+# executors by value, so workers need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
