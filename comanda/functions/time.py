@@ -72,3 +72,21 @@ def weekday_name(col: str | Column, pad: bool = True) -> Column:
 def month_start(col: str | Column) -> Column:
     """First day of the calendar month of a date or timestamp, as ``DATE``."""
     return F.trunc(_col(col).cast("date"), "month")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(col: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ``, with no time-zone step."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(col))
+
+
+def from_epoch_micros(col: str | Column) -> Column:
+    """Inverse of ``epoch_micros``: a ``TIMESTAMP_NTZ``."""
+    return F.timestamp_add("MICROSECOND", _col(col).cast("bigint"), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds (fractional, possibly negative) as ``DOUBLE``."""
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(1_000_000.0)
