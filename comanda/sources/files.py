@@ -15,12 +15,18 @@ from comanda.functions.time import TS_FORMAT
 # tools and pandas write it.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "<NA>")
 
+# Spark's reader cannot tell a quoted empty field from an unquoted one once
+# both are unquoted; quoted empties are read as this marker and turned back
+# into empty strings, so NULL (an empty field) and '' (``""``) survive a
+# round trip.
+_EMPTY_MARKER = "\u0000comanda-empty\u0000"
+
 
 def _strict_cast(raw: Column, name: str, dtype: T.DataType) -> Column:
     """Cast text to ``dtype``; text that is present but does not convert fails."""
     if isinstance(dtype, T.StringType):
-        return raw
-    text = F.when(~raw.isin(*MISSING_TOKENS), raw)
+        return F.when(raw == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(raw)
+    text = F.when(~raw.isin(*MISSING_TOKENS) & (raw != F.lit(_EMPTY_MARKER)), raw)
     if isinstance(dtype, T.TimestampNTZType):
         cast = F.to_timestamp_ntz(text, F.lit(TS_FORMAT))
     else:
@@ -52,6 +58,7 @@ def csv_scan(
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .option("emptyValue", _EMPTY_MARKER)
         .schema(as_text)
         .csv(path)
     )
