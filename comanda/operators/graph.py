@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from comanda.session import work_root
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (cutting its lineage) without computing it twice."""
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
     """Label each node with the smallest ``right`` id in its connected component.
 
@@ -29,12 +37,8 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
     labels = edges.select(right).distinct().select(right, F.col(right).alias("label")).checkpoint(eager=True)
     left_labels = None
     for _ in range(max_iter):
-        left_labels = (
-            edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
-        updated = (
-            edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
+        left_labels = _materialise(edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label")))
+        updated = _materialise(edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")))
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), right)
             .where(F.col("label") != F.col("old"))
@@ -54,8 +58,9 @@ def bipartite_pagerank(
     hub: str,
     node: str,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-10,
+    max_iter: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of ``node`` on the graph linking nodes that share a ``hub``.
 
@@ -85,29 +90,30 @@ def bipartite_pagerank(
         return node_stats.select(node, F.lit(0.0).alias("score"))
     n = float(n_nodes)
     scores = node_stats.select(node, "W", "m", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    for i in range(max_iter):
         t = scores.select(node, F.when(F.col("W") > 0, F.col("score") / F.col("W")).otherwise(0.0).alias("t"))
         hub_sum = pairs.join(t, node).groupBy(hub).agg(F.sum("t").alias("S"))
         received = pairs.join(hub_sum, hub).groupBy(node).agg(F.sum("S").alias("in_sum"))
+        # Scalar subquery: evaluated inside the step's own job.
         dangling = scores.agg(F.sum(F.when(F.col("W") == 0, F.col("score")).otherwise(0.0))).scalar()
+        new = F.lit((1 - damping) / n) + F.lit(damping) * (
+            F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("m") * F.col("t") + dangling / F.lit(n)
+        )
         step = (
             scores.join(received, node, "left")
             .join(t, node)
-            .select(
-                node,
-                "W",
-                "m",
-                "score",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("m") * F.col("t") + dangling / F.lit(n))
-                ).alias("new"),
-            )
-            .checkpoint(eager=True)
+            .select(node, "W", "m", new.alias("score"), F.abs(new - F.col("score")).alias("diff"))
+            .persist()
         )
-        delta = step.agg(F.max(F.abs(F.col("new") - F.col("score")))).first()[0]
-        scores = step.select(node, "W", "m", F.col("new").alias("score"))
-        if delta is None or delta < tol:
-            break
+        # Materialise every step (each one refers to the previous scores
+        # several times, so unmaterialised plans would grow geometrically);
+        # the cache lets the checkpoint write without recomputing the step.
+        cached = step
+        step = cached.checkpoint(eager=True)
+        cached.unpersist()
+        scores = step.drop("diff")
+        if (i + 1) % check_every == 0 or i == max_iter - 1:
+            delta = step.agg(F.max("diff")).first()[0]
+            if delta is None or delta < tol:
+                break
     return scores.select(node, "score")

@@ -24,7 +24,9 @@ def small_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="comanda-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[4]", app_name="comanda-tests", shuffle_partitions=8, extra={"spark.driver.memory": "4g"}
+    )
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="comanda-test-ckpt-"))
     yield session
