@@ -24,6 +24,16 @@ def _materialise(df: DataFrame) -> DataFrame:
     return out
 
 
+# Node tables up to this many rows (a few tens of bytes each) are broadcast to
+# the edge list; the count is measured before deciding, never assumed.
+BROADCAST_NODE_LIMIT = 2_000_000
+
+
+def _bounded(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its measured row count is within the limit."""
+    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
+
+
 def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
     """Label each node with the smallest ``right`` id in its connected component.
 
@@ -33,11 +43,16 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
     (right labels ``right, label``; left labels ``left, label``).
     """
     work_root(edges.sparkSession)
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
+    # Partitioned by the left side once, so the per-left minimum and the join
+    # back on it need no shuffle of the edge list in later rounds.
+    edges = _materialise(edges.select(left, right).distinct().repartition(left))
     labels = edges.select(right).distinct().select(right, F.col(right).alias("label")).checkpoint(eager=True)
+    n_right = labels.count()
     left_labels = None
     for _ in range(max_iter):
-        left_labels = _materialise(edges.join(labels, right).groupBy(left).agg(F.min("label").alias("label")))
+        left_labels = _materialise(
+            edges.join(_bounded(labels, n_right), right).groupBy(left).agg(F.min("label").alias("label"))
+        )
         updated = _materialise(edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")))
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), right)
@@ -77,7 +92,10 @@ def bipartite_pagerank(
     """
     spark = edges.sparkSession
     work_root(spark)
-    pairs = edges.select(hub, node).distinct().checkpoint(eager=True)
+    # Partitioned by hub once: each step's per-hub sum and the join back on the
+    # hub then reuse this partitioning, and only per-node partial sums shuffle.
+    # A hub's pairs are bounded by the node count, so no hub can swamp a task.
+    pairs = _materialise(edges.select(hub, node).distinct().repartition(hub))
     hub_size = pairs.groupBy(hub).agg(F.count(F.lit(1)).alias("k"))
     node_stats = (
         pairs.join(hub_size, hub)
@@ -89,10 +107,20 @@ def bipartite_pagerank(
     if n_nodes == 0:
         return node_stats.select(node, F.lit(0.0).alias("score"))
     n = float(n_nodes)
-    scores = node_stats.select(node, "W", "m", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    # Warm start: on an undirected graph the walk part of PageRank is close to
+    # weighted degree, so start there (mixed with uniform, dangling nodes
+    # included) instead of at uniform; the fixed point is the same, reached
+    # in fewer steps.
+    total_w = node_stats.agg(F.sum("W")).scalar()
+    start = F.when(
+        total_w > 0, F.lit(1 - damping) / F.lit(n) + F.lit(damping) * F.col("W") / total_w
+    ).otherwise(F.lit(1.0 / n))
+    scores = node_stats.select(node, "W", "m", start.alias("score")).checkpoint(eager=True)
+    norm = scores.agg(F.sum("score")).scalar()
+    scores = scores.select(node, "W", "m", (F.col("score") / norm).alias("score")).checkpoint(eager=True)
     for i in range(max_iter):
         t = scores.select(node, F.when(F.col("W") > 0, F.col("score") / F.col("W")).otherwise(0.0).alias("t"))
-        hub_sum = pairs.join(t, node).groupBy(hub).agg(F.sum("t").alias("S"))
+        hub_sum = pairs.join(_bounded(t, n_nodes), node).groupBy(hub).agg(F.sum("t").alias("S"))
         received = pairs.join(hub_sum, hub).groupBy(node).agg(F.sum("S").alias("in_sum"))
         # Scalar subquery: evaluated inside the step's own job.
         dangling = scores.agg(F.sum(F.when(F.col("W") == 0, F.col("score")).otherwise(0.0))).scalar()

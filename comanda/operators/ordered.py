@@ -91,7 +91,10 @@ def prefix_scan(
         with_pid.schema.fields
         + [T.StructField(_LOCAL, local_type), T.StructField(_PREV, local_type)]
     )
-    scanned = with_pid.mapInPandas(_scan_partition(value, how), schema).checkpoint(eager=True)
+    # Cached first so the checkpoint writes the scan without running it twice.
+    cached = with_pid.mapInPandas(_scan_partition(value, how), schema).persist()
+    scanned = cached.checkpoint(eager=True)
+    cached.unpersist()
 
     part_total = F.sum(value) if how == "sum" else F.max(value)
     totals = scanned.groupBy(_PID).agg(part_total.cast(local_type).alias("_part_total"))

@@ -1,7 +1,9 @@
 """Customer activity, retention and churn reports.
 
 Activity means a valid order of any status (amount present, not NaN, above
-zero); identical extract rows count once.  Months are calendar months unless a
+zero); identical extract rows count once.  Reports that only ask which users
+were active when (churn, buyers, cohorts, first orders) skip the
+de-duplication shuffle, since a repeated row cannot change their answer.  Months are calendar months unless a
 report says otherwise, and ``mes`` columns hold the month's first day.
 Reports with an ``as_of`` parameter default to the latest order date in the
 data, so reruns over the same extract agree.
@@ -37,7 +39,7 @@ def churned_users(
     Month numbers are compared without the year, as the original report
     does: in January the previous month number is 0 and nobody churns.
     """
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     return analytics.churned_users(fact, users_dim(spark, source_dir), resolve_as_of(fact, as_of), mode)
 
 
@@ -68,7 +70,7 @@ WHERE u.id_usuario NOT IN (SELECT usuario_id FROM cur)
 
 def monthly_buyers(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Distinct users with a valid order in the calendar month containing ``as_of``."""
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     return analytics.monthly_buyers(fact, resolve_as_of(fact, as_of), 0, CALENDAR)
 
 
@@ -110,7 +112,7 @@ def _active_months(fact: DataFrame) -> DataFrame:
 
 def new_vs_returning_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: first-time buyers (``novos``) and buyers who ordered in an earlier month."""
-    pairs = _active_months(order_fact(spark, source_dir, with_time=True))
+    pairs = _active_months(order_fact(spark, source_dir, with_time=True, distinct=False))
     # One row per active month of a user, so each user's window is bounded by
     # the number of months, whatever the user's order volume.
     first = F.min("mes").over(Window.partitionBy("usuario_id"))
@@ -224,7 +226,7 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``meses`` can be negative: orders may predate a user's sign-up.
     """
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     users = users_dim(spark, source_dir, with_signup=True).where(F.col("data_cadastro").isNotNull())
     cohorts = users.select("usuario_id", month_start("data_cadastro").alias("coorte"))
     sizes = cohorts.groupBy("coorte").agg(F.count(F.lit(1)).cast("bigint").alias("tamanho_coorte"))
@@ -254,7 +256,7 @@ SELECT a.coorte, a.meses, a.ativos, sz.tamanho_coorte FROM a JOIN sz USING (coor
 
 def first_order_latency_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from sign-up to first valid order, summarised per buyer state."""
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     users = users_dim(spark, source_dir, with_signup=True).where(F.col("data_cadastro").isNotNull())
     first = (
         fact.where(F.col("usuario_id").isNotNull())
@@ -311,7 +313,7 @@ FROM f JOIN u ON f.usuario_id = u.id_usuario WHERE f.data_pedido < u.data_cadast
 
 def reactivated_users(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Users active two months before ``as_of``'s month, silent the month before, back in its month."""
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     ref = resolve_as_of(fact, as_of)
     active = fact.where(F.col("usuario_id").isNotNull())
     flags = active.groupBy("usuario_id").agg(
@@ -338,7 +340,7 @@ FROM usuarios u JOIN m ON u.id_usuario = m.usuario_id WHERE m2 = 1 AND m1 = 0 AN
 
 def churn_rate_by_state(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Calendar-month churn per buyer state: previous month's buyers and how many did not return."""
-    fact = order_fact(spark, source_dir, with_time=True)
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     ref = resolve_as_of(fact, as_of)
     flags = (
         fact.where(F.col("usuario_id").isNotNull())
