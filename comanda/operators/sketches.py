@@ -64,15 +64,23 @@ def value_at_rank(hist: DataFrame, keys: Sequence[str], value: str, count: str,
 def exact_median(hist: DataFrame, keys: Sequence[str], value: str, count: str, name: str = "median") -> DataFrame:
     """Exact median per group from a (group, value, multiplicity) histogram.
 
-    For an even count it is the mean of the two middle values.  ``value``
-    should be integral (e.g. cents); the result is a ``DOUBLE`` in the same
-    unit.
+    For an even count it is the mean of the two middle values.  One running
+    count over each group's distinct values finds both middle values.
+    ``value`` should be integral (e.g. cents); the result is a ``DOUBLE`` in
+    the same unit.
     """
-    sizes = hist.groupBy(*keys).agg(F.sum(count).alias("_n"))
-    sized = join_on_keys(hist, sizes, keys)
+    w_all = Window.partitionBy(*keys)
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    running = hist.select(
+        *keys,
+        value,
+        F.sum(count).over(w_run).alias("_cum"),
+        F.sum(count).over(w_all).alias("_n"),
+    )
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
-    lo = value_at_rank(sized, keys, value, count, lo_rank, "_lo")
-    hi = value_at_rank(sized, keys, value, count, hi_rank, "_hi")
-    both = join_on_keys(lo, hi, keys)
+    both = running.groupBy(*keys).agg(
+        F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo"),
+        F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"),
+    )
     return both.select(*keys, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias(name))

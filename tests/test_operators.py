@@ -27,7 +27,17 @@ def assert_same(a, b):
     assert norm(a) == norm(b)
 
 
-def test_prefix_scan_matches_python(spark):
+@pytest.fixture(params=["window", "distributed"])
+def scan_path(request, monkeypatch):
+    """Run a test through both the small-table window and the distributed scan."""
+    from comanda.operators import ordered
+
+    if request.param == "distributed":
+        monkeypatch.setattr(ordered, "SMALL_SCAN_ROWS", 0)
+    return request.param
+
+
+def test_prefix_scan_matches_python(spark, scan_path):
     rng = random.Random(7)
     rows = [(i, rng.randint(-5, 50)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k long, v long")
@@ -40,7 +50,7 @@ def test_prefix_scan_matches_python(spark):
         best = v if best is None else max(best, v)
 
 
-def test_rank_shares_lowest_rank_on_ties(spark):
+def test_rank_shares_lowest_rank_on_ties(spark, scan_path):
     vals = [5, 3, 3, 9, 1, 9, 9, 2]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
     got = {r.id: r.r for r in rank_by(df, "v", descending=True, out="r").collect()}
