@@ -1,0 +1,47 @@
+"""Generated inputs: sizes, ranges, rates and independence from partitioning."""
+
+from pyspark.sql import functions as F
+
+from comanda.operators.generate import (
+    generate_orders,
+    generate_restaurants,
+    generate_users,
+    inject_dirty_amounts,
+)
+
+AS_OF = "2026-03-31 12:00:00"
+
+
+def test_shapes_and_ranges(spark):
+    rest = generate_restaurants(spark, 10)
+    users = generate_users(spark, AS_OF, seed=1, n=500)
+    orders = generate_orders(spark, AS_OF, seed=1, n_users=500, n_restaurants=10, n=20_000)
+    assert rest.count() == 10 and rest.select("tipo_culinaria").distinct().count() == 10
+    assert users.select("id_usuario").distinct().count() == 500
+    stats = orders.agg(
+        F.min("id_usuario"), F.max("id_usuario"), F.min("id_restaurante"), F.max("id_restaurante"),
+        F.min("valor_total"), F.max("valor_total"), F.countDistinct("status"),
+        F.min("data_pedido"), F.max("data_pedido"),
+    ).first()
+    assert (stats[0], stats[1], stats[2], stats[3]) == (1, 500, 1, 10)
+    assert 15.0 <= stats[4] and stats[5] <= 150.0 and stats[6] == 3
+    assert stats[7] >= "2026-01-30" and stats[8] <= AS_OF
+
+
+def test_dirty_rates(spark):
+    orders = generate_orders(spark, AS_OF, seed=2, n_users=50, n_restaurants=10, n=40_000)
+    dirty = inject_dirty_amounts(orders, seed=2)
+    row = dirty.agg(
+        F.avg((F.col("valor_total") < 0).cast("int")).alias("neg"),
+        F.avg(F.col("valor_total").isNull().cast("int")).alias("miss"),
+        F.min(F.when(F.col("valor_total") < 0, F.col("valor_total"))).alias("lo"),
+    ).first()
+    assert abs(row.neg - 0.05) < 0.006 and abs(row.miss - 0.05) < 0.006
+    assert row.lo >= -50.0
+
+
+def test_same_rows_at_any_partitioning(spark):
+    a = generate_orders(spark, AS_OF, seed=3, n_users=50, n_restaurants=10, n=5000)
+    b = a.repartition(7).sortWithinPartitions("valor_total")
+    rows = lambda df: sorted(tuple(r) for r in inject_dirty_amounts(df, seed=3).collect())
+    assert rows(a) == rows(b)
