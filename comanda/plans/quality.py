@@ -147,7 +147,7 @@ WITH v AS (SELECT id_pedido, id_usuario, id_restaurante, data_pedido, valor_tota
            FROM pedidos WHERE id_pedido IS NOT NULL GROUP BY ALL)
 SELECT id_pedido, SUM(c) AS n_linhas, COUNT(*) AS n_versoes,
        CASE WHEN COUNT(*) = 1 THEN 'identica' ELSE 'conflitante' END AS tipo,
-       list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))) AS status_distintos
+       COALESCE(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []::VARCHAR[]) AS status_distintos
 FROM v GROUP BY id_pedido HAVING SUM(c) >= 2
 """
 
