@@ -60,10 +60,10 @@ def _upsert_stream(df: DataFrame, target: StreamTarget, keys: list[str], availab
 
 
 def event_ingest_stream(
-    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True
+    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     """Land feed events exactly once: re-deliveries dropped by id, appended to a Parquet table."""
-    events = stream_source(spark, feed_path, STATUS_FEED).dropDuplicates(["id_evento"])
+    events = stream_source(spark, feed_path, STATUS_FEED, max_files).dropDuplicates(["id_evento"])
     writer = (
         events.writeStream.outputMode("append")
         .format("parquet")
@@ -87,7 +87,7 @@ CURRENT_STATUS_COLUMNS = ["id_pedido", "status", "atualizado_em", "recebido_em",
 
 
 def current_status_stream(
-    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True
+    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     """Keep each order's current status from the feed, upserting changed orders per micro-batch.
 
@@ -95,7 +95,7 @@ def current_status_stream(
     ``id_evento``), kept in streaming aggregate state, so a late event that
     is older than the current one changes only the event count.
     """
-    events = stream_source(spark, feed_path, STATUS_FEED).dropDuplicates(["id_evento"])
+    events = stream_source(spark, feed_path, STATUS_FEED, max_files).dropDuplicates(["id_evento"])
     latest = events.groupBy("id_pedido").agg(
         F.max(F.struct("registrado_em", "recebido_em", "id_evento", "status")).alias("ev"),
         F.count(F.lit(1)).alias("n_eventos"),
@@ -130,8 +130,8 @@ FROM e GROUP BY id_pedido
 # --- order extract -----------------------------------------------------------
 
 
-def _valid_unique_order_stream(spark: SparkSession, orders_path: str) -> DataFrame:
-    orders = stream_source(spark, orders_path, ORDERS)
+def _valid_unique_order_stream(spark: SparkSession, orders_path: str, max_files: int | None = None) -> DataFrame:
+    orders = stream_source(spark, orders_path, ORDERS, max_files)
     return orders.where(is_valid_amount("valor_total")).dropDuplicates()
 
 
@@ -146,9 +146,10 @@ def revenue_by_state_stream(
     *,
     available_now: bool = True,
     wait: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Running delivered revenue per buyer state; ``users`` is the static user list."""
-    delivered = _valid_unique_order_stream(spark, orders_path).where(F.col("status") == F.lit(DELIVERED))
+    delivered = _valid_unique_order_stream(spark, orders_path, max_files).where(F.col("status") == F.lit(DELIVERED))
     joined = delivered.join(users.select("id_usuario", F.col("estado").alias("usuario_estado")), "id_usuario")
     agg = joined.groupBy("usuario_estado").agg(
         F.count(F.lit(1)).alias("n"), F.sum(cents_as_long(to_cents("valor_total"))).alias("cents")
@@ -180,10 +181,10 @@ HOURLY_COLUMNS = ["janela_inicio", "n_pedidos", "faturamento_entregue"]
 
 
 def hourly_orders_stream(
-    spark: SparkSession, orders_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True
+    spark: SparkSession, orders_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     """Orders and delivered revenue per one-hour window of order time; late rows update their window."""
-    orders = _valid_unique_order_stream(spark, orders_path).withColumn(
+    orders = _valid_unique_order_stream(spark, orders_path, max_files).withColumn(
         "data_pedido", parse_timestamp("data_pedido", guard=is_valid_amount("valor_total"), what="data_pedido")
     )
     delivered_cents = F.when(F.col("status") == F.lit(DELIVERED), cents_as_long(to_cents("valor_total"))).otherwise(
