@@ -36,8 +36,9 @@ def churned_users(
 ) -> DataFrame:
     """Users who ordered in the previous month number but not in ``as_of``'s month number.
 
-    Month numbers are compared without the year, as the original report
-    does: in January the previous month number is 0 and nobody churns.
+    Month numbers are compared without the year: in January the previous
+    month number is 0 and nobody churns, and the same month of different
+    years counts as one.  ``churned_users_calendar`` compares calendar months.
     """
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
     return analytics.churned_users(fact, users_dim(spark, source_dir), resolve_as_of(fact, as_of), mode)
