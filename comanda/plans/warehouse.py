@@ -460,80 +460,115 @@ FACT_ORDERS_PARTITIONED_LOAD_SQL = FACT_ORDERS_SQL
 
 # --- merge upsert ----------------------------------------------------------
 
-MERGED_COLUMNS = ("id_pedido", "id_usuario", "id_restaurante", "data_pedido", "valor_total", "status")
+ORDER_COLUMNS = ("id_pedido", "id_usuario", "id_restaurante", "data_pedido", "valor_total", "status")
+RANGE_COL = "_faixa"
+# Order numbers per stored range; a delivery rewrites only the ranges it touches.
+RANGE_WIDTH = 1_000_000
+# Range key of rows without an order number (they always stay in quarantine).
+_NO_ID_RANGE = -(1 << 62)
 
 
-@dataclass(frozen=True)
-class MergeResult:
-    merged: DataFrame
-    quarantine: DataFrame
+def _order_range(width: int):
+    return F.coalesce(F.floor(F.col("id_pedido") / F.lit(width)).cast("bigint"), F.lit(_NO_ID_RANGE))
 
 
-def merge_orders(batch: DataFrame, current: MergeResult | None = None) -> MergeResult:
-    """Fold an order delivery into the merged order table.
+def classify_orders(rows: DataFrame) -> DataFrame:
+    """Decide, for a set of distinct valid order rows, which are merged and which quarantined.
 
-    The merged state is a function of the set of distinct valid rows ever
-    seen, so re-delivering rows, or delivering them in any split or order,
-    gives the same table.  An order number with two or more different valid
-    rows, or a NULL order number, goes to quarantine with all its rows; so
-    does a valid row whose time does not parse (reason ``data_invalida``).
+    An order number with exactly one distinct valid row whose time parses is
+    merged (``destino = 'pedidos'``).  Otherwise all its rows go to
+    quarantine with ``motivo`` ``pedido_nulo`` (no order number),
+    ``versoes_conflitantes`` (two or more different valid rows) or
+    ``data_invalida`` (its one row has an unreadable time).
     """
-    valid = batch.where(is_valid_amount("valor_total")).select(*MERGED_COLUMNS)
-    parsed = valid.withColumn(
-        "ts", F.try_to_timestamp("data_pedido", F.lit(TS_FORMAT))
-    ).withColumn("ok", F.col("ts").isNotNull())
-    candidates = parsed.where("ok").select(
-        *[c for c in MERGED_COLUMNS if c != "data_pedido"],
-        parse_timestamp("data_pedido").alias("data_pedido"),
-    ).select(*MERGED_COLUMNS)
-    bad_time = parsed.where(~F.col("ok")).select(*MERGED_COLUMNS).withColumn("motivo", F.lit("data_invalida"))
-    seen = candidates
-    old_quarantine = None
-    if current is not None:
-        seen = seen.unionByName(current.merged.select(*MERGED_COLUMNS))
-        old_quarantine = current.quarantine
-    seen = unique_rows(seen)
-    versions = seen.groupBy(F.col("id_pedido").alias("_vid")).agg(F.count(F.lit(1)).alias("n_versoes"))
-    tagged = seen.join(versions, F.col("id_pedido").eqNullSafe(F.col("_vid"))).drop("_vid")
-    conflicted = F.col("id_pedido").isNull() | (F.col("n_versoes") > 1)
-    if old_quarantine is not None:
-        stuck = old_quarantine.where(F.col("id_pedido").isNotNull()).select("id_pedido").distinct()
-        stuck = stuck.withColumn("stuck", F.lit(True))
-        tagged = tagged.join(stuck, "id_pedido", "left")
-        conflicted = conflicted | F.col("stuck").isNotNull()
-    merged = tagged.where(~conflicted).select(*MERGED_COLUMNS)
-    new_quarantine = tagged.where(conflicted).select(
-        *MERGED_COLUMNS,
-        F.when(F.col("id_pedido").isNull(), F.lit("pedido_nulo")).otherwise(F.lit("versoes_conflitantes")).alias("motivo"),
+    versions = rows.groupBy(F.col("id_pedido").alias("_vid")).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = rows.join(versions, F.col("id_pedido").eqNullSafe(F.col("_vid"))).drop("_vid")
+    readable = F.try_to_timestamp("data_pedido", F.lit(TS_FORMAT)).isNotNull()
+    reason = (
+        F.when(F.col("id_pedido").isNull(), F.lit("pedido_nulo"))
+        .when(F.col("_n") > 1, F.lit("versoes_conflitantes"))
+        .when(~readable, F.lit("data_invalida"))
     )
-    as_text = new_quarantine.withColumn("data_pedido", F.date_format("data_pedido", TS_FORMAT))
-    quarantine = as_text.unionByName(bad_time)
-    if old_quarantine is not None:
-        quarantine = quarantine.unionByName(old_quarantine)
-    return MergeResult(merged, unique_rows(quarantine))
+    return tagged.withColumns(
+        {"destino": F.when(reason.isNull(), F.lit("pedidos")).otherwise(F.lit("quarentena")), "motivo": reason}
+    ).drop("_n")
+
+
+def merge_state(batch: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Fold an order delivery into the merge state (every distinct valid row ever seen, classified).
+
+    The state is a function of the set of distinct valid rows, so re-delivering
+    rows, or delivering them in any split or order, gives the same state.
+    """
+    rows = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
+    if state is not None:
+        rows = rows.unionByName(state.select(*ORDER_COLUMNS))
+    return classify_orders(unique_rows(rows))
+
+
+def merged_orders(state: DataFrame) -> DataFrame:
+    """The merged order table: one row per order number, time parsed."""
+    merged = state.where(F.col("destino") == "pedidos")
+    return merged.select(
+        *[parse_timestamp("data_pedido").alias(c) if c == "data_pedido" else F.col(c) for c in ORDER_COLUMNS]
+    )
+
 
+def quarantined_orders(state: DataFrame) -> DataFrame:
+    """Rows held back, with the reason."""
+    return state.where(F.col("destino") == "quarentena").select(*ORDER_COLUMNS, "motivo")
 
-def write_merge(result: MergeResult, table_dir: str) -> MergeResult:
-    """Store a merge result as a new version of the order and quarantine tables."""
-    version = uuid.uuid4().hex
-    merged = _write(result.merged, f"{table_dir}/{version}/pedidos")
-    quarantine = _write(result.quarantine, f"{table_dir}/{version}/quarentena")
-    return MergeResult(merged, quarantine)
+
+def merge_into(spark: SparkSession, batch: DataFrame, table_dir: str, range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Merge a delivery into the stored state and return the new state.
+
+    The state is stored partitioned by order-number range.  Only the ranges
+    the delivery touches are read (the semi join on the partition column lets
+    Spark prune the others), re-classified with the delivery's rows and
+    rewritten with dynamic partition overwrite; a touched range always keeps
+    at least the delivery's own rows, so no stale partition survives.  Order
+    numbers rise with landing order, so a daily delivery touches few ranges.
+    """
+    incoming = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
+    incoming = incoming.withColumn(RANGE_COL, _order_range(range_width))
+    try:
+        stored = spark.read.parquet(table_dir)
+    except Exception:
+        stored = None
+    if stored is not None:
+        touched = incoming.select(RANGE_COL).distinct()
+        old = stored.join(touched, RANGE_COL, "left_semi").select(*ORDER_COLUMNS, RANGE_COL)
+        rows = incoming.unionByName(old)
+    else:
+        rows = incoming
+    state = classify_orders(unique_rows(rows))
+    # Materialised before writing, since it was read from the same table.
+    cached = state.persist()
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    (
+        fixed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RANGE_COL)
+        .parquet(table_dir)
+    )
+    return spark.read.parquet(table_dir)
 
 
 def merge_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the order extract into an empty order table and return the stored merged rows."""
-    result = merge_orders(read_orders(spark, source_dir))
-    return write_merge(result, fresh_path(spark, "pedidos_merge")).merged
+    """Merge the order extract into an empty order table and return the merged rows."""
+    table_dir = fresh_path(spark, "pedidos_merge")
+    state = merge_into(spark, read_orders(spark, source_dir), table_dir)
+    return merged_orders(state)
 
 
 MERGE_ORDERS_UPSERT_SQL = """
-WITH v AS (SELECT DISTINCT * FROM pedidos WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0
-           AND try_strptime(data_pedido, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+WITH v AS (SELECT DISTINCT * FROM pedidos WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0),
 n AS (SELECT id_pedido FROM v WHERE id_pedido IS NOT NULL GROUP BY id_pedido HAVING COUNT(*) = 1)
 SELECT v.id_pedido, v.id_usuario, v.id_restaurante, strptime(v.data_pedido, '%Y-%m-%d %H:%M:%S') AS data_pedido,
        v.valor_total, v.status
 FROM v JOIN n USING (id_pedido)
+WHERE try_strptime(v.data_pedido, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
 
 

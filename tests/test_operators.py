@@ -162,16 +162,42 @@ def test_components_and_pagerank_match_brute_force(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
-def test_merge_is_idempotent_and_order_free(spark, small_dir):
+def test_merge_is_idempotent_and_order_free(spark, small_dir, tmp_path):
     orders = read_orders(spark, small_dir)
-    once = warehouse.merge_orders(orders)
-    again = warehouse.merge_orders(orders, once)
+    once = warehouse.merge_state(orders)
+    again = warehouse.merge_state(orders, once)
     halves = orders.randomSplit([0.5, 0.5], seed=5)
-    split = warehouse.merge_orders(halves[1], warehouse.merge_orders(halves[0]))
+    split = warehouse.merge_state(halves[1], warehouse.merge_state(halves[0]))
     for other in (again, split):
-        assert_same(once.merged, other.merged)
-    ids = once.merged.groupBy("id_pedido").count()
-    assert ids.where("count > 1").count() == 0
+        assert_same(once, other)
+    merged = warehouse.merged_orders(once)
+    assert merged.groupBy("id_pedido").count().where("count > 1").count() == 0
+    # The stored, range-partitioned form gives the same state, delivered in
+    # halves, re-delivered, and with narrow ranges so many are touched.
+    table = str(tmp_path / "merge")
+    for part in (halves[0], halves[1], orders):
+        stored = warehouse.merge_into(spark, part, table, range_width=5_000)
+    assert_same(stored.drop(warehouse.RANGE_COL), once)
+
+
+def test_merge_quarantines_every_row_of_a_conflicting_order(spark, tmp_path):
+    # Made-up rows: order 1 is clean, order 2 has a second version with an
+    # unreadable time, order 3 has only an unreadable time, and one row has
+    # no order number.
+    rows = [
+        (1, 1, 1, "2026-02-02 10:00:00", 10.0, "Entregue"),
+        (1, 1, 1, "2026-02-02 10:00:00", 10.0, "Entregue"),
+        (2, 1, 1, "2026-02-02 10:00:00", 10.0, "Entregue"),
+        (2, 1, 1, "31/01/2026 19:45", 10.0, "Entregue"),
+        (3, 1, 1, "not-a-date", 10.0, "Entregue"),
+        (None, 1, 1, "2026-02-02 10:00:00", 10.0, "Entregue"),
+        (4, 1, 1, "2026-02-02 10:00:00", -1.0, "Entregue"),
+    ]
+    batch = spark.createDataFrame(rows, "id_pedido long, id_usuario long, id_restaurante long, data_pedido string, valor_total double, status string")
+    state = warehouse.merge_state(batch)
+    assert [r.id_pedido for r in warehouse.merged_orders(state).collect()] == [1]
+    reasons = sorted((r.id_pedido or 0, r.motivo) for r in warehouse.quarantined_orders(state).collect())
+    assert reasons == [(0, "pedido_nulo"), (2, "versoes_conflitantes"), (2, "versoes_conflitantes"), (3, "data_invalida")]
 
 
 def test_status_feed_merge_is_idempotent(spark, small_dir):
