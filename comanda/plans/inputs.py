@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.functions.time import date_key, parse_timestamp
+from comanda.functions.time import TS_FORMAT, date_key, is_parsable_timestamp, parse_timestamp
+from comanda.functions.validity import is_valid_amount
 from comanda.operators.cleaning import prepared_orders
 from comanda.operators.model import dim_restaurants
 from comanda.operators.relational import as_date
@@ -33,7 +34,10 @@ def order_fact(
     timestamp) and ``tempo_id`` (its date).  Identical extract rows count once
     when ``distinct``.
     """
-    prepared = prepared_orders(read_orders(spark, source_dir), with_time=with_time, distinct=distinct)
+    orders = read_orders(spark, source_dir)
+    prepared = prepared_orders(orders, with_time=with_time, distinct=distinct)
+    if with_time:
+        prepared = prepared.where(_all_times_readable(orders))
     cols = [
         F.col("id_pedido").alias("pedido_id"),
         F.col("id_usuario").alias("usuario_id"),
@@ -46,6 +50,21 @@ def order_fact(
     return prepared.select(*cols)
 
 
+def _all_times_readable(orders: DataFrame):
+    """Always true, or fails the query when any valid order has a missing or unreadable time.
+
+    Reports filter and join early, so a bad time on a row they skip would
+    otherwise pass unnoticed.  This gate is a scalar subquery over only the
+    amount and time columns of the valid rows, run once per query.
+    """
+    bad_time = F.col("data_pedido").isNull() | ~is_parsable_timestamp("data_pedido", TS_FORMAT)
+    n_bad = orders.where(is_valid_amount("valor_total")).agg(F.count_if(bad_time)).scalar()
+    message = F.concat(
+        n_bad.cast("string"), F.lit(f" valid orders have a missing time or one not in {TS_FORMAT}")
+    )
+    return F.when(n_bad > 0, F.raise_error(message)).otherwise(F.lit(True))
+
+
 def restaurants_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_restaurants(read_restaurants(spark, source_dir))
 
