@@ -58,11 +58,9 @@ def _all_times_readable(orders: DataFrame):
     amount and time columns of the valid rows, run once per query.
     """
     bad_time = F.col("data_pedido").isNull() | ~is_parsable_timestamp("data_pedido", TS_FORMAT)
-    n_bad = orders.where(is_valid_amount("valor_total")).agg(F.count_if(bad_time)).scalar()
-    message = F.concat(
-        n_bad.cast("string"), F.lit(f" valid orders have a missing time or one not in {TS_FORMAT}")
-    )
-    return F.when(n_bad > 0, F.raise_error(message)).otherwise(F.lit(True))
+    any_bad = orders.where(is_valid_amount("valor_total")).agg(F.max(bad_time)).scalar()
+    message = F.lit(f"valid orders have a missing time or one not in {TS_FORMAT}")
+    return F.when(any_bad, F.raise_error(message)).otherwise(F.lit(True))
 
 
 def restaurants_dim(spark: SparkSession, source_dir: str) -> DataFrame:

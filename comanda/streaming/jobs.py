@@ -60,7 +60,13 @@ def _upsert_stream(df: DataFrame, target: StreamTarget, keys: list[str], availab
 
 
 def event_ingest_stream(
-    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    target: StreamTarget,
+    *,
+    available_now: bool = True,
+    wait: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Land feed events exactly once: re-deliveries dropped by id, appended to a Parquet table."""
     events = stream_source(spark, feed_path, STATUS_FEED, max_files).dropDuplicates(["id_evento"])
@@ -87,7 +93,13 @@ CURRENT_STATUS_COLUMNS = ["id_pedido", "status", "atualizado_em", "recebido_em",
 
 
 def current_status_stream(
-    spark: SparkSession, feed_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    target: StreamTarget,
+    *,
+    available_now: bool = True,
+    wait: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep each order's current status from the feed, upserting changed orders per micro-batch.
 
@@ -181,7 +193,13 @@ HOURLY_COLUMNS = ["janela_inicio", "n_pedidos", "faturamento_entregue"]
 
 
 def hourly_orders_stream(
-    spark: SparkSession, orders_path: str, target: StreamTarget, *, available_now: bool = True, wait: bool = True, max_files: int | None = None
+    spark: SparkSession,
+    orders_path: str,
+    target: StreamTarget,
+    *,
+    available_now: bool = True,
+    wait: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Orders and delivered revenue per one-hour window of order time; late rows update their window."""
     orders = _valid_unique_order_stream(spark, orders_path, max_files).withColumn(
