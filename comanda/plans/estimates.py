@@ -148,14 +148,14 @@ def amount_outliers_by_cuisine(spark: SparkSession, source_dir: str, threshold:
 
 
 AMOUNT_OUTLIERS_BY_CUISINE_SQL = VALID_ORDERS_SQL + """,
-d AS (SELECT f.pedido_id, r.tipo_culinaria, CAST(f.valor_total AS DOUBLE) AS v
+d AS (SELECT f.pedido_id, r.tipo_culinaria, CAST(f.valor_total AS DOUBLE) AS v, f.cents
       FROM f JOIN restaurantes r ON f.restaurante_id = r.id_restaurante WHERE f.status = 'Entregue'),
-m AS (SELECT tipo_culinaria, median(v) AS mediana FROM d GROUP BY tipo_culinaria),
-a AS (SELECT d.tipo_culinaria, median(abs(d.v - m.mediana)) AS mad FROM d JOIN m ON d.tipo_culinaria IS NOT DISTINCT FROM m.tipo_culinaria
-      GROUP BY d.tipo_culinaria),
-s AS (SELECT m.tipo_culinaria, m.mediana, a.mad FROM m JOIN a ON m.tipo_culinaria IS NOT DISTINCT FROM a.tipo_culinaria)
+m AS (SELECT tipo_culinaria, median(cents) AS med_cents FROM d GROUP BY tipo_culinaria),
+a AS (SELECT d.tipo_culinaria, median(abs(2 * d.cents - CAST(2 * m.med_cents AS BIGINT))) AS mad2
+      FROM d JOIN m ON d.tipo_culinaria IS NOT DISTINCT FROM m.tipo_culinaria GROUP BY d.tipo_culinaria),
+s AS (SELECT m.tipo_culinaria, m.med_cents / 100.0 AS mediana, a.mad2 / 200.0 AS mad
+      FROM m JOIN a ON m.tipo_culinaria IS NOT DISTINCT FROM a.tipo_culinaria)
 SELECT d.pedido_id AS id_pedido, d.tipo_culinaria, d.v AS valor_total, s.mediana, (d.v - s.mediana) / (1.4826 * s.mad) AS z
 FROM d JOIN s ON d.tipo_culinaria IS NOT DISTINCT FROM s.tipo_culinaria
 WHERE s.mad > 0 AND abs((d.v - s.mediana) / (1.4826 * s.mad)) > 3.5
 """
-

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.time import date_key, seconds_between
+from comanda.functions.time import date_key, epoch_micros
 from comanda.functions.validity import DELIVERED, is_valid_amount
 from comanda.operators.cleaning import unique_rows
 from comanda.sources.raw import read_feed, read_orders, read_restaurants
@@ -64,20 +64,22 @@ WHERE id_pedido NOT IN (SELECT id_pedido FROM pedidos WHERE id_pedido IS NOT NUL
 def feed_arrival_lag(spark: SparkSession, source_dir: str, limite_s: float = 600.0) -> DataFrame:
     """Per day of event time: distinct events, mean and max arrival lag, events later than ``limite_s``."""
     events = unique_events(read_feed(spark, source_dir))
-    lag = seconds_between("registrado_em", "recebido_em")
-    per_day = events.select(date_key("registrado_em").alias("dia"), lag.alias("lag")).groupBy("dia").agg(
+    # Lags are whole microseconds, so their sums are exact and the mean does
+    # not depend on the order tasks add them in.
+    lag_us = epoch_micros("recebido_em") - epoch_micros("registrado_em")
+    per_day = events.select(date_key("registrado_em").alias("dia"), lag_us.alias("lag_us")).groupBy("dia").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_eventos"),
-        F.avg("lag").cast("double").alias("atraso_medio_s"),
-        F.max("lag").cast("double").alias("atraso_max_s"),
-        F.count_if(F.col("lag") > F.lit(float(limite_s))).cast("bigint").alias("n_atrasados"),
+        (F.avg("lag_us") / F.lit(1e6)).cast("double").alias("atraso_medio_s"),
+        (F.max("lag_us") / F.lit(1e6)).cast("double").alias("atraso_max_s"),
+        F.count_if(F.col("lag_us") > F.lit(float(limite_s) * 1e6)).cast("bigint").alias("n_atrasados"),
     )
     return per_day
 
 
 FEED_ARRIVAL_LAG_SQL = _EVENTS_SQL + """,
-l AS (SELECT CAST(registrado_em AS DATE) AS dia, (epoch_us(recebido_em) - epoch_us(registrado_em)) / 1000000.0 AS lag FROM e)
-SELECT dia, COUNT(*) AS n_eventos, AVG(lag) AS atraso_medio_s, MAX(lag) AS atraso_max_s,
-       COUNT(*) FILTER (WHERE lag > 600) AS n_atrasados
+l AS (SELECT CAST(registrado_em AS DATE) AS dia, epoch_us(recebido_em) - epoch_us(registrado_em) AS lag FROM e)
+SELECT dia, COUNT(*) AS n_eventos, AVG(lag) / 1000000.0 AS atraso_medio_s, MAX(lag) / 1000000.0 AS atraso_max_s,
+       COUNT(*) FILTER (WHERE lag > 600000000) AS n_atrasados
 FROM l GROUP BY dia
 """
 
@@ -105,27 +107,29 @@ def delivery_duration_by_restaurant(spark: SparkSession, source_dir: str) -> Dat
         F.min(F.when(F.col("status") == F.lit(DELIVERED), F.col("registrado_em"))).alias("entrega"),
     )
     delivered = per_order.where(F.col("entrega").isNotNull()).select(
-        "id_pedido", (seconds_between("inicio", "entrega") / F.lit(60.0)).alias("minutos")
+        "id_pedido", (epoch_micros("entrega") - epoch_micros("inicio")).alias("micros")
     )
     restaurants = read_restaurants(spark, source_dir).select(F.col("id_restaurante").alias("restaurante_id"))
     owned = delivered.join(_order_restaurant(read_orders(spark, source_dir)), "id_pedido").join(
         restaurants, "restaurante_id"
     )
+    # Whole microseconds are summed exactly, then converted to minutes once.
     return owned.groupBy("restaurante_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_entregas"),
-        F.avg("minutos").cast("double").alias("minutos_medio"),
-        F.max("minutos").cast("double").alias("minutos_max"),
+        (F.avg("micros") / F.lit(60e6)).cast("double").alias("minutos_medio"),
+        (F.max("micros") / F.lit(60e6)).cast("double").alias("minutos_max"),
     )
 
 
 DELIVERY_DURATION_BY_RESTAURANT_SQL = _EVENTS_SQL + """,
 po AS (SELECT id_pedido, MIN(registrado_em) AS inicio, MIN(registrado_em) FILTER (WHERE status = 'Entregue') AS entrega
        FROM e GROUP BY id_pedido),
-d AS (SELECT id_pedido, (epoch_us(entrega) - epoch_us(inicio)) / 60000000.0 AS minutos FROM po WHERE entrega IS NOT NULL),
+d AS (SELECT id_pedido, epoch_us(entrega) - epoch_us(inicio) AS micros FROM po WHERE entrega IS NOT NULL),
 orr AS (SELECT id_pedido, MIN(id_restaurante) AS restaurante_id FROM pedidos
         WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0 AND id_restaurante IS NOT NULL
         GROUP BY id_pedido HAVING MIN(id_restaurante) = MAX(id_restaurante))
-SELECT orr.restaurante_id, COUNT(*) AS n_entregas, AVG(minutos) AS minutos_medio, MAX(minutos) AS minutos_max
+SELECT orr.restaurante_id, COUNT(*) AS n_entregas, AVG(micros) / 60000000.0 AS minutos_medio,
+       MAX(micros) / 60000000.0 AS minutos_max
 FROM d JOIN orr USING (id_pedido) JOIN restaurantes r ON r.id_restaurante = orr.restaurante_id
 GROUP BY orr.restaurante_id
 """

@@ -233,9 +233,11 @@ def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
         F.add_months("mes", 1).alias("mes"), F.col("faturamento_total").alias("faturamento_anterior")
     )
     joined = per_month.join(prev, "mes", "left")
+    # Double division of the exact difference by the exact previous total.
     change = F.try_divide(
-        F.col("faturamento_total") - F.col("faturamento_anterior"), F.col("faturamento_anterior")
-    ).cast("double")
+        (F.col("faturamento_total") - F.col("faturamento_anterior")).cast("double"),
+        F.col("faturamento_anterior").cast("double"),
+    )
     return joined.select("mes", "faturamento_total", "faturamento_anterior", change.alias("variacao"))
 
 
