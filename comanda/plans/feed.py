@@ -226,3 +226,44 @@ SELECT o.id_pedido, o.id_usuario, o.id_restaurante, o.valor_total,
        le.registrado_em AS atualizado_em
 FROM o LEFT JOIN le USING (id_pedido)
 """
+
+
+def restaurant_delivery_sla(spark: SparkSession, source_dir: str, limite_min: float = 45.0) -> DataFrame:
+    """Share of each restaurant's feed-tracked deliveries that took longer than ``limite_min`` minutes.
+
+    Delivery time is measured as in ``delivery_duration_by_restaurant``:
+    from an order's first feed event to its first delivery event, with the
+    order's restaurant taken from its valid extract rows.
+    """
+    events = unique_events(read_feed(spark, source_dir))
+    per_order = events.groupBy("id_pedido").agg(
+        F.min("registrado_em").alias("inicio"),
+        F.min(F.when(F.col("status") == F.lit(DELIVERED), F.col("registrado_em"))).alias("entrega"),
+    )
+    delivered = per_order.where(F.col("entrega").isNotNull()).select(
+        "id_pedido", (epoch_micros("entrega") - epoch_micros("inicio")).alias("micros")
+    )
+    restaurants = read_restaurants(spark, source_dir).select(F.col("id_restaurante").alias("restaurante_id"))
+    owned = delivered.join(_order_restaurant(read_orders(spark, source_dir)), "id_pedido").join(
+        restaurants, "restaurante_id"
+    )
+    late = F.col("micros") > F.lit(float(limite_min) * 60e6)
+    agg = owned.groupBy("restaurante_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_entregas"),
+        F.count_if(late).cast("bigint").alias("n_atrasadas"),
+    )
+    return agg.withColumn("taxa_atraso", (F.col("n_atrasadas") / F.col("n_entregas")).cast("double"))
+
+
+RESTAURANT_DELIVERY_SLA_SQL = _EVENTS_SQL + """,
+po AS (SELECT id_pedido, MIN(registrado_em) AS inicio, MIN(registrado_em) FILTER (WHERE status = 'Entregue') AS entrega
+       FROM e GROUP BY id_pedido),
+d AS (SELECT id_pedido, epoch_us(entrega) - epoch_us(inicio) AS micros FROM po WHERE entrega IS NOT NULL),
+orr AS (SELECT id_pedido, MIN(id_restaurante) AS restaurante_id FROM pedidos
+        WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0 AND id_restaurante IS NOT NULL
+        GROUP BY id_pedido HAVING MIN(id_restaurante) = MAX(id_restaurante))
+SELECT orr.restaurante_id, COUNT(*) AS n_entregas, COUNT(*) FILTER (WHERE micros > 2700000000) AS n_atrasadas,
+       CAST(COUNT(*) FILTER (WHERE micros > 2700000000) AS DOUBLE) / COUNT(*) AS taxa_atraso
+FROM d JOIN orr USING (id_pedido) JOIN restaurantes r ON r.id_restaurante = orr.restaurante_id
+GROUP BY orr.restaurante_id
+"""

@@ -507,3 +507,46 @@ SELECT restaurante_id, CAST(cents / 100.0 AS DECIMAL(18,2)) AS faturamento_total
          / (SELECT SUM(cents) FROM rv) AS participacao_acumulada
 FROM rv
 """
+
+
+def state_month_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue per buyer state and calendar month beside the previous calendar month's.
+
+    States as stored (NULL one group); users joined on ``id_usuario``, NULL or
+    unknown users drop out.  ``faturamento_anterior`` is NULL when the state
+    had no delivered order in the month before; ``variacao`` is the relative
+    change.  Totals are formed per user and month before the user join.
+    """
+    fact = order_fact(spark, source_dir, with_time=True).withColumn("mes", month_start("tempo_id"))
+    per_user = analytics.delivered_totals(fact, ["usuario_id", "mes"])
+    joined = per_user.join(users_dim(spark, source_dir).select("usuario_id", "usuario_estado"), "usuario_id")
+    per_state = joined.groupBy("usuario_estado", "mes").agg(F.sum("cents").alias("cents"))
+    prev = per_state.select(
+        F.col("usuario_estado").alias("_estado"),
+        F.add_months("mes", 1).alias("_mes"),
+        F.col("cents").alias("cents_prev"),
+    )
+    # The previous month of the same state; NULL states match each other.
+    cond = F.col("usuario_estado").eqNullSafe(F.col("_estado")) & (F.col("mes") == F.col("_mes"))
+    out = per_state.join(prev, cond, "left")
+    change = F.try_divide(
+        (F.col("cents") - F.col("cents_prev")).cast("double"), F.col("cents_prev").cast("double")
+    )
+    return out.select(
+        "usuario_estado",
+        "mes",
+        cents_to_money("cents").alias("faturamento_total"),
+        cents_to_money("cents_prev").alias("faturamento_anterior"),
+        change.alias("variacao"),
+    )
+
+
+STATE_MONTH_REVENUE_GROWTH_SQL = VALID_ORDERS_SQL + """,
+m AS (SELECT u.estado AS usuario_estado, CAST(date_trunc('month', f.tempo_id) AS DATE) AS mes, SUM(f.cents) AS cents
+      FROM f JOIN usuarios u ON f.usuario_id = u.id_usuario WHERE f.status = 'Entregue' GROUP BY 1, 2)
+SELECT m.usuario_estado, m.mes, CAST(m.cents / 100.0 AS DECIMAL(18,2)) AS faturamento_total,
+       CAST(p.cents / 100.0 AS DECIMAL(18,2)) AS faturamento_anterior,
+       CAST(m.cents - p.cents AS DOUBLE) / CAST(p.cents AS DOUBLE) AS variacao
+FROM m LEFT JOIN m p ON p.usuario_estado IS NOT DISTINCT FROM m.usuario_estado
+                    AND p.mes = CAST(m.mes - INTERVAL 1 MONTH AS DATE)
+"""
