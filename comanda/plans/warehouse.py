@@ -579,8 +579,15 @@ def create_table_as_select(
     spark: SparkSession, source_dir: str, namespace: str = "comanda_raw", name: str = "restaurantes"
 ) -> DataFrame:
     """Store the restaurant list as ``namespace.name`` (namespace created, old table dropped)."""
-    location = fresh_path(spark, f"tables/{namespace}/{name}")
-    return create_table_as(spark, namespace, name, read_restaurants(spark, source_dir), location=location)
+    base = fresh_path(spark, f"tables/{namespace}")
+    return create_table_as(
+        spark,
+        namespace,
+        name,
+        read_restaurants(spark, source_dir),
+        location=f"{base}/{name}",
+        namespace_location=base,
+    )
 
 
 CREATE_TABLE_AS_SELECT_SQL = "SELECT id_restaurante, nome, tipo_culinaria FROM restaurantes"

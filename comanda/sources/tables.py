@@ -31,17 +31,19 @@ def create_table_as(
     query: DataFrame | str,
     *,
     location: str | None = None,
+    namespace_location: str | None = None,
 ) -> DataFrame:
     """Store a query's result as ``namespace.name``.
 
-    Creates the namespace if absent, drops an earlier table of that name and
-    stores the result as a Parquet table (under ``location`` when given).
-    Returns the stored table read back.
+    Creates the namespace if absent (at ``namespace_location`` when given),
+    drops an earlier table of that name and stores the result as a Parquet
+    table (under ``location`` when given).  Returns the stored table read back.
     """
     ns, tbl = _ident(namespace), _ident(name)
     if isinstance(query, str):
         query = spark.sql(query)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    where_ns = f" LOCATION '{namespace_location}'" if namespace_location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}{where_ns}")
     spark.sql(f"DROP TABLE IF EXISTS {ns}.{tbl}")
     view = f"_ctas_{namespace}_{name}"
     query.createOrReplaceTempView(view)
