@@ -267,3 +267,46 @@ SELECT orr.restaurante_id, COUNT(*) AS n_entregas, COUNT(*) FILTER (WHERE micros
 FROM d JOIN orr USING (id_pedido) JOIN restaurantes r ON r.id_restaurante = orr.restaurante_id
 GROUP BY orr.restaurante_id
 """
+
+
+def status_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per restaurant and feed status: how long orders stay in the status before their next event.
+
+    Events are ordered per order by ``registrado_em``, ``recebido_em`` and
+    ``id_evento``; a stage lasts until the next event's ``registrado_em`` (an
+    order's last event has no duration).  The restaurant comes from the
+    order's valid extract rows, as for delivery durations.  Whole
+    microseconds are summed, then converted to minutes.
+    """
+    events = unique_events(read_feed(spark, source_dir))
+    w = Window.partitionBy("id_pedido").orderBy("registrado_em", "recebido_em", "id_evento")
+    stages = events.select(
+        "id_pedido",
+        "status",
+        (epoch_micros(F.lead("registrado_em").over(w)) - epoch_micros("registrado_em")).alias("micros"),
+    ).where(F.col("micros").isNotNull())
+    restaurants = read_restaurants(spark, source_dir).select(F.col("id_restaurante").alias("restaurante_id"))
+    owned = stages.join(_order_restaurant(read_orders(spark, source_dir)), "id_pedido").join(
+        restaurants, "restaurante_id"
+    )
+    return owned.groupBy("restaurante_id", "status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_etapas"),
+        (F.avg("micros") / F.lit(60e6)).cast("double").alias("minutos_medio"),
+        (F.max("micros") / F.lit(60e6)).cast("double").alias("minutos_max"),
+    )
+
+
+STATUS_STAGE_DURATIONS_SQL = _EVENTS_SQL + """,
+st AS (SELECT id_pedido, status,
+              epoch_us(LEAD(registrado_em) OVER (PARTITION BY id_pedido ORDER BY registrado_em, recebido_em, id_evento))
+              - epoch_us(registrado_em) AS micros
+       FROM e),
+orr AS (SELECT id_pedido, MIN(id_restaurante) AS restaurante_id FROM pedidos
+        WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0 AND id_restaurante IS NOT NULL
+        GROUP BY id_pedido HAVING MIN(id_restaurante) = MAX(id_restaurante))
+SELECT orr.restaurante_id, st.status, COUNT(*) AS n_etapas, AVG(micros) / 60000000.0 AS minutos_medio,
+       MAX(micros) / 60000000.0 AS minutos_max
+FROM st JOIN orr USING (id_pedido) JOIN restaurantes r ON r.id_restaurante = orr.restaurante_id
+WHERE st.micros IS NOT NULL
+GROUP BY orr.restaurante_id, st.status
+"""
