@@ -42,3 +42,31 @@ def test_table_replacement_and_create_as(spark, tmp_path):
     stored = create_table_as(spark, "comanda_test2", "u", second, location=f"{tmp_path}/u1")
     stored = create_table_as(spark, "comanda_test2", "u", first, location=f"{tmp_path}/u2")
     assert [tuple(r) for r in stored.collect()] == [(1, "a")]
+
+
+def test_joins_rank_and_null_ordering(spark):
+    from comanda.operators.relational import (
+        anti_join,
+        dense_rank_within,
+        semi_join,
+        sort_by_group_measure,
+        sort_by_measure,
+        star_join,
+    )
+
+    fact = spark.createDataFrame(
+        [(1, 10, 100, 5.0), (2, 10, 101, 7.0), (3, 11, 100, 7.0), (4, None, 100, 1.0), (5, 12, 999, 2.0)],
+        "pedido_id long, usuario_id long, restaurante_id long, v double",
+    )
+    users = spark.createDataFrame([(10, "SP"), (11, None), (12, "RJ")], "usuario_id long, usuario_estado string")
+    rest = spark.createDataFrame([(100, "A"), (101, "B")], "restaurante_id long, nome string")
+    joined = star_join(fact, [(users, "usuario_id"), (rest, "restaurante_id")])
+    assert sorted(r.pedido_id for r in joined.collect()) == [1, 2, 3]
+    assert sorted(r.usuario_id for r in semi_join(users, fact, "usuario_id").collect()) == [10, 11, 12]
+    assert anti_join(users, fact.where("pedido_id < 3"), "usuario_id").count() == 2
+    ranked = dense_rank_within(joined, "usuario_estado", "v").collect()
+    assert sorted((r.usuario_estado or "", r.v, r.ranking) for r in ranked) == [("", 7.0, 1), ("SP", 5.0, 2), ("SP", 7.0, 1)]
+    by_state = [r.usuario_estado for r in sort_by_group_measure(joined, "usuario_estado", "v").collect()]
+    assert by_state == ["SP", "SP", None]
+    with_null = spark.createDataFrame([(1.0,), (None,), (3.0,)], "m double")
+    assert [r.m for r in sort_by_measure(with_null, "m").collect()] == [None, 3.0, 1.0]
