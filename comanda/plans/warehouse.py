@@ -6,8 +6,9 @@
   removed-row count comes from the Parquet footers of input and output.
 * ``rebuild_star`` writes the four star tables to a fresh version folder,
   checks primary and foreign keys on what was written, and publishes the
-  version (a pointer file plus session views) only when no key is violated, so
-  a failed rebuild leaves the previous star readable.
+  version (an entry appended to a publication log, plus session views) only
+  when no key is violated, so a failed rebuild leaves the previous star
+  readable.
 * ``nightly_etl_run`` chains the two, stops at the first failure and reports
   each step; ``run_nightly`` is the raising form for schedulers.
 """
@@ -145,12 +146,16 @@ def read_star(spark: SparkSession, version_dir: str) -> Star:
 
 
 def published_version(spark: SparkSession, warehouse_dir: str) -> str | None:
-    """The folder of the currently published star, or None before the first publish."""
+    """The folder of the currently published star, or None before the first publish.
+
+    Publications are appended to a log, never overwritten; the latest entry wins.
+    """
     try:
-        rows = spark.read.text(f"{warehouse_dir}/current").collect()
+        log = spark.read.parquet(f"{warehouse_dir}/published")
     except Exception:
         return None
-    return rows[0].value.strip() if rows else None
+    latest = log.orderBy(F.desc("published_at"), F.desc("seq")).select("version").first()
+    return latest.version if latest else None
 
 
 def read_published_star(spark: SparkSession, warehouse_dir: str) -> Star:
@@ -161,8 +166,16 @@ def read_published_star(spark: SparkSession, warehouse_dir: str) -> Star:
 
 
 def _publish(spark: SparkSession, warehouse_dir: str, version_dir: str, star: Star) -> None:
-    pointer = spark.createDataFrame([(version_dir,)], "value string").coalesce(1)
-    pointer.write.mode("overwrite").text(f"{warehouse_dir}/current")
+    """Append the new version to the publication log and expose the tables as session views.
+
+    Appending never removes the previous entry, so a failure while publishing
+    leaves the previous star published.
+    """
+    entry = spark.createDataFrame(
+        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), uuid.uuid4().hex, version_dir)],
+        "published_at timestamp_ntz, seq string, version string",
+    ).coalesce(1)
+    entry.write.mode("append").parquet(f"{warehouse_dir}/published")
     for name, df in star.tables().items():
         df.createOrReplaceTempView(name)
 

@@ -141,3 +141,12 @@ def test_mean_is_not_double_rounded(spark, tmp_path):
     orders += [(20_000 + i, 1, 1, "2026-02-02 10:00:00", 15.00, "Entregue") for i in range(10_001)]
     src = write_sources(str(tmp_path / "s"), orders=orders)
     assert revenue.avg_ticket_by_cuisine(spark, src).first().ticket_medio == D("15.00")
+
+
+def test_latest_clean_rebuild_is_the_published_one(spark, src, tmp_path):
+    dw = str(tmp_path / "dw")
+    first = warehouse.run_nightly(spark, src, dw)
+    second = warehouse.run_nightly(spark, src, dw)
+    assert first.version_dir != second.version_dir
+    assert warehouse.published_version(spark, dw) == second.version_dir
+    assert warehouse.read_published_star(spark, dw).dim_tempo.count() == 10
