@@ -456,3 +456,47 @@ WHERE NOT EXISTS (SELECT 1 FROM pedidos p WHERE p.id_restaurante = r.id_restaura
                   AND p.valor_total IS NOT NULL AND NOT isnan(p.valor_total) AND p.valor_total > 0)
 """
 
+
+
+def repeat_order_interval_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cuisine, days between a buyer's consecutive delivered orders of that cuisine.
+
+    Orders of one user and cuisine are taken in time order (ties by order
+    number); each gap is the number of calendar days from one order date to
+    the next.  ``mediana_dias`` is the exact median (from a histogram of gap
+    lengths, a domain bounded by the calendar) and ``media_dias`` the mean.
+    Cuisine as stored, NULL one group; NULL or unknown restaurants and NULL
+    users drop out.
+    """
+    from comanda.operators.sketches import exact_median, join_on_keys
+
+    fact = order_fact(spark, source_dir, with_time=True).where(
+        (F.col("status") == F.lit(DELIVERED)) & F.col("usuario_id").isNotNull()
+    )
+    orders = fact.join(restaurants_dim(spark, source_dir).select("restaurante_id", "tipo_culinaria"), "restaurante_id")
+    # One window per (user, cuisine): as large as that user's orders of the cuisine.
+    w = Window.partitionBy("usuario_id", "tipo_culinaria").orderBy("data_pedido", "pedido_id")
+    gaps = orders.select(
+        "tipo_culinaria", F.datediff("tempo_id", F.lag("tempo_id").over(w)).alias("dias")
+    ).where(F.col("dias").isNotNull())
+    hist = gaps.groupBy("tipo_culinaria", "dias").agg(F.count(F.lit(1)).alias("cnt"))
+    med = exact_median(hist, ["tipo_culinaria"], "dias", "cnt", "mediana_dias")
+    stats = hist.groupBy("tipo_culinaria").agg(
+        F.sum("cnt").cast("bigint").alias("n_intervalos"),
+        (F.sum(F.col("dias") * F.col("cnt")) / F.sum("cnt")).cast("double").alias("media_dias"),
+    )
+    return join_on_keys(stats, med, ["tipo_culinaria"]).select(
+        "tipo_culinaria", "n_intervalos", "mediana_dias", "media_dias"
+    )
+
+
+REPEAT_ORDER_INTERVAL_BY_CUISINE_SQL = VALID_ORDERS_SQL + """,
+o AS (SELECT f.usuario_id, r.tipo_culinaria, f.tempo_id, f.data_pedido, f.pedido_id
+      FROM f JOIN restaurantes r ON f.restaurante_id = r.id_restaurante
+      WHERE f.status = 'Entregue' AND f.usuario_id IS NOT NULL),
+g AS (SELECT tipo_culinaria,
+             date_diff('day', LAG(tempo_id) OVER (PARTITION BY usuario_id, tipo_culinaria ORDER BY data_pedido, pedido_id), tempo_id) AS dias
+      FROM o)
+SELECT tipo_culinaria, COUNT(*) AS n_intervalos, CAST(median(dias) AS DOUBLE) AS mediana_dias, AVG(dias) AS media_dias
+FROM g WHERE dias IS NOT NULL GROUP BY tipo_culinaria
+"""
