@@ -79,3 +79,32 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the work root for one run of a job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    * Scan splits of ``target_partition_bytes`` (128 MB to 256 MB keeps a
+      task's decoded rows well inside executor memory).
+    * Shuffles start with enough partitions for the whole input at the
+      target size (never fewer than two waves of tasks) and adaptive
+      execution coalesces what turns out smaller, so aggregates over a
+      100 TB order table start near 400,000 partitions and small ones shrink.
+    * Skewed shuffle partitions (one restaurant or state holding a large
+      share of rows) are split for sort-merge joins, and broadcasts stay
+      behind Spark's measured-size threshold.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
