@@ -70,3 +70,13 @@ def test_joins_rank_and_null_ordering(spark):
     assert by_state == ["SP", "SP", None]
     with_null = spark.createDataFrame([(1.0,), (None,), (3.0,)], "m double")
     assert [r.m for r in sort_by_measure(with_null, "m").collect()] == [None, 3.0, 1.0]
+
+
+def test_cluster_settings_scale_with_input():
+    from comanda.session import cluster_conf
+
+    big = cluster_conf(100 * 2**40, total_cores=8_000)
+    small = cluster_conf(10 * 2**20, total_cores=8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
