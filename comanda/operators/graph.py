@@ -88,7 +88,8 @@ def bipartite_pagerank(
     W(u)`` and ``S(x) = sum of t over x's nodes``, node v receives
     ``sum over its hubs x of (S(x) - t(v))``.  Each step is two joins and two
     aggregates over the edge list.  Iterates to the fixed point (largest score
-    change under ``tol``).  Returns ``node, score``.
+    change under ``tol``), then normalises the scores to sum to 1, which
+    accounts for dangling nodes.  Returns ``node, score``.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -122,10 +123,12 @@ def bipartite_pagerank(
         t = scores.select(node, F.when(F.col("W") > 0, F.col("score") / F.col("W")).otherwise(0.0).alias("t"))
         hub_sum = pairs.join(_bounded(t, n_nodes), node).groupBy(hub).agg(F.sum("t").alias("S"))
         received = pairs.join(hub_sum, hub).groupBy(node).agg(F.sum("S").alias("in_sum"))
-        # Scalar subquery: evaluated inside the step's own job.
-        dangling = scores.agg(F.sum(F.when(F.col("W") == 0, F.col("score")).otherwise(0.0))).scalar()
+        # Dangling mass is dropped here and restored by normalising at the end:
+        # with uniform teleport the normalised fixed point of this iteration is
+        # exactly PageRank with dangling mass spread uniformly, and it saves a
+        # job per step.
         new = F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("m") * F.col("t") + dangling / F.lit(n)
+            F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("m") * F.col("t")
         )
         step = (
             scores.join(received, node, "left")
@@ -144,4 +147,6 @@ def bipartite_pagerank(
             delta = step.agg(F.max("diff")).first()[0]
             if delta is None or delta < tol:
                 break
+    total = scores.agg(F.sum("score")).scalar()
+    scores = scores.select(node, (F.col("score") / total).alias("score"))
     return scores.select(node, "score")
