@@ -13,7 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.session import work_root
+import uuid
+
+from comanda.session import fresh_path, work_root
+
+
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Store ``df`` as a table bucketed (and sorted) by ``key`` in the shared work folder.
+
+    Reading it back gives Spark the hash partitioning by ``key``, so every
+    later aggregate by ``key`` and join on ``key`` with frames derived from it
+    runs without shuffling the edge list again; iterative jobs reuse that
+    layout in every step.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"comanda_edges_{uuid.uuid4().hex}"
+    (
+        df.write.bucketBy(buckets, key)
+        .sortBy(key)
+        .format("parquet")
+        .option("path", fresh_path(spark, "graph/edges"))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -43,9 +66,9 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
     (right labels ``right, label``; left labels ``left, label``).
     """
     work_root(edges.sparkSession)
-    # Partitioned by the left side once, so the per-left minimum and the join
-    # back on it need no shuffle of the edge list in later rounds.
-    edges = _materialise(edges.select(left, right).distinct().repartition(left))
+    # Bucketed by the left side once, so the per-left minimum and the join
+    # back on it need no shuffle of the edge list in any round.
+    edges = _bucketed(edges.select(left, right).distinct(), left)
     labels = edges.select(right).distinct().select(right, F.col(right).alias("label")).checkpoint(eager=True)
     n_right = labels.count()
     left_labels = None
@@ -93,10 +116,10 @@ def bipartite_pagerank(
     """
     spark = edges.sparkSession
     work_root(spark)
-    # Partitioned by hub once: each step's per-hub sum and the join back on the
-    # hub then reuse this partitioning, and only per-node partial sums shuffle.
-    # A hub's pairs are bounded by the node count, so no hub can swamp a task.
-    pairs = _materialise(edges.select(hub, node).distinct().repartition(hub))
+    # Bucketed by hub once: each step's per-hub sum and the join back on the
+    # hub reuse this layout, and only per-node partial sums shuffle.  A hub's
+    # pairs are bounded by the node count, so no hub can swamp a bucket.
+    pairs = _bucketed(edges.select(hub, node).distinct(), hub)
     hub_size = pairs.groupBy(hub).agg(F.count(F.lit(1)).alias("k"))
     node_stats = (
         pairs.join(hub_size, hub)
