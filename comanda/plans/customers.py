@@ -175,7 +175,8 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of: DateParam = None) ->
     and ``score = 5 - floor(5 * (rank - 1) / n)``.
     """
     fact = order_fact(spark, source_dir, with_time=True)
-    ref = resolve_as_of(fact, as_of)
+    # The latest date needs no de-duplication: repeated rows share their date.
+    ref = resolve_as_of(order_fact(spark, source_dir, with_time=True, distinct=False), as_of)
     delivered = fact.where(
         (F.col("status") == F.lit(DELIVERED))
         & F.col("usuario_id").isNotNull()
