@@ -501,3 +501,59 @@ g AS (SELECT tipo_culinaria,
 SELECT tipo_culinaria, COUNT(*) AS n_intervalos, CAST(median(dias) AS DOUBLE) AS mediana_dias, AVG(dias) AS media_dias
 FROM g WHERE dias IS NOT NULL GROUP BY tipo_culinaria
 """
+
+
+def restaurant_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per restaurant and first-order month, the share of its new buyers who come back.
+
+    A buyer joins a restaurant's cohort in the calendar month of their first
+    valid order there (any status).  ``meses`` counts calendar months since
+    that month; ``retidos`` is the number of cohort buyers with a valid order
+    at the restaurant in that month, ``tamanho_coorte`` the cohort size and
+    ``taxa_retencao`` their ratio.  Month 0 is the cohort itself (rate 1.0),
+    so every cohort has a row; later months appear when someone returned.
+    NULL users and NULL restaurants drop out; restaurant ids are kept as
+    stored.
+    """
+    fact = order_fact(spark, source_dir, with_time=True, distinct=False)
+    # One row per (buyer, restaurant, active month): each buyer's window below
+    # is bounded by the calendar, however many orders a hot restaurant takes.
+    pairs = (
+        fact.where(F.col("usuario_id").isNotNull() & F.col("restaurante_id").isNotNull())
+        .select("usuario_id", "restaurante_id", month_start("tempo_id").alias("mes"))
+        .distinct()
+    )
+    cohort = F.min("mes").over(Window.partitionBy("usuario_id", "restaurante_id"))
+    offset = (F.year("mes") * 12 + F.month("mes")) - (F.year("coorte") * 12 + F.month("coorte"))
+    counts = (
+        pairs.withColumn("coorte", cohort)
+        .select("restaurante_id", "coorte", offset.cast("int").alias("meses"))
+        .groupBy("restaurante_id", "coorte", "meses")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("retidos"))
+    )
+    # At most one row per calendar month in each (restaurant, cohort) window.
+    size = F.max(F.when(F.col("meses") == 0, F.col("retidos"))).over(
+        Window.partitionBy("restaurante_id", "coorte")
+    )
+    return counts.withColumn("tamanho_coorte", size).select(
+        "restaurante_id",
+        "coorte",
+        "meses",
+        "retidos",
+        "tamanho_coorte",
+        (F.col("retidos") / F.col("tamanho_coorte")).cast("double").alias("taxa_retencao"),
+    )
+
+
+RESTAURANT_COHORT_RETENTION_SQL = VALID_ORDERS_SQL + """,
+p AS (SELECT DISTINCT usuario_id, restaurante_id, CAST(date_trunc('month', tempo_id) AS DATE) AS mes
+      FROM f WHERE usuario_id IS NOT NULL AND restaurante_id IS NOT NULL),
+c AS (SELECT usuario_id, restaurante_id, MIN(mes) AS coorte FROM p GROUP BY usuario_id, restaurante_id),
+a AS (SELECT p.restaurante_id, c.coorte,
+             CAST((year(p.mes) * 12 + month(p.mes)) - (year(c.coorte) * 12 + month(c.coorte)) AS INTEGER) AS meses,
+             COUNT(*) AS retidos
+      FROM p JOIN c USING (usuario_id, restaurante_id) GROUP BY 1, 2, 3)
+SELECT a.restaurante_id, a.coorte, a.meses, a.retidos, s.retidos AS tamanho_coorte,
+       CAST(a.retidos AS DOUBLE) / s.retidos AS taxa_retencao
+FROM a JOIN a s ON s.restaurante_id = a.restaurante_id AND s.coorte = a.coorte AND s.meses = 0
+"""
