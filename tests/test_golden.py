@@ -150,3 +150,27 @@ def test_latest_clean_rebuild_is_the_published_one(spark, src, tmp_path):
     assert first.version_dir != second.version_dir
     assert warehouse.published_version(spark, dw) == second.version_dir
     assert warehouse.read_published_star(spark, dw).dim_tempo.count() == 10
+
+
+def test_restaurant_cohort_retention(spark, src):
+    rows = {
+        (r.restaurante_id, r.coorte, r.meses): (r.retidos, r.tamanho_coorte, r.taxa_retencao)
+        for r in customers.restaurant_cohort_retention(spark, src).collect()
+    }
+    feb25, feb26, mar26 = dt.date(2025, 2, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)
+    assert rows == {
+        # User 5 first ordered at restaurant 1 in Feb 2025 and came back in December.
+        (1, feb25, 0): (1, 1, 1.0),
+        (1, feb25, 10): (1, 1, 1.0),
+        (1, feb26, 0): (1, 1, 1.0),
+        (2, feb26, 0): (1, 1, 1.0),
+        # Two orders in one month are one active month.
+        (3, feb26, 0): (1, 1, 1.0),
+        # Users 1 and 3 are new at restaurant 4 in February; user 3 returns
+        # in March with a cancelled order, which still counts.
+        (4, feb26, 0): (2, 2, 1.0),
+        (4, feb26, 1): (1, 2, 0.5),
+        (5, feb26, 0): (1, 1, 1.0),
+        (5, mar26, 0): (1, 1, 1.0),
+        (6, feb26, 0): (1, 1, 1.0),
+    }
