@@ -557,3 +557,50 @@ SELECT a.restaurante_id, a.coorte, a.meses, a.retidos, s.retidos AS tamanho_coor
        CAST(a.retidos AS DOUBLE) / s.retidos AS taxa_retencao
 FROM a JOIN a s ON s.restaurante_id = a.restaurante_id AND s.coorte = a.coorte AND s.meses = 0
 """
+
+
+def first_cuisine_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cuisine of a buyer's first delivered order, how many buyers ordered again.
+
+    A buyer's first delivered order is the earliest by time, ties broken by
+    the lower order number and then the lower restaurant id.  ``compradores``
+    counts buyers whose first order falls in the cuisine, ``recompraram``
+    those with at least two delivered order rows in all (identical rows once),
+    and ``taxa_recompra`` their ratio.  NULL users and restaurants drop out;
+    a first order at a restaurant missing from ``restaurantes`` drops its
+    buyer; a NULL cuisine is its own group.
+    """
+    fact = order_fact(spark, source_dir, with_time=True).where(
+        (F.col("status") == F.lit(DELIVERED))
+        & F.col("usuario_id").isNotNull()
+        & F.col("restaurante_id").isNotNull()
+    )
+    # One row per buyer: the struct minimum is a partial aggregate, so a buyer
+    # or restaurant with a huge share of orders combines map-side.
+    per_user = fact.groupBy("usuario_id").agg(
+        F.min(F.struct("data_pedido", "pedido_id", "restaurante_id")).alias("primeiro"),
+        F.count(F.lit(1)).alias("n_pedidos"),
+    )
+    firsts = per_user.select(F.col("primeiro.restaurante_id").alias("restaurante_id"), "n_pedidos")
+    cuisines = restaurants_dim(spark, source_dir).select("restaurante_id", "tipo_culinaria")
+    return (
+        firsts.join(cuisines, "restaurante_id")
+        .groupBy("tipo_culinaria")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("compradores"),
+            F.count_if(F.col("n_pedidos") >= 2).cast("bigint").alias("recompraram"),
+        )
+        .withColumn("taxa_recompra", (F.col("recompraram") / F.col("compradores")).cast("double"))
+    )
+
+
+FIRST_CUISINE_REPEAT_RATE_SQL = VALID_ORDERS_SQL + """,
+d AS (SELECT usuario_id, restaurante_id,
+             ROW_NUMBER() OVER (PARTITION BY usuario_id ORDER BY data_pedido, pedido_id, restaurante_id) AS rn,
+             COUNT(*) OVER (PARTITION BY usuario_id) AS n_pedidos
+      FROM f WHERE status = 'Entregue' AND usuario_id IS NOT NULL AND restaurante_id IS NOT NULL)
+SELECT r.tipo_culinaria, COUNT(*) AS compradores, COUNT(*) FILTER (WHERE d.n_pedidos >= 2) AS recompraram,
+       CAST(COUNT(*) FILTER (WHERE d.n_pedidos >= 2) AS DOUBLE) / COUNT(*) AS taxa_recompra
+FROM d JOIN restaurantes r ON d.restaurante_id = r.id_restaurante
+WHERE d.rn = 1 GROUP BY r.tipo_culinaria
+"""

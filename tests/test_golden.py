@@ -174,3 +174,14 @@ def test_restaurant_cohort_retention(spark, src):
         (5, mar26, 0): (1, 1, 1.0),
         (6, feb26, 0): (1, 1, 1.0),
     }
+
+
+def test_first_cuisine_repeat_rate(spark, src):
+    rows = {
+        r.tipo_culinaria: (r.compradores, r.recompraram, r.taxa_recompra)
+        for r in customers.first_cuisine_repeat_rate(spark, src).collect()
+    }
+    # Users 1 and 4 start with pizza (restaurants 1 and 5) and only user 1
+    # comes back; user 2 starts with Japanese, user 3 with Carnes and never
+    # returns.  User 5 has no delivered order.
+    assert rows == {"Pizza": (2, 1, 0.5), "Japonesa": (1, 1, 1.0), "Carnes": (1, 0, 0.0)}

@@ -18,6 +18,15 @@ READS_TIMES = [
     ("comanda.plans.customers", "user_order_summary"),
     ("comanda.plans.warehouse", "fact_orders"),
     ("comanda.plans.warehouse", "ingest_raw_orders"),
+    ("comanda.plans.customers", "restaurant_cohort_retention"),
+    ("comanda.plans.customers", "first_cuisine_repeat_rate"),
+]
+
+# Reports that read times, checked on the odd tables once the orders with
+# unreadable times are left out.
+READS_TIMES_READABLE = [
+    ("comanda.plans.customers", "restaurant_cohort_retention"),
+    ("comanda.plans.customers", "first_cuisine_repeat_rate"),
 ]
 
 NO_TIMES = [
@@ -55,3 +64,27 @@ def test_reports_without_times_match_sql(spark, odd_dir, module, name):
     mod = importlib.import_module(module)
     rows = getattr(mod, name)(spark, odd_dir).collect()
     assert_same_rows(rows, duck_over(odd_dir).execute(getattr(mod, name.upper() + "_SQL")).fetchall())
+
+
+@pytest.fixture(scope="module")
+def readable_dir(odd_dir, tmp_path_factory):
+    import duckdb
+
+    out = str(tmp_path_factory.mktemp("odd_readable"))
+    con = duckdb.connect()
+    for name in os.listdir(odd_dir):
+        if not name.endswith(".parquet"):
+            continue
+        src, dst = os.path.join(odd_dir, name), os.path.join(out, name)
+        keep = "TRUE"
+        if name == "pedidos.parquet":
+            keep = "try_strptime(data_pedido, '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE {keep}) TO '{dst}' (FORMAT PARQUET)")
+    return out
+
+
+@pytest.mark.parametrize("module,name", READS_TIMES_READABLE, ids=[n for _, n in READS_TIMES_READABLE])
+def test_time_reports_on_readable_odd_rows_match_sql(spark, readable_dir, module, name):
+    mod = importlib.import_module(module)
+    rows = getattr(mod, name)(spark, readable_dir).collect()
+    assert_same_rows(rows, duck_over(readable_dir).execute(getattr(mod, name.upper() + "_SQL")).fetchall())
