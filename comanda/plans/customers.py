@@ -604,3 +604,60 @@ SELECT r.tipo_culinaria, COUNT(*) AS compradores, COUNT(*) FILTER (WHERE d.n_ped
 FROM d JOIN restaurantes r ON d.restaurante_id = r.id_restaurante
 WHERE d.rn = 1 GROUP BY r.tipo_culinaria
 """
+
+
+def state_cuisine_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer state and cuisine, the share of the state's buyers who had that cuisine delivered.
+
+    ``compradores`` counts distinct users of the state with a delivered order
+    of the cuisine, ``compradores_estado`` distinct users of the state with
+    any delivered order (at a known restaurant), and ``penetracao`` their
+    ratio.  Orders join ``usuarios`` and ``restaurantes``; NULL or unknown
+    users and restaurants drop out; a NULL state or cuisine is its own group.
+    """
+    from comanda.operators.sketches import join_on_keys
+
+    fact = order_fact(spark, source_dir, distinct=False).where(F.col("status") == F.lit(DELIVERED))
+    cuisines = restaurants_dim(spark, source_dir).select("restaurante_id", "tipo_culinaria")
+    states = users_dim(spark, source_dir).select("usuario_id", "usuario_estado")
+    # Distinct (user, cuisine) first: a restaurant or state with a huge share
+    # of orders collapses to one row per buyer in the map-side combine.
+    pairs = (
+        fact.select("usuario_id", "restaurante_id")
+        .join(cuisines, "restaurante_id")
+        .select("usuario_id", "tipo_culinaria")
+        .distinct()
+        .join(states, "usuario_id")
+    )
+    per_pair = pairs.groupBy("usuario_estado", "tipo_culinaria").agg(
+        F.count(F.lit(1)).cast("bigint").alias("compradores")
+    )
+    per_state = (
+        pairs.select("usuario_id", "usuario_estado")
+        .distinct()
+        .groupBy("usuario_estado")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("compradores_estado"))
+    )
+    return join_on_keys(per_pair, per_state, ["usuario_estado"]).select(
+        "usuario_estado",
+        "tipo_culinaria",
+        "compradores",
+        "compradores_estado",
+        (F.col("compradores") / F.col("compradores_estado")).cast("double").alias("penetracao"),
+    )
+
+
+STATE_CUISINE_PENETRATION_SQL = """
+WITH v AS (
+    SELECT DISTINCT id_usuario, id_restaurante FROM pedidos
+    WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0 AND status = 'Entregue'
+),
+p AS (SELECT DISTINCT v.id_usuario, u.estado AS usuario_estado, r.tipo_culinaria
+      FROM v JOIN restaurantes r ON v.id_restaurante = r.id_restaurante
+             JOIN usuarios u ON v.id_usuario = u.id_usuario),
+s AS (SELECT usuario_estado, COUNT(DISTINCT id_usuario) AS compradores_estado FROM p GROUP BY usuario_estado)
+SELECT p.usuario_estado, p.tipo_culinaria, COUNT(*) AS compradores, s.compradores_estado,
+       CAST(COUNT(*) AS DOUBLE) / s.compradores_estado AS penetracao
+FROM p JOIN s ON p.usuario_estado IS NOT DISTINCT FROM s.usuario_estado
+GROUP BY p.usuario_estado, p.tipo_culinaria, s.compradores_estado
+"""

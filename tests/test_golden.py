@@ -185,3 +185,21 @@ def test_first_cuisine_repeat_rate(spark, src):
     # comes back; user 2 starts with Japanese, user 3 with Carnes and never
     # returns.  User 5 has no delivered order.
     assert rows == {"Pizza": (2, 1, 0.5), "Japonesa": (1, 1, 1.0), "Carnes": (1, 0, 0.0)}
+
+
+def test_state_cuisine_penetration(spark, src):
+    rows = {
+        (r.usuario_estado, r.tipo_culinaria): (r.compradores, r.compradores_estado, r.penetracao)
+        for r in customers.state_cuisine_penetration(spark, src).collect()
+    }
+    # SP has two buyers (users 1 and 2, who never share a cuisine); user 4
+    # has no state, which is its own group.
+    assert rows == {
+        ("SP", "Pizza"): (1, 2, 0.5),
+        ("SP", "Carnes"): (1, 2, 0.5),
+        ("SP", "Padaria"): (1, 2, 0.5),
+        ("SP", "Japonesa"): (1, 2, 0.5),
+        ("SP", "Saudável"): (1, 2, 0.5),
+        ("RJ", "Carnes"): (1, 1, 1.0),
+        (None, "Pizza"): (1, 1, 1.0),
+    }

@@ -37,6 +37,7 @@ NO_TIMES = [
     ("comanda.plans.revenue", "cancellation_rate_by_restaurant"),
     ("comanda.plans.customers", "user_favorite_cuisine"),
     ("comanda.plans.customers", "users_without_orders"),
+    ("comanda.plans.customers", "state_cuisine_penetration"),
     ("comanda.plans.quality", "duplicate_order_report"),
     ("comanda.plans.quality", "order_quality_profile"),
     ("comanda.plans.quality", "pk_violations"),
