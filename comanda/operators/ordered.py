@@ -84,6 +84,11 @@ def prefix_scan(
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
+    # The input is written once: the size check, the range sampling and the
+    # scan then read it instead of each re-running its lineage (often an
+    # aggregate over a whole extract).
+    work_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if df.count() <= SMALL_SCAN_ROWS:
         return _window_scan(df, order_by, value, out, how, inclusive)
     return _distributed_scan(df, order_by, value, out, how, inclusive, partitions)
