@@ -462,10 +462,10 @@ WHERE NOT EXISTS (SELECT 1 FROM pedidos p WHERE p.id_restaurante = r.id_restaura
 def repeat_order_interval_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per cuisine, days between a buyer's consecutive delivered orders of that cuisine.
 
-    Orders of one user and cuisine are taken in time order (ties by order
-    number); each gap is the number of calendar days from one order date to
-    the next.  ``mediana_dias`` is the exact median (from a histogram of gap
-    lengths, a domain bounded by the calendar) and ``media_dias`` the mean.
+    Orders of one user and cuisine are taken in time order; each gap is the
+    number of calendar days from one order date to the next.
+    ``mediana_dias`` is the exact median (from a histogram of gap lengths, a
+    domain bounded by the calendar) and ``media_dias`` the mean.
     Cuisine as stored, NULL one group; NULL or unknown restaurants and NULL
     users drop out.
     """
@@ -475,12 +475,22 @@ def repeat_order_interval_by_cuisine(spark: SparkSession, source_dir: str) -> Da
         (F.col("status") == F.lit(DELIVERED)) & F.col("usuario_id").isNotNull()
     )
     orders = fact.join(restaurants_dim(spark, source_dir).select("restaurante_id", "tipo_culinaria"), "restaurante_id")
-    # One window per (user, cuisine): as large as that user's orders of the cuisine.
-    w = Window.partitionBy("usuario_id", "tipo_culinaria").orderBy("data_pedido", "pedido_id")
-    gaps = orders.select(
-        "tipo_culinaria", F.datediff("tempo_id", F.lag("tempo_id").over(w)).alias("dias")
+    # Gaps are whole days, so only order dates matter: c orders of a user and
+    # cuisine on one date give c - 1 gaps of 0 days, and consecutive distinct
+    # dates give one gap each.  Counting per date first (a partial aggregate)
+    # bounds each (user, cuisine) window by the calendar, even for a user
+    # holding a large share of all orders.
+    daily = orders.groupBy("usuario_id", "tipo_culinaria", "tempo_id").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("usuario_id", "tipo_culinaria").orderBy("tempo_id")
+    between = daily.select(
+        "tipo_culinaria",
+        F.datediff("tempo_id", F.lag("tempo_id").over(w)).alias("dias"),
+        F.lit(1).cast("bigint").alias("cnt"),
     ).where(F.col("dias").isNotNull())
-    hist = gaps.groupBy("tipo_culinaria", "dias").agg(F.count(F.lit(1)).alias("cnt"))
+    same_day = daily.where(F.col("c") > 1).select(
+        "tipo_culinaria", F.lit(0).alias("dias"), (F.col("c") - 1).cast("bigint").alias("cnt")
+    )
+    hist = between.unionByName(same_day).groupBy("tipo_culinaria", "dias").agg(F.sum("cnt").alias("cnt"))
     med = exact_median(hist, ["tipo_culinaria"], "dias", "cnt", "mediana_dias")
     stats = hist.groupBy("tipo_culinaria").agg(
         F.sum("cnt").cast("bigint").alias("n_intervalos"),

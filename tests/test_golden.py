@@ -203,3 +203,13 @@ def test_state_cuisine_penetration(spark, src):
         ("RJ", "Carnes"): (1, 1, 1.0),
         (None, "Pizza"): (1, 1, 1.0),
     }
+
+
+def test_repeat_order_interval_counts_same_day_orders(spark, src):
+    rows = {
+        r.tipo_culinaria: (r.n_intervalos, r.mediana_dias, r.media_dias)
+        for r in customers.repeat_order_interval_by_cuisine(spark, src).collect()
+    }
+    # User 2's two Saudável orders share a day (a 0-day gap); user 1 orders
+    # pizza on 2 and 5 February.  Carnes orders come from different users.
+    assert rows == {"Saudável": (1, 0.0, 0.0), "Pizza": (1, 3.0, 3.0)}

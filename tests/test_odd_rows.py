@@ -27,6 +27,7 @@ READS_TIMES = [
 READS_TIMES_READABLE = [
     ("comanda.plans.customers", "restaurant_cohort_retention"),
     ("comanda.plans.customers", "first_cuisine_repeat_rate"),
+    ("comanda.plans.customers", "repeat_order_interval_by_cuisine"),
 ]
 
 NO_TIMES = [
