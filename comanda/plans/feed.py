@@ -8,12 +8,13 @@ then by arrival (``recebido_em``) and event id, never by arrival alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.time import date_key, epoch_micros
 from comanda.functions.validity import DELIVERED, is_valid_amount
 from comanda.operators.cleaning import unique_rows
+from comanda.operators.ordered import lag_within
 from comanda.sources.raw import read_feed, read_orders, read_restaurants
 
 _EVENTS_SQL = """
@@ -172,12 +173,17 @@ WHERE p.valor_total IS NOT NULL AND NOT isnan(p.valor_total) AND p.valor_total >
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each status follows each other status within an order (first step from NULL).
 
-    The previous status comes from a window per order; an order has a
-    handful of events, so each window is small.
+    The previous status comes from a distributed lag over events sorted by
+    order and time, so an order with a very large number of events spreads
+    over several tasks instead of filling one.
     """
-    events = unique_events(read_feed(spark, source_dir))
-    w = Window.partitionBy("id_pedido").orderBy("registrado_em", "recebido_em", "id_evento")
-    steps = events.select(F.lag("status").over(w).alias("de_status"), F.col("status").alias("para_status"))
+    events = unique_events(read_feed(spark, source_dir)).select(
+        "id_pedido", "registrado_em", "recebido_em", "id_evento", "status"
+    )
+    with_prev = lag_within(
+        events, ["id_pedido"], ["registrado_em", "recebido_em", "id_evento"], "status", "de_status"
+    )
+    steps = with_prev.select("de_status", F.col("status").alias("para_status"))
     return steps.groupBy("de_status", "para_status").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
@@ -278,12 +284,17 @@ def status_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     order's valid extract rows, as for delivery durations.  Whole
     microseconds are summed, then converted to minutes.
     """
-    events = unique_events(read_feed(spark, source_dir))
-    w = Window.partitionBy("id_pedido").orderBy("registrado_em", "recebido_em", "id_evento")
-    stages = events.select(
+    events = unique_events(read_feed(spark, source_dir)).select(
+        "id_pedido", "registrado_em", "recebido_em", "id_evento", "status"
+    )
+    # The next event is the previous one in reverse order; the distributed lag
+    # spreads an order with very many events over several tasks.
+    reverse = [F.col("registrado_em").desc(), F.col("recebido_em").desc(), F.col("id_evento").desc()]
+    with_next = lag_within(events, ["id_pedido"], reverse, "registrado_em", "proximo_em")
+    stages = with_next.select(
         "id_pedido",
         "status",
-        (epoch_micros(F.lead("registrado_em").over(w)) - epoch_micros("registrado_em")).alias("micros"),
+        (epoch_micros("proximo_em") - epoch_micros("registrado_em")).alias("micros"),
     ).where(F.col("micros").isNotNull())
     restaurants = read_restaurants(spark, source_dir).select(F.col("id_restaurante").alias("restaurante_id"))
     owned = stages.join(_order_restaurant(read_orders(spark, source_dir)), "id_pedido").join(

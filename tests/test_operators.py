@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.text import fold_text, normalize_state
 from comanda.operators.graph import bipartite_pagerank, connected_components
-from comanda.operators.ordered import prefix_scan, rank_by
+from comanda.operators.ordered import lag_within, prefix_scan, rank_by
 from comanda.operators.sketches import exact_median
 from comanda.plans import feed, warehouse
 from comanda.sources.files import csv_scan, csv_sink, json_array_scan, json_array_sink
@@ -226,3 +226,21 @@ def test_streams_survive_restart_without_duplicates(spark, small_dir, tmp_path):
     table = read_upserted(spark, status.table_dir, ["id_pedido", "status", "n_eventos"])
     batch = feed.latest_event(feed.unique_events(spark.read.parquet(feed_path))).select("id_pedido", "status", "n_eventos")
     assert_same(table, batch)
+
+
+@pytest.mark.parametrize("descending", [False, True], ids=["lag", "lead"])
+def test_lag_within_matches_python_with_a_hot_key(spark, descending):
+    rng = random.Random(7)
+    # Key 1 holds most rows, so it spans several range partitions; key None
+    # is a group of its own; some values are NULL.
+    rows = [(1 if i % 10 < 7 else rng.choice([2, 3, None]), i, rng.choice(["a", "b", None])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
+    order = [F.col("t").desc()] if descending else ["t"]
+    got = {r.t: r.prev for r in lag_within(df, ["k"], order, "v", "prev", partitions=8).collect()}
+    expected = {}
+    for key in {k for k, _, _ in rows}:
+        seq = sorted((t, v) for k, t, v in rows if k == key)
+        if descending:
+            seq.reverse()
+        expected.update({t: (seq[i - 1][1] if i else None) for i, (t, _) in enumerate(seq)})
+    assert got == expected
