@@ -37,11 +37,20 @@ def scan_path(request, monkeypatch):
     return request.param
 
 
-def test_prefix_scan_matches_python(spark, scan_path):
+@pytest.mark.parametrize("batch_rows", [10_000, 40], ids=["one_batch", "small_batches"])
+def test_prefix_scan_matches_python(spark, scan_path, batch_rows):
     rng = random.Random(7)
     rows = [(i, rng.randint(-5, 50)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r.k: (r.s, r.m) for r in prefix_scan(prefix_scan(df, ["k"], "v", "s"), ["k"], "v", "m", how="max", inclusive=False).collect()}
+    # Small Arrow batches make the running value cross batch boundaries.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = {
+            r.k: (r.s, r.m)
+            for r in prefix_scan(prefix_scan(df, ["k"], "v", "s"), ["k"], "v", "m", how="max", inclusive=False).collect()
+        }
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     total, best = 0, None
     for k, v in rows:
         total += v
