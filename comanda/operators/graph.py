@@ -15,80 +15,95 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from comanda.session import fresh_path, work_root
+from comanda.session import fresh_path, stored, work_root
 
 
-def _bucketed(df: DataFrame, key: str) -> DataFrame:
+# Edges per bucket of a stored edge list, and the most buckets that Spark takes.
+EDGES_PER_BUCKET = 4_000_000
+MOST_BUCKETS = 100_000
+
+
+def _bucketed(df: DataFrame, key: str) -> str:
     """Store ``df`` as a table bucketed (and sorted) by ``key`` in the shared work folder.
 
-    Reading it back gives Spark the hash partitioning by ``key``, so every
+    Returns the table's name.  Reading it gives Spark the hash partitioning by ``key``, so every
     later aggregate by ``key`` and join on ``key`` with frames derived from it
     runs without shuffling the edge list again; iterative jobs reuse that
-    layout in every step.
+    layout in every step.  Rows are dealt by ``key`` first, so each bucket is
+    one file.
     """
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = stored(df, "graph/edges")
+    least = spark.sparkContext.defaultParallelism
+    buckets = min(max(-(-df.count() // EDGES_PER_BUCKET), least), MOST_BUCKETS)
     name = f"comanda_edges_{uuid.uuid4().hex}"
     (
-        df.write.bucketBy(buckets, key)
+        df.repartition(buckets, key)
+        .write.bucketBy(buckets, key)
         .sortBy(key)
         .format("parquet")
-        .option("path", fresh_path(spark, "graph/edges"))
+        .option("path", fresh_path(spark, "graph/buckets"))
         .saveAsTable(name)
     )
-    return spark.table(name)
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` (cutting its lineage) without computing it twice."""
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-# Node tables up to this many rows (a few tens of bytes each) are broadcast to
-# the edge list; the count is measured before deciding, never assumed.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its measured row count is within the limit."""
-    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
+    return name
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Label each node with the smallest ``right`` id in its connected component.
+def components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a graph given as pairs of long ids.
 
-    ``edges`` holds distinct (``left``, ``right``) pairs.  Labels spread by
-    alternating minimum steps (right -> left -> right) until no right node
-    changes; the number of rounds follows the graph's diameter.  Returns
-    (right labels ``right, label``; left labels ``left, label``).
+    Returns ``node, component`` for every id in an edge, where ``component`` is
+    the smallest id reachable.  Each round points every node and its larger
+    neighbours at the smallest id near it (large-star, then small-star), which
+    roughly squares the distance covered: rounds grow with the logarithm of the
+    longest path, and the loop runs until nothing changes.  Pairs with a null
+    end are ignored; a node whose only edge is to itself is its own component.
     """
-    work_root(edges.sparkSession)
-    # Bucketed by the left side once, so the per-left minimum and the join
-    # back on it need no shuffle of the edge list in any round.
-    edges = _bucketed(edges.select(left, right).distinct(), left)
-    labels = edges.select(right).distinct().select(right, F.col(right).alias("label")).checkpoint(eager=True)
-    n_right = labels.count()
-    left_labels = None
-    for _ in range(max_iter):
-        left_labels = _materialise(
-            edges.join(_bounded(labels, n_right), right).groupBy(left).agg(F.min("label").alias("label"))
+    pairs = edges.select(F.col(left).cast("long").alias("a"), F.col(right).cast("long").alias("b")).dropna()
+    links = stored(
+        pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "graph/links"
+    )
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        # Written first, so that Spark can split the join where one node has very many edges.
+        least = stored(both.groupBy("node").agg(F.min("near").alias("low")), "graph/least")
+        least = least.withColumn("low", F.least("node", "low"))
+        large = stored(
+            both.where("near > node").join(least, "node").select(F.col("near").alias("node"), F.col("low").alias("near"))
+            .unionByName(links.where("node = near"))
+            .distinct(),
+            "graph/large",
         )
-        updated = _materialise(edges.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")))
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), right)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        least = stored(large.groupBy("node").agg(F.min("near").alias("low")), "graph/least")
+        links = stored(
+            large.join(least, "node").select(F.col("near").alias("node"), F.col("low").alias("near"))
+            .unionByName(least.select("node", F.col("low").alias("near")))
+            .distinct(),
+            "graph/links",
         )
-        labels = updated
-        if changed == 0:
+        now = links.where("node <> near").agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_iter} rounds")
-    return labels, left_labels
+        state = now
+    return links.groupBy("node").agg(F.min("near").alias("component"))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Label each node of a bipartite graph with the smallest ``right`` id in its component.
+
+    ``edges`` holds (``left``, ``right``) pairs.  Returns (right labels
+    ``right, label``; left labels ``left, label``).
+    """
+    # Even numbers for one side and odd ones for the other keep their ids apart.
+    ids = edges.select((F.col(left) * 2 + 1).alias("a"), (F.col(right) * 2).alias("b"))
+    found = stored(components(ids, "a", "b"), "graph/components")
+    is_right = F.pmod("node", F.lit(2)) == 0
+    least = found.where(is_right).groupBy("component").agg(F.min(F.shiftright("node", 1)).alias("label"))
+    labelled = stored(found.join(least, "component"), "graph/labels")
+    return (
+        labelled.where(is_right).select(F.shiftright("node", 1).alias(right), "label"),
+        labelled.where(~is_right).select(F.shiftright("node", 1).alias(left), "label"),
+    )
 
 
 def bipartite_pagerank(
@@ -96,8 +111,8 @@ def bipartite_pagerank(
     hub: str,
     node: str,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 300,
+    tol: float = 1e-8,
+    max_iter: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of ``node`` on the graph linking nodes that share a ``hub``.
@@ -110,16 +125,18 @@ def bipartite_pagerank(
     and the weighted sum factors through the hubs: with ``t(u) = score(u) /
     W(u)`` and ``S(x) = sum of t over x's nodes``, node v receives
     ``sum over its hubs x of (S(x) - t(v))``.  Each step is two joins and two
-    aggregates over the edge list.  Iterates to the fixed point (largest score
-    change under ``tol``), then normalises the scores to sum to 1, which
-    accounts for dangling nodes.  Returns ``node, score``.
+    aggregates over the edge list.  Iterates until no score changes by more than
+    ``tol`` of itself in a step (and raises if ``max_iter`` steps do not get
+    there), then normalises the scores to sum to 1, which accounts for dangling
+    nodes.  Returns ``node, score``.
     """
     spark = edges.sparkSession
     work_root(spark)
     # Bucketed by hub once: each step's per-hub sum and the join back on the
     # hub reuse this layout, and only per-node partial sums shuffle.  A hub's
     # pairs are bounded by the node count, so no hub can swamp a bucket.
-    pairs = _bucketed(edges.select(hub, node).distinct(), hub)
+    table = _bucketed(edges.select(hub, node).distinct(), hub)
+    pairs = spark.table(table)
     hub_size = pairs.groupBy(hub).agg(F.count(F.lit(1)).alias("k"))
     node_stats = (
         pairs.join(hub_size, hub)
@@ -129,6 +146,7 @@ def bipartite_pagerank(
     )
     n_nodes = node_stats.count()
     if n_nodes == 0:
+        spark.sql(f"DROP TABLE {table}")
         return node_stats.select(node, F.lit(0.0).alias("score"))
     n = float(n_nodes)
     # Warm start: on an undirected graph the walk part of PageRank is close to
@@ -144,7 +162,7 @@ def bipartite_pagerank(
     scores = scores.select(node, "W", "m", (F.col("score") / norm).alias("score")).checkpoint(eager=True)
     for i in range(max_iter):
         t = scores.select(node, F.when(F.col("W") > 0, F.col("score") / F.col("W")).otherwise(0.0).alias("t"))
-        hub_sum = pairs.join(_bounded(t, n_nodes), node).groupBy(hub).agg(F.sum("t").alias("S"))
+        hub_sum = pairs.join(t, node).groupBy(hub).agg(F.sum("t").alias("S"))
         received = pairs.join(hub_sum, hub).groupBy(node).agg(F.sum("S").alias("in_sum"))
         # Dangling mass is dropped here and restored by normalising at the end:
         # with uniform teleport the normalised fixed point of this iteration is
@@ -156,7 +174,7 @@ def bipartite_pagerank(
         step = (
             scores.join(received, node, "left")
             .join(t, node)
-            .select(node, "W", "m", new.alias("score"), F.abs(new - F.col("score")).alias("diff"))
+            .select(node, "W", "m", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("diff"))
             .persist()
         )
         # Materialise every step (each one refers to the previous scores
@@ -170,6 +188,8 @@ def bipartite_pagerank(
             delta = step.agg(F.max("diff")).first()[0]
             if delta is None or delta < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iter} steps")
+    spark.sql(f"DROP TABLE {table}")
     total = scores.agg(F.sum("score")).scalar()
-    scores = scores.select(node, (F.col("score") / total).alias("score"))
-    return scores.select(node, "score")
+    return scores.select(node, (F.col("score") / total).alias("score"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comanda.functions.text import fold_text, normalize_state
-from comanda.operators.graph import bipartite_pagerank, connected_components
+from comanda.operators.graph import bipartite_pagerank, components, connected_components
 from comanda.operators.ordered import lag_within, prefix_scan, rank_by
 from comanda.operators.sketches import exact_median
 from comanda.plans import feed, warehouse
@@ -130,6 +130,19 @@ def test_json_arrays_round_trip(spark, small_dir, tmp_path, n_files):
     assert_same(back, users)
 
 
+def test_components_of_a_long_chain(spark):
+    chain = [(i, i) for i in range(1, 401)] + [(i, i + 1) for i in range(1, 400)]
+    labels, buyers = connected_components(spark.createDataFrame(chain, "u long, r long"), "u", "r")
+    assert {r.label for r in labels.collect()} == {1} and labels.count() == 400
+    assert {r.label for r in buyers.collect()} == {1} and buyers.count() == 400
+
+
+def test_components_of_plain_pairs(spark):
+    pairs = [(5, 9), (9, 5), (9, 7), (3, 3), (12, 11), (None, 4), (11, 12)]
+    found = components(spark.createDataFrame(pairs, "a long, b long"), "a", "b")
+    assert {r.node: r.component for r in found.collect()} == {5: 5, 7: 5, 9: 5, 3: 3, 11: 11, 12: 11}
+
+
 def test_components_and_pagerank_match_brute_force(spark):
     rng = random.Random(11)
     edges = sorted({(rng.randint(1, 40), rng.randint(1, 25)) for _ in range(70)})
