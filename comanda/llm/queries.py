@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.llm.archives import normalise_archives, read_archives, write_archives
+from comanda.llm.decontamination import find_contamination
+from comanda.llm.licenses import find_licenses
+from comanda.llm.neighbours import nearest_neighbours
 from comanda.llm.packing import pack_documents
+from comanda.llm.pii import KINDS, find_personal_data
+from comanda.llm.quality import fit_quality, score_quality
+from comanda.llm.repeats import repeated_passages
 from comanda.llm.simhash import near_duplicate_groups
 from comanda.llm.token_files import read_token_files, write_token_files
 from comanda.llm.tokens import default_tokenizer
@@ -35,3 +42,83 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document.
+
+    ``spans`` lists everything found as ``kind:start:end``; ``base_sha256`` is a
+    digest of what the exact patterns found, written the same way.
+    """
+    found = find_personal_data(_table(spark, source_dir, "documents"))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter(by_pattern, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS if k != "secret"
+    ]
+    return found.select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def is_held_out(doc_id):
+    """Every fourth document, by a checksum of its id, is kept from training."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and quality ``label`` of the labelled documents that may be learned from."""
+    known = labels.where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of each document, and 1 in ``predicted`` where it is at least 0.7."""
+    docs = _table(spark, source_dir, "documents")
+    model = fit_quality(labelled_texts(docs, _table(spark, source_dir, "labels")))
+    return score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document, with a score for the best one."""
+    found = find_licenses(_table(spark, source_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min("phrase_places").alias("first_word"),
+        F.array_max("phrase_places").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that other documents have too."""
+    return repeated_passages(_table(spark, source_dir, "documents"), length=50).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives and read every record back through its index."""
+    return read_archives(normalise_archives(write_archives(_table(spark, source_dir, "pages"))))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, as they are or with other values."""
+    found = find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth one."""
+    found = nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
