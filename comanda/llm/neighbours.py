@@ -137,7 +137,10 @@ def nearest_neighbours(
     if not n_asked:
         return spark.createDataFrame([], schema)
     sample = np.array([r[0] for r in points.orderBy("point").limit(SAMPLE).select("vector").collect()])
-    ways, window = Curves(sample, curves, ranges), min(3, ranges)
+    # A range holds a few times k points, so small tables are searched whole.
+    window = 3
+    ranges = max(min(ranges, n_points // (4 * k)), window)
+    ways = Curves(sample, curves, ranges)
     # Each key range is split into so many cells that a task's share stays small.
     point_parts = max(1, -(-n_points // (ranges * CELL_POINTS)))
     query_parts = max(1, -(-n_asked * window // (ranges * CELL_QUERIES)))

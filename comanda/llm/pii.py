@@ -290,11 +290,13 @@ def masked(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
 def mask_personal_data(docs: DataFrame, model: crf.Model | None = None, text_column: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_column`` masked; all other columns and null texts stay as they are."""
     model = model or fit_shapes()
-    names, at = docs.columns, docs.columns.index(text_column)
+    at = docs.columns.index(text_column)
+    # Plain names inside, so that any column names of the table will do.
+    names = [f"c{i}" for i in range(len(docs.columns))]
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, text_column):
+            for rows, data, offsets in slices(batch, names[at]):
                 columns = list(rows.columns)
                 if found := find_spans(data, offsets, model):
                     texts = columns[at].to_pylist()
@@ -303,4 +305,4 @@ def mask_personal_data(docs: DataFrame, model: crf.Model | None = None, text_col
                     columns[at] = pa.array(texts, columns[at].type)
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.toDF(*names).mapInArrow(mask, docs.schema)

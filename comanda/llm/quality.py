@@ -182,12 +182,14 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     lines of every text count.  An empty table gives no rows.
     """
     rest = docs.drop(score_column)
-    names = rest.columns
+    text = f"c{rest.columns.index(text_column)}"
+    # Plain names inside, so that any column names of the table will do.
+    names = [f"c{i}" for i in range(len(rest.columns))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, text_column):
+            for rows, data, offsets in slices(batch, text):
                 score = model.score(*line_features(data, offsets))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], [*names, score_column])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], [*names, "score"])
 
-    return rest.mapInArrow(scan, StructType([*rest.schema.fields, StructField(score_column, DoubleType())]))
+    return rest.toDF(*names).mapInArrow(scan, StructType([*rest.schema.fields, StructField(score_column, DoubleType())]))
