@@ -122,16 +122,13 @@ def good_share(model: crf.Model, features: np.ndarray, lines: np.ndarray, size:
 def fit_quality(examples: DataFrame, max_documents: int = 3000, max_lines: int = 100_000) -> QualityModel:
     """Learn from ``text`` and ``label`` (1 good, 0 bad).
 
-    At most ``max_documents`` texts are used, chosen by a hash of the text, and
-    of these the first that have ``max_lines`` lines together.  A text's label
-    stands for each of its lines.  Rows without a label are left out.  Without
-    examples, every text scores one half.
+    The first ``max_documents`` texts are used, and of these the first that
+    have ``max_lines`` lines together.  A text's label stands for each of its
+    lines.  Rows without a label are left out.  Without examples, every text
+    scores one half.
     """
-    chosen = (
-        examples.where("label is not null")
-        .select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("double").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(max_documents)
+    chosen = examples.where("label is not null").select(
+        F.col("text").cast("string").alias("text"), F.col("label").cast("double").alias("label")
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +145,7 @@ def fit_quality(examples: DataFrame, max_documents: int = 3000, max_lines: int =
                 )
 
     found, total = [], 0
-    for row in chosen.mapInArrow(measure, "label double, features binary, size binary").toLocalIterator():
+    for row in chosen.mapInArrow(measure, "label double, features binary, size binary").limit(max_documents).collect():
         size = np.frombuffer(row["size"], np.int64)
         if found and total + len(size) > max_lines:
             break

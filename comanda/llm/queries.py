@@ -69,10 +69,14 @@ def is_held_out(doc_id):
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and quality ``label`` of the labelled documents that may be learned from."""
-    known = labels.where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 3000) -> DataFrame:
+    """``text`` and quality ``label`` of up to ``max_documents`` labelled documents that may be learned from.
+
+    They are those of lowest hash, chosen before any text is read.
+    """
+    known = labels.where(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
