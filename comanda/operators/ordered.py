@@ -25,10 +25,6 @@ from pyspark.sql import types as T
 
 from comanda.session import work_root
 
-# Tables up to this many rows (checked by counting) are scanned with one
-# ordered window; larger ones take the distributed path.
-SMALL_SCAN_ROWS = 200_000
-
 _PID = "_scan_pid"
 _LOCAL = "_scan_local"
 _PREV = "_scan_prev"
@@ -84,32 +80,10 @@ def prefix_scan(
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
-    # The input is written once: the size check, the range sampling and the
-    # scan then read it instead of each re-running its lineage (often an
-    # aggregate over a whole extract).
+    # The input is written once: the range sampling and the scan then read it
+    # instead of each re-running its lineage (often an aggregate over a whole extract).
     work_root(df.sparkSession)
     df = df.checkpoint(eager=True)
-    if df.count() <= SMALL_SCAN_ROWS:
-        return _window_scan(df, order_by, value, out, how, inclusive)
-    return _distributed_scan(df, order_by, value, out, how, inclusive, partitions)
-
-
-def _window_scan(df, order_by, value, out, how, inclusive):
-    """The same scan for a table whose row count was checked to be small."""
-    vtype = df.schema[value].dataType
-    integral = isinstance(vtype, (T.LongType, T.IntegerType, T.ShortType))
-    local_type = T.LongType() if integral and how == "sum" else T.DoubleType()
-    end = 0 if inclusive else -1
-    frame = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
-    agg = F.sum(value) if how == "sum" else F.max(value)
-    running = agg.over(frame)
-    if how == "sum":
-        running = F.coalesce(running, F.lit(0))
-    return df.withColumn(out, running.cast(local_type))
-
-
-def _distributed_scan(df, order_by, value, out, how, inclusive, partitions):
-    work_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     with_pid = ordered.withColumn(_PID, F.spark_partition_id())

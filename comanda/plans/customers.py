@@ -433,7 +433,7 @@ SELECT usuario_id, tipo_culinaria, n AS n_pedidos, n_culinarias FROM rk WHERE rn
 def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered users with no valid order of any status."""
     fact = order_fact(spark, source_dir, distinct=False)
-    buyers = fact.where(F.col("usuario_id").isNotNull()).select("usuario_id")
+    buyers = fact.where(F.col("usuario_id").isNotNull()).select("usuario_id").distinct()
     return users_dim(spark, source_dir).join(buyers, "usuario_id", "left_anti")
 
 
@@ -447,7 +447,7 @@ WHERE NOT EXISTS (SELECT 1 FROM pedidos p WHERE p.id_usuario = u.id_usuario
 def restaurants_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed restaurants with no valid delivered order."""
     fact = order_fact(spark, source_dir, distinct=False)
-    sold = fact.where(F.col("status") == F.lit(DELIVERED)).select("restaurante_id")
+    sold = fact.where(F.col("status") == F.lit(DELIVERED)).select("restaurante_id").distinct()
     return restaurants_dim(spark, source_dir).join(sold, "restaurante_id", "left_anti")
 
 

@@ -37,6 +37,7 @@ from comanda.functions.money import format_amount, format_brl
 from comanda.functions.time import TS_FORMAT, parse_timestamp
 from comanda.session import fresh_path
 from comanda.sources.raw import read_orders, read_restaurants, read_users
+from comanda.sources.parts import read_parts, replace_parts
 from comanda.sources.tables import create_table_as
 
 RAW_TABLES = ("raw_restaurantes", "raw_usuarios", "raw_pedidos")
@@ -71,7 +72,7 @@ class IngestReport:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -87,8 +88,12 @@ def ingest_orders(spark: SparkSession, source_dir: str, raw_dir: str) -> tuple[D
 
 
 def ingest(spark: SparkSession, source_dir: str, raw_dir: str | None = None) -> IngestReport:
-    """Replace the raw layer under ``raw_dir`` from the sources in ``source_dir``."""
-    raw_dir = raw_dir or fresh_path(spark, "raw")
+    """Load the sources in ``source_dir`` into a new raw layer under ``raw_dir``.
+
+    Each load has a folder of its own, named in the report, so a load that
+    fails leaves the earlier ones readable.
+    """
+    raw_dir = f"{raw_dir}/{uuid.uuid4().hex}" if raw_dir else fresh_path(spark, "raw")
     restaurants = _write(read_restaurants(spark, source_dir), f"{raw_dir}/raw_restaurantes")
     users = _write(clean_users(read_users(spark, source_dir)), f"{raw_dir}/raw_usuarios")
     orders, rows_in, rows_kept = ingest_orders(spark, source_dir, raw_dir)
@@ -319,7 +324,7 @@ def nightly_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     try:
         report = ingest(spark, source_dir, f"{warehouse_dir}/raw")
     except Exception as exc:
-        log.append(("carga_raw", "falhou", str(exc).splitlines()[0][:500], None))
+        log.append(("carga_raw", "falhou", str(exc).splitlines()[0], None))
         log += [("modelagem", "pulada", "", None), ("publicacao", "pulada", "", None)]
         return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
     log.append(
@@ -327,8 +332,9 @@ def nightly_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     )
     try:
         build = rebuild_star(spark, report.raw, warehouse_dir, fail_on_violation=True)
-    except WarehouseKeyViolation as exc:
-        log.append(("modelagem", "falhou", str(exc), exc.violations.count()))
+    except Exception as exc:
+        found = exc.violations.count() if isinstance(exc, WarehouseKeyViolation) else None
+        log.append(("modelagem", "falhou", str(exc).splitlines()[0], found))
         log.append(("publicacao", "pulada", "", None))
         return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
     facts = read_star(spark, build.version_dir).fato_pedidos.count()
@@ -419,53 +425,28 @@ def dashboard_datasets_report(spark: SparkSession, source_dir: str) -> DataFrame
 def load_fact_partitions(
     fact: DataFrame, table_dir: str, start: dt.date | str, end: dt.date | str
 ) -> None:
-    """Write the fact rows dated ``start``..``end`` (inclusive), replacing only those date partitions.
+    """Replace the dates ``start``..``end`` (inclusive) with the fact rows of these days.
 
-    Dynamic partition overwrite: partitions outside the range, and dates the
-    run has no rows for, are left as they are; rerunning a range rewrites the
-    same files' content, so a rerun after a failure gives the same table.
+    Dates of the range without rows are emptied and others left as they are, so
+    a rerun after a failure, or over a changed source, gives the right table.
     """
     rows = fact.where(F.col("tempo_id").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
-    (
-        rows.repartition("tempo_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("tempo_id")
-        .parquet(table_dir)
-    )
-
-
-def read_partitioned_fact(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_dir)
-    return df.select(
-        "pedido_id",
-        "usuario_id",
-        "restaurante_id",
-        F.col("tempo_id").cast("date").alias("tempo_id"),
-        "valor_total",
-        "status",
-    )
+    replace_parts(rows, table_dir, "tempo_id", emptied=lambda day: str(start) <= day <= str(end))
 
 
 def fact_orders_partitioned_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the order fact partitioned by date in two range runs plus a repeated run.
-
-    The date span is split at its middle; the first half is loaded, then the
-    second, then the first again (as a rerun after a failure would), and the
-    resulting table is returned.
-    """
+    """Load the order fact by date, one half of the date span after the other, and return the table."""
     fact = _fact_orders(clean_orders(read_orders(spark, source_dir)))
     table_dir = fresh_path(spark, "fato_pedidos_particionado")
     span = fact.agg(F.min("tempo_id").alias("lo"), F.max("tempo_id").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        fact.limit(0).write.partitionBy("tempo_id").parquet(table_dir)
-        return read_partitioned_fact(spark, table_dir)
+    if span["lo"] is None:
+        return fact.limit(0)
     lo, hi = span["lo"], span["hi"]
     mid = lo + (hi - lo) // 2
-    for start, end in ((lo, mid), (mid + dt.timedelta(days=1), hi), (lo, mid)):
+    for start, end in ((lo, mid), (mid + dt.timedelta(days=1), hi)):
         if start <= end:
             load_fact_partitions(fact, table_dir, start, end)
-    return read_partitioned_fact(spark, table_dir)
+    return read_parts(spark, table_dir)
 
 
 FACT_ORDERS_PARTITIONED_LOAD_SQL = FACT_ORDERS_SQL
@@ -535,37 +516,19 @@ def quarantined_orders(state: DataFrame) -> DataFrame:
 def merge_into(spark: SparkSession, batch: DataFrame, table_dir: str, range_width: int = RANGE_WIDTH) -> DataFrame:
     """Merge a delivery into the stored state and return the new state.
 
-    The state is stored partitioned by order-number range.  Only the ranges
-    the delivery touches are read (the semi join on the partition column lets
-    Spark prune the others), re-classified with the delivery's rows and
-    rewritten with dynamic partition overwrite; a touched range always keeps
-    at least the delivery's own rows, so no stale partition survives.  Order
-    numbers rise with landing order, so a daily delivery touches few ranges.
+    The state is stored by order-number range.  Only the ranges the delivery
+    touches are read, classified again with the delivery's rows and replaced.
+    Order numbers rise with landing order, so a daily delivery touches few
+    ranges.  Until the new ranges are complete the earlier state stays current.
     """
     incoming = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
     incoming = incoming.withColumn(RANGE_COL, _order_range(range_width))
-    try:
-        stored = spark.read.parquet(table_dir)
-    except Exception:
-        stored = None
-    if stored is not None:
-        touched = incoming.select(RANGE_COL).distinct()
-        old = stored.join(touched, RANGE_COL, "left_semi").select(*ORDER_COLUMNS, RANGE_COL)
-        rows = incoming.unionByName(old)
-    else:
-        rows = incoming
-    state = classify_orders(unique_rows(rows))
-    # Materialised before writing, since it was read from the same table.
-    cached = state.persist()
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    (
-        fixed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RANGE_COL)
-        .parquet(table_dir)
-    )
-    return spark.read.parquet(table_dir)
+    # One value for each million order numbers.
+    touched = {str(r[0]) for r in incoming.select(RANGE_COL).distinct().collect()}
+    old = read_parts(spark, table_dir, touched.__contains__)
+    rows = incoming if old is None else incoming.unionByName(old.select(*ORDER_COLUMNS, RANGE_COL))
+    replace_parts(classify_orders(unique_rows(rows)), table_dir, RANGE_COL)
+    return read_parts(spark, table_dir)
 
 
 def merge_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

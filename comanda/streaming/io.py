@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comanda.sources.parts import read_parts, replace_parts
+
 BUCKET = "_bucket"
 
 
@@ -37,36 +38,23 @@ def _null_safe_keys(keys: Sequence[str], prefix: str):
 def upsert_by_key(batch: DataFrame, table_dir: str, keys: Sequence[str], buckets: int = 16) -> None:
     """Replace the rows of ``table_dir`` that share ``keys`` with ``batch`` rows; add new keys.
 
-    The table is partitioned by a hash bucket of the key, and only the
-    buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite), so a small batch never rewrites the whole table.
+    The table is stored by a hash bucket of the key; only the buckets the batch
+    touches are read, merged and replaced, and they become current together.
     Rows carry complete values (not deltas), so applying a batch again after
     a failure gives the same table.  NULL keys are keys like any other.
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = batch.withColumn(BUCKET, bucket).checkpoint(eager=True)
-    try:
-        current = spark.read.parquet(table_dir)
-    except AnalysisException:
-        current = None
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        # At most ``buckets`` rows: a bounded broadcast that prunes partitions.
-        old = current.join(F.broadcast(touched), BUCKET)
+    touched = {str(r[0]) for r in incoming.select(BUCKET).distinct().collect()}
+    merged, old = incoming, read_parts(spark, table_dir, touched.__contains__)
+    if old is not None:
         new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
         kept = old.join(new_keys, _null_safe_keys(keys, "_new_"), "left_anti")
-        merged = kept.unionByName(incoming.select(*old.columns)).checkpoint(eager=True)
-    else:
-        merged = incoming
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
+        merged = kept.unionByName(incoming.select(*old.columns))
+    replace_parts(merged, table_dir, BUCKET)
 
 
 def read_upserted(spark: SparkSession, table_dir: str, columns: Sequence[str]) -> DataFrame:
     """The current rows of a table written by ``upsert_by_key``."""
-    return spark.read.parquet(table_dir).select(*columns)
+    return read_parts(spark, table_dir).select(*columns)

@@ -12,12 +12,13 @@ from comanda.functions.text import fold_text, normalize_state
 from comanda.operators.graph import bipartite_pagerank, components, connected_components
 from comanda.operators.ordered import lag_within, prefix_scan, rank_by
 from comanda.operators.sketches import exact_median
-from comanda.plans import feed, warehouse
+from comanda.plans import exports, feed, warehouse
 from comanda.sources.files import csv_scan, csv_sink, json_array_scan, json_array_sink
+from comanda.sources.parts import read_parts, replace_parts
 from comanda.sources.raw import read_orders, read_users
 from comanda.sources.schemas import ORDERS, USERS
-from comanda.streaming.jobs import StreamTarget, current_status_stream, event_ingest_stream
 from comanda.streaming.io import read_upserted
+from comanda.streaming.jobs import StreamTarget, current_status_stream, event_ingest_stream
 from fixture import write_sources
 
 
@@ -27,18 +28,8 @@ def assert_same(a, b):
     assert norm(a) == norm(b)
 
 
-@pytest.fixture(params=["window", "distributed"])
-def scan_path(request, monkeypatch):
-    """Run a test through both the small-table window and the distributed scan."""
-    from comanda.operators import ordered
-
-    if request.param == "distributed":
-        monkeypatch.setattr(ordered, "SMALL_SCAN_ROWS", 0)
-    return request.param
-
-
 @pytest.mark.parametrize("batch_rows", [10_000, 40], ids=["one_batch", "small_batches"])
-def test_prefix_scan_matches_python(spark, scan_path, batch_rows):
+def test_prefix_scan_matches_python(spark, batch_rows):
     rng = random.Random(7)
     rows = [(i, rng.randint(-5, 50)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k long, v long")
@@ -59,7 +50,7 @@ def test_prefix_scan_matches_python(spark, scan_path, batch_rows):
         best = v if best is None else max(best, v)
 
 
-def test_rank_shares_lowest_rank_on_ties(spark, scan_path):
+def test_rank_shares_lowest_rank_on_ties(spark):
     vals = [5, 3, 3, 9, 1, 9, 9, 2]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
     got = {r.id: r.r for r in rank_by(df, "v", descending=True, out="r").collect()}
@@ -202,6 +193,39 @@ def test_merge_is_idempotent_and_order_free(spark, small_dir, tmp_path):
     assert_same(stored.drop(warehouse.RANGE_COL), once)
 
 
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path / "parts")
+    replace_parts(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string"), table, "k")
+    broken = spark.createDataFrame([(1, "c")], "k int, v string").select("k", F.when(F.col("k") == 1, F.raise_error(F.lit("stop"))).otherwise("x").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        replace_parts(broken, table, "k")
+    rows = lambda: sorted((r.k or 0, r.v) for r in read_parts(spark, table).collect())
+    assert rows() == [(0, "n"), (1, "a"), (2, "b")]
+    replace_parts(spark.createDataFrame([(2, "d")], "k int, v string"), table, "k", emptied=lambda part: part == "1")
+    assert rows() == [(0, "n"), (2, "d")]
+    # The log is damaged on purpose: a table that can't be read is not a new one.
+    for name in (tmp_path / "parts" / "log").glob("part-*"):
+        name.write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        replace_parts(spark.createDataFrame([(2, "e")], "k int, v string"), table, "k")
+    assert read_parts(spark, str(tmp_path / "none")) is None
+
+
+def test_exports_replace_earlier_ones(spark, small_dir, tmp_path):
+    for export in (exports.orders_csv_export, exports.users_json_array_export):
+        target = str(tmp_path / export.__name__)
+        first = export(spark, small_dir, target=target).count()
+        assert export(spark, small_dir, target=target).count() == first > 0
+
+
+def test_vanished_dates_leave_the_fact(spark, tmp_path):
+    table = str(tmp_path / "fact")
+    fact = spark.createDataFrame([(1, "2026-01-01"), (2, "2026-01-02"), (3, "2026-02-01")], "pedido_id long, tempo_id string").withColumn("tempo_id", F.to_date("tempo_id"))
+    warehouse.load_fact_partitions(fact, table, "2026-01-01", "2026-02-28")
+    warehouse.load_fact_partitions(fact.where("pedido_id <> 2"), table, "2026-01-01", "2026-01-31")
+    assert sorted(r.pedido_id for r in read_parts(spark, table).collect()) == [1, 3]
+
+
 def test_merge_quarantines_every_row_of_a_conflicting_order(spark, tmp_path):
     # Made-up rows: order 1 is clean, order 2 has a second version with an
     # unreadable time, order 3 has only an unreadable time, and one row has
