@@ -56,9 +56,10 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter(by_pattern, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS if k != "secret"
-    ]
+    def counted(kind):
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in KINDS if kind != "secret"]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
