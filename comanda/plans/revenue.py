@@ -477,6 +477,48 @@ FROM m
 """
 
 
+def restaurant_buyer_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each restaurant's delivered revenue that its top tenth of buyers by spend brings in.
+
+    Buyers who spent the same are counted together, so a restaurant with very
+    many buyers is ranked by its distinct amounts.
+    """
+    fact = order_fact(spark, source_dir).where(F.col("restaurante_id").isNotNull() & F.col("usuario_id").isNotNull())
+    spend = analytics.delivered_totals(fact, ["restaurante_id", "usuario_id"])
+    amounts = spend.groupBy("restaurante_id", "cents").agg(F.count(F.lit(1)).alias("n"))
+    each = Window.partitionBy("restaurante_id")
+    richer = each.orderBy(F.desc("cents")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = amounts.select(
+        "restaurante_id", "cents", "n",
+        F.ceil(F.sum("n").over(each) / 10).alias("topo"),
+        F.coalesce(F.sum("n").over(richer), F.lit(0)).alias("antes"),
+    )
+    taken = F.greatest(F.least("n", F.col("topo") - F.col("antes")), F.lit(0))
+    per = ranked.groupBy("restaurante_id").agg(
+        F.sum("n").alias("compradores"), F.max("topo").alias("compradores_topo"),
+        F.sum(F.col("n") * F.col("cents")).alias("total"), F.sum(taken * F.col("cents")).alias("do_topo"),
+    )
+    return per.select(
+        "restaurante_id", "compradores", "compradores_topo",
+        cents_to_money("total").alias("faturamento_total"),
+        cents_to_money("do_topo").alias("faturamento_topo"),
+        (F.col("do_topo") / F.col("total")).cast("double").alias("participacao_topo"),
+    )
+
+
+RESTAURANT_BUYER_CONCENTRATION_SQL = VALID_ORDERS_SQL + """,
+g AS (SELECT restaurante_id, usuario_id, SUM(valor_total) AS gasto FROM f
+      WHERE status = 'Entregue' AND restaurante_id IS NOT NULL AND usuario_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY restaurante_id ORDER BY gasto DESC) AS posicao,
+             CAST((COUNT(*) OVER (PARTITION BY restaurante_id) + 9) // 10 AS BIGINT) AS topo FROM g)
+SELECT restaurante_id, COUNT(*) AS compradores, MAX(topo) AS compradores_topo,
+       CAST(SUM(gasto) AS DECIMAL(18,2)) AS faturamento_total,
+       CAST(SUM(gasto) FILTER (posicao <= topo) AS DECIMAL(18,2)) AS faturamento_topo,
+       CAST(SUM(gasto) FILTER (posicao <= topo) AS DOUBLE) / CAST(SUM(gasto) AS DOUBLE) AS participacao_topo
+FROM r GROUP BY restaurante_id
+"""
+
+
 def restaurant_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurants by delivered revenue (descending, ties by id) with cumulative share.
 

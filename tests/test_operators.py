@@ -12,7 +12,7 @@ from comanda.functions.text import fold_text, normalize_state
 from comanda.operators.graph import bipartite_pagerank, components, connected_components
 from comanda.operators.ordered import lag_within, prefix_scan, rank_by
 from comanda.operators.sketches import exact_median
-from comanda.plans import exports, feed, warehouse
+from comanda.plans import exports, feed, revenue, warehouse
 from comanda.sources.files import csv_scan, csv_sink, json_array_scan, json_array_sink
 from comanda.sources.parts import read_parts, replace_parts
 from comanda.sources.raw import read_orders, read_users
@@ -226,6 +226,16 @@ def test_vanished_dates_leave_the_fact(spark, tmp_path):
     assert sorted(r.pedido_id for r in read_parts(spark, table).collect()) == [1, 3]
 
 
+def test_buyer_concentration_worked_by_hand(spark, tmp_path):
+    # Restaurant 1 has 11 buyers, so its top tenth are 2: buyer 1 with 30.00 (two orders) and one of those with 10.00.
+    orders = [(1, 1, 1, 10.0, "Entregue"), (2, 1, 1, 20.0, "Entregue")] + [(i, i, 1, 10.0, "Entregue") for i in range(3, 13)]
+    orders += [(3, 3, 1, 10.0, "Entregue"), (20, 1, 2, 5.55, "Entregue"), (21, 2, 2, 99.0, "Cancelado"), (22, None, 2, 7.0, "Entregue"), (23, 4, 3, 1.0, "Em Rota")]
+    rows = [(i, u, r, "2026-01-01 10:00:00", v, s) for i, u, r, v, s in orders]
+    spark.createDataFrame(rows, ORDERS).write.parquet(str(tmp_path / "pedidos.parquet"))
+    found = revenue.restaurant_buyer_concentration(spark, str(tmp_path)).orderBy("restaurante_id").collect()
+    assert [(*r[:3], float(r[3]), float(r[4]), round(r[5], 6)) for r in found] == [(1, 11, 2, 130.0, 40.0, 0.307692), (2, 1, 1, 5.55, 5.55, 1.0)]
+
+
 def test_merge_quarantines_every_row_of_a_conflicting_order(spark, tmp_path):
     # Made-up rows: order 1 is clean, order 2 has a second version with an
     # unreadable time, order 3 has only an unreadable time, and one row has
