@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.money import cents_as_long
+from comanda.functions.text import fold_text
 from comanda.functions.time import month_start
 from comanda.functions.validity import DELIVERED
 from comanda.operators import analytics
@@ -671,3 +672,107 @@ SELECT p.usuario_estado, p.tipo_culinaria, COUNT(*) AS compradores, s.compradore
 FROM p JOIN s ON p.usuario_estado IS NOT DISTINCT FROM s.usuario_estado
 GROUP BY p.usuario_estado, p.tipo_culinaria, s.compradores_estado
 """
+
+
+def buyer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative delivered revenue per buyer, by months since the month of their first delivered order.
+
+    Each cohort has a row for every month up to the latest one with a
+    delivered order, months without revenue included.
+    """
+    fact = order_fact(spark, source_dir, with_time=True)
+    delivered = fact.where((F.col("status") == F.lit(DELIVERED)) & F.col("usuario_id").isNotNull())
+    # A buyer has one row per calendar month here, which bounds the window.
+    spent = delivered.groupBy("usuario_id", month_start("tempo_id").alias("mes")).agg(F.sum("valor_total").alias("valor"))
+    spent = spent.withColumn("coorte", F.min("mes").over(Window.partitionBy("usuario_id")))
+    by_month = spent.groupBy("coorte", "mes").agg(
+        F.sum("valor").alias("valor"), F.count_if(F.col("mes") == F.col("coorte")).alias("novos")
+    )
+    # From here on there is a row per pair of months, whatever the number of orders.
+    cohorts = (
+        by_month.withColumn("ultimo", F.max("mes").over(Window.partitionBy(F.lit(0))))
+        .groupBy("coorte")
+        .agg(
+            F.sum("novos").alias("compradores"),
+            F.max("ultimo").alias("ultimo"),
+            F.map_from_entries(F.collect_list(F.struct("mes", "valor"))).alias("valores"),
+        )
+    )
+    months = cohorts.select(
+        "coorte", "compradores", "valores", F.posexplode(F.sequence("coorte", "ultimo", F.expr("interval 1 month"))).alias("meses", "mes")
+    )
+    so_far = Window.partitionBy("coorte").orderBy("meses").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce(F.sum(F.try_element_at("valores", "mes")).over(so_far), F.lit(0)).cast("decimal(18,2)")
+    return months.withColumn("faturamento_acumulado", total).select(
+        "coorte",
+        "meses",
+        F.col("compradores").cast("bigint").alias("compradores"),
+        "faturamento_acumulado",
+        (F.col("faturamento_acumulado").cast("double") / F.col("compradores")).alias("valor_por_comprador"),
+    )
+
+
+BUYER_LIFETIME_VALUE_SQL = VALID_ORDERS_SQL + """,
+d AS (SELECT usuario_id, valor_total, CAST(date_trunc('month', tempo_id) AS DATE) AS mes FROM f
+      WHERE status = 'Entregue' AND usuario_id IS NOT NULL),
+c AS (SELECT usuario_id, MIN(mes) AS coorte FROM d GROUP BY usuario_id),
+n AS (SELECT coorte, COUNT(*) AS compradores FROM c GROUP BY coorte),
+g AS (SELECT coorte, compradores, unnest(range(0, 1 + date_diff('month', coorte, (SELECT MAX(mes) FROM d)))) AS meses FROM n)
+SELECT g.coorte, g.meses, g.compradores, CAST(SUM(d.valor_total) AS DECIMAL(18,2)) AS faturamento_acumulado,
+       CAST(SUM(d.valor_total) AS DOUBLE) / g.compradores AS valor_por_comprador
+FROM g JOIN c USING (coorte) JOIN d USING (usuario_id)
+WHERE date_diff('month', g.coorte, d.mes) <= g.meses
+GROUP BY g.coorte, g.meses, g.compradores
+"""
+
+
+def cuisine_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of cuisines with common buyers, and how much more often they share them than by chance.
+
+    Only delivered orders count.  Case, accents and spaces of cuisines do not
+    matter.  Buyers with the same set of cuisines are counted together before
+    the set is split into pairs.
+    """
+    delivered = order_fact(spark, source_dir, distinct=False).where(F.col("status") == F.lit(DELIVERED))
+    bought = delivered.select("usuario_id", "restaurante_id").where("usuario_id is not null").distinct()
+    restaurants = restaurants_dim(spark, source_dir).select("restaurante_id", "tipo_culinaria")
+    names = restaurants.select("tipo_culinaria").distinct().withColumn("culinaria", fold_text("tipo_culinaria"))
+    cuisines = restaurants.join(names.where("culinaria <> ''"), "tipo_culinaria").select("restaurante_id", "culinaria")
+    sets = (
+        bought.join(cuisines, "restaurante_id")
+        .groupBy("usuario_id")
+        .agg(F.sort_array(F.collect_set("culinaria")).alias("c"))
+        .groupBy("c")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # Each cuisine is paired with itself too, which counts its own buyers.
+    pairs = F.flatten(
+        F.transform("c", lambda a, i: F.transform(F.slice("c", i + 1, F.size("c")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    )
+    counts = sets.select("n", F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.sum("n").alias("n"))
+    alone = counts.where("a = b")
+    both, n_a, n_b = F.col("compradores_ambas"), F.col("compradores_a"), F.col("compradores_b")
+    everyone = sets.agg(F.sum("n")).scalar()
+    return (
+        counts.where("a <> b")
+        .select(F.col("a").alias("culinaria_a"), F.col("b").alias("culinaria_b"), F.col("n").alias("compradores_ambas"))
+        .join(alone.select(F.col("a").alias("culinaria_a"), F.col("n").alias("compradores_a")), "culinaria_a")
+        .join(alone.select(F.col("a").alias("culinaria_b"), F.col("n").alias("compradores_b")), "culinaria_b")
+        .select(
+            "culinaria_a", "culinaria_b", "compradores_a", "compradores_b", "compradores_ambas",
+            (both.cast("double") * everyone / (n_a.cast("double") * n_b)).alias("lift"),
+        )
+    )
+
+
+CUISINE_AFFINITY_SQL = """
+WITH r AS (SELECT id_restaurante, lower(strip_accents(trim(regexp_replace(tipo_culinaria, '\\s+', ' ', 'g')))) AS c FROM restaurantes),
+b AS (SELECT DISTINCT id_usuario AS u, c FROM pedidos JOIN r USING (id_restaurante)
+      WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0 AND status = 'Entregue'
+        AND id_usuario IS NOT NULL AND c <> ''),
+n AS (SELECT c, COUNT(*) AS n FROM b GROUP BY c)
+SELECT x.c AS culinaria_a, y.c AS culinaria_b, nx.n AS compradores_a, ny.n AS compradores_b, COUNT(*) AS compradores_ambas,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT u) FROM b) / (CAST(nx.n AS DOUBLE) * ny.n) AS lift
+FROM b x JOIN b y ON x.u = y.u AND x.c < y.c JOIN n nx ON nx.c = x.c JOIN n ny ON ny.c = y.c
+GROUP BY x.c, y.c, nx.n, ny.n
+"""

@@ -79,29 +79,36 @@ def sampled_revenue_estimate(
     falls under ``fraction``, so the sample does not depend on partitioning
     and reruns agree.  The Horvitz-Thompson total is the sample sum divided by
     ``fraction``; its variance estimate is ``(1 - p) / p^2 * sum(y^2)`` and the
-    interval is ``z`` standard errors either side.
+    interval is ``z`` standard errors either side.  Every state with users has a
+    row.  One without sampled orders is estimated at 0, and its interval ends at
+    ``z^2 / fraction`` orders of the mean sampled amount.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     fact = filter_status(order_fact(spark, source_dir))
     draw = (F.abs(F.xxhash64(*[F.col(c) for c in fact.columns], F.lit(seed))) % 1_000_000) / F.lit(1_000_000.0)
     sample = fact.where(draw < F.lit(fraction))
-    joined = sample.join(users_dim(spark, source_dir).select("usuario_id", "usuario_estado"), "usuario_id")
+    users = users_dim(spark, source_dir).select("usuario_id", "usuario_estado")
+    joined = sample.join(users, "usuario_id")
     y = F.col("valor_total").cast("double")
-    agg = joined.groupBy("usuario_estado").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_amostra"),
+    agg = joined.groupBy(F.col("usuario_estado").alias("estado")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
         F.sum(y).alias("soma"),
         F.sum(y * y).alias("soma_quadrados"),
     )
     p = F.lit(float(fraction))
-    estimate = F.col("soma") / p
-    stderr = F.sqrt((F.lit(1.0) - p) / (p * p) * F.col("soma_quadrados"))
+    states = users.select("usuario_estado").distinct()
+    agg = states.join(agg, F.col("usuario_estado").eqNullSafe(F.col("estado")), "left")
+    estimate = F.coalesce("soma", F.lit(0.0)) / p
+    stderr = F.sqrt((F.lit(1.0) - p) / (p * p) * F.coalesce("soma_quadrados", F.lit(0.0)))
+    mean = F.coalesce(sample.agg(F.avg(y)).scalar(), F.lit(0.0))
+    upper = F.when(F.col("n").isNull(), F.lit(z * z) / p * mean).otherwise(estimate + F.lit(z) * stderr)
     return agg.select(
         "usuario_estado",
-        "n_amostra",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_amostra"),
         estimate.alias("faturamento_estimado"),
         (estimate - F.lit(z) * stderr).alias("ic_inferior"),
-        (estimate + F.lit(z) * stderr).alias("ic_superior"),
+        upper.alias("ic_superior"),
         p.alias("fracao"),
     )
 

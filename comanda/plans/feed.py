@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.functions.money import to_cents
+from comanda.functions.text import strip_space
 from comanda.functions.time import date_key, epoch_micros
 from comanda.functions.validity import DELIVERED, is_valid_amount
 from comanda.operators.cleaning import unique_rows
@@ -321,3 +323,69 @@ FROM st JOIN orr USING (id_pedido) JOIN restaurantes r ON r.id_restaurante = orr
 WHERE st.micros IS NOT NULL
 GROUP BY orr.restaurante_id, st.status
 """
+
+
+#: Tracking columns and the feed status (lower case) that each one times.
+TRACKED_STATUSES = {
+    "confirmado_em": "confirmado",
+    "em_preparo_em": "em preparo",
+    "em_rota_em": "em rota",
+    "entregue_em": "entregue",
+    "cancelado_em": "cancelado",
+}
+
+
+def _shared_value(col: str) -> Column:
+    """Aggregate: the value that all rows of a group have, NULL being one; NULL if they differ."""
+    same = (F.count(col) == F.count(F.lit(1))) & (F.min(col) == F.max(col))
+    return F.when(same, F.min(col)).alias(col)
+
+
+def order_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order: when it first reached each status, beside its buyer, restaurant and amount.
+
+    Orders known only from the feed or only from the extract have a row too.
+    Case and outer white space of feed statuses do not matter.  Buyer,
+    restaurant and amount are NULL where an order's valid rows disagree.
+    """
+    status = F.lower(strip_space("status"))
+    reached = unique_events(read_feed(spark, source_dir)).groupBy("id_pedido").agg(
+        *[F.min(F.when(status == text, F.col("registrado_em"))).alias(name) for name, text in TRACKED_STATUSES.items()],
+        F.count(F.lit(1)).alias("n_eventos"),
+    )
+    orders = read_orders(spark, source_dir).where(is_valid_amount("valor_total")).select(
+        "id_pedido",
+        F.col("id_usuario").alias("usuario_id"),
+        F.col("id_restaurante").alias("restaurante_id"),
+        to_cents("valor_total").alias("valor_total"),
+    )
+    known = orders.groupBy("id_pedido").agg(*[_shared_value(c) for c in ("usuario_id", "restaurante_id", "valor_total")])
+    return known.join(reached, "id_pedido", "full").select(
+        F.col("id_pedido").alias("pedido_id"),
+        "usuario_id",
+        "restaurante_id",
+        "valor_total",
+        *TRACKED_STATUSES,
+        F.coalesce("n_eventos", F.lit(0)).cast("bigint").alias("n_eventos"),
+    )
+
+
+ORDER_TRACKING_SQL = _EVENTS_SQL + r""",
+s AS (SELECT id_pedido, registrado_em, lower(regexp_replace(status, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS st FROM e),
+r AS (SELECT id_pedido, MIN(registrado_em) FILTER (WHERE st = 'confirmado') AS confirmado_em,
+             MIN(registrado_em) FILTER (WHERE st = 'em preparo') AS em_preparo_em,
+             MIN(registrado_em) FILTER (WHERE st = 'em rota') AS em_rota_em,
+             MIN(registrado_em) FILTER (WHERE st = 'entregue') AS entregue_em,
+             MIN(registrado_em) FILTER (WHERE st = 'cancelado') AS cancelado_em, COUNT(*) AS n_eventos
+      FROM s GROUP BY id_pedido),
+v AS (SELECT id_pedido, id_usuario, id_restaurante, CAST(valor_total AS DECIMAL(18,2)) AS valor FROM pedidos
+      WHERE valor_total IS NOT NULL AND NOT isnan(valor_total) AND valor_total > 0),
+o AS (SELECT id_pedido,
+             CASE WHEN COUNT(id_usuario) = COUNT(*) AND COUNT(DISTINCT id_usuario) = 1 THEN MIN(id_usuario) END AS usuario_id,
+             CASE WHEN COUNT(id_restaurante) = COUNT(*) AND COUNT(DISTINCT id_restaurante) = 1 THEN MIN(id_restaurante) END AS restaurante_id,
+             CASE WHEN COUNT(DISTINCT valor) = 1 THEN MIN(valor) END AS valor_total
+      FROM v GROUP BY id_pedido)
+SELECT id_pedido, usuario_id, restaurante_id, valor_total, confirmado_em, em_preparo_em, em_rota_em, entregue_em,
+       cancelado_em, COALESCE(n_eventos, 0)
+FROM o FULL JOIN r USING (id_pedido)
+"""

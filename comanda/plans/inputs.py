@@ -35,9 +35,9 @@ def order_fact(
     when ``distinct``.
     """
     orders = read_orders(spark, source_dir)
-    prepared = prepared_orders(orders, with_time=with_time, distinct=distinct)
-    if with_time:
-        prepared = prepared.where(_all_times_readable(orders))
+    # The gate stands at the scan, the one step that runs whatever rows are left later.
+    checked = orders.where(_all_times_readable(orders)) if with_time else orders
+    prepared = prepared_orders(checked, with_time=with_time, distinct=distinct)
     cols = [
         F.col("id_pedido").alias("pedido_id"),
         F.col("id_usuario").alias("usuario_id"),
@@ -55,12 +55,14 @@ def _all_times_readable(orders: DataFrame):
 
     Reports filter and join early, so a bad time on a row they skip would
     otherwise pass unnoticed.  This gate is a scalar subquery over only the
-    amount and time columns of the valid rows, run once per query.
+    amount and time columns of the valid rows, run once per query.  It raises
+    by itself, so a report fails even if no row of its own reaches the gate.
     """
     bad_time = F.col("data_pedido").isNull() | ~is_parsable_timestamp("data_pedido", TS_FORMAT)
-    any_bad = orders.where(is_valid_amount("valor_total")).agg(F.max(bad_time)).scalar()
     message = F.lit(f"valid orders have a missing time or one not in {TS_FORMAT}")
-    return F.when(any_bad, F.raise_error(message)).otherwise(F.lit(True))
+    any_bad = orders.where(is_valid_amount("valor_total")).agg(F.max(bad_time).alias("bad"))
+    readable = any_bad.select(F.when(F.col("bad"), F.raise_error(message)).otherwise(F.lit(True))).scalar()
+    return F.coalesce(readable, F.lit(True))
 
 
 def restaurants_dim(spark: SparkSession, source_dir: str) -> DataFrame:

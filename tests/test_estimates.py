@@ -67,6 +67,7 @@ def test_sampled_interval_covers_the_true_state_totals_mostly(spark, mid_dir):
         r.usuario_estado: float(r.t)
         for r in fact.join(users_dim(spark, mid_dir), "usuario_id").groupBy("usuario_estado").agg(F.sum("valor_total").alias("t")).collect()
     }
-    covered = [k for k, r in est.items() if r.ic_inferior <= truth[k] <= r.ic_superior]
+    assert set(truth) <= set(est)
+    covered = [k for k, r in est.items() if r.ic_inferior <= truth.get(k, 0.0) <= r.ic_superior]
     # A 95% interval per state: most states must be covered.
     assert len(covered) >= 0.8 * len(est)

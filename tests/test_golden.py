@@ -213,3 +213,31 @@ def test_repeat_order_interval_counts_same_day_orders(spark, src):
     # User 2's two Saudável orders share a day (a 0-day gap); user 1 orders
     # pizza on 2 and 5 February.  Carnes orders come from different users.
     assert rows == {"Saudável": (1, 0.0, 0.0), "Pizza": (1, 3.0, 3.0)}
+
+
+def test_a_bad_time_fails_reports_that_keep_no_row(spark, tmp_path):
+    # Made-up orders: none was delivered, and one has no readable time.
+    orders = [(1, 1, 1, "2026-02-02 10:00:00", 30.0, "Cancelado"), (2, 1, 1, "soon", 20.0, "Cancelado")]
+    folder = write_sources(str(tmp_path / "src"), orders=orders)
+    for report in (revenue.daily_revenue, revenue.weekday_hour_heatmap, revenue.rolling_7day_revenue, revenue.monthly_revenue_growth):
+        with pytest.raises(Exception, match="missing time"):
+            report(spark, folder).collect()
+
+
+def test_lifetime_value_fills_months_without_revenue(spark, tmp_path):
+    orders = [
+        (1, 1, 1, "2026-01-05 10:00:00", 30.0, "Entregue"), (2, 2, 1, "2026-01-09 10:00:00", 10.0, "Entregue"),
+        (3, 1, 1, "2026-03-01 00:00:00", 5.0, "Entregue"), (4, 3, 1, "2026-03-02 10:00:00", 7.0, "Entregue"),
+        (5, 3, 1, "2025-12-02 10:00:00", 9.0, "Cancelado"), (6, None, 1, "2026-04-02 10:00:00", 9.0, "Entregue"),
+    ]
+    found = customers.buyer_lifetime_value(spark, write_sources(str(tmp_path / "src"), orders=orders)).collect()
+    got = sorted((r.coorte.month, r.meses, r.compradores, float(r.faturamento_acumulado), r.valor_por_comprador) for r in found)
+    assert got == [(1, 0, 2, 40.0, 20.0), (1, 1, 2, 40.0, 20.0), (1, 2, 2, 45.0, 22.5), (3, 0, 1, 7.0, 7.0)]
+
+
+def test_cuisine_affinity_ignores_case_and_accents(spark, tmp_path):
+    restaurants = [(1, "A", "SAUDÁVEL"), (2, "B", "Saudavel "), (3, "C", "Pizza"), (4, "D", None)]
+    orders = [(i, u, r, "2026-01-05 10:00:00", 30.0, "Entregue") for i, (u, r) in enumerate([(1, 1), (1, 2), (1, 3), (2, 2), (3, 3), (3, 4), (4, 1)])]
+    folder = write_sources(str(tmp_path / "src"), orders=orders, restaurants=restaurants)
+    found = [tuple(r) for r in customers.cuisine_affinity(spark, folder).collect()]
+    assert found == [("pizza", "saudavel", 2, 3, 1, 4 / 6)]
