@@ -28,21 +28,26 @@ UNITS = (
 
 # Marks a name; no text needs this control character.
 _MARK = "\x01"
+# Letters before a number stay, as in "x0"; no other template word ends with a digit.
 _NUMBER, _NAME, _UNIT = "0", "1", "2"
 
 
+def _is_slot(word: Column) -> Column:
+    return word.rlike(f"[{_NUMBER}{_NAME}{_UNIT}]$")
+
+
 def _windows(text: Column, keep) -> Column:
     """Array of (at, key, said): each window's place, hash and original words, where ``keep`` accepts the hash.
 
     Nested lambdas bind the word lists once for each text.
     """
     # A capitalised word that does not begin a sentence is a name.
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", f"{_MARK}$0")
-    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}]+", "")
-    # Words hold no digits from here on but those that stand for placeholders.
-    template = F.regexp_replace(text, rf"{_MARK}[^\s]+", _NAME)
-    template = F.regexp_replace(template, r"[^\s]*(?!\b1\b)\p{N}[^\s]*", _NUMBER)
-    template = F.regexp_replace(F.lower(template), rf"(?<=\b{_NUMBER}\s)({'|'.join(UNITS)})\b", _UNIT)
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+", f"{_MARK}$0")
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}]++", "")
+    # Each pattern begins with a character that few words have, so most are passed over at once.
+    template = F.regexp_replace(text, r"\p{N}\S*+", _NUMBER)
+    template = F.regexp_replace(template, rf"{_MARK}\S++", _NAME)
+    template = F.regexp_replace(F.lower(template), rf"{_NUMBER}\s({'|'.join(UNITS)})\b", f"{_NUMBER} {_UNIT}")
     both = F.struct(F.split(F.trim(F.regexp_replace(template, r"\s+", " ")), " ").alias("words"), text.alias("text"))
 
     def of_text(x: Column) -> Column:
@@ -93,7 +98,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     are shorter than a window, cannot be found; null texts contain nothing.
     Rows that repeat an id are one text.
     """
-    literal = lambda words: F.size(F.filter(words, lambda w: ~w.isin(_NUMBER, _NAME, _UNIT)))
+    literal = lambda words: F.size(F.filter(words, lambda w: ~_is_slot(w)))
     items = stored(
         benchmark.select(F.col("item_id"), F.explode(_windows(F.col("text").cast("string"), lambda k: F.lit(True))).alias("w"))
         .select("item_id", "w.*")
@@ -113,7 +118,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     # Word pairs behind placeholders; plain words are the same on both sides.
     pairs = F.filter(
         F.zip_with(F.arrays_zip("said", "template"), "found", lambda a, b: F.struct(a["template"].alias("slot"), a["said"].alias("said"), b.alias("found"))),
-        lambda p: p["slot"].isin(_NUMBER, _NAME, _UNIT),
+        lambda p: _is_slot(p["slot"]),
     )
     aligned = (
         windows.join(items, "key")
