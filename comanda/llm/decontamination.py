@@ -9,6 +9,8 @@ when someone fills a question with other values.  All of it is Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,57 +38,56 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(f"[{_NUMBER}{_NAME}{_UNIT}]$")
 
 
-def _windows(text: Column, keep) -> Column:
-    """Array of (at, key, said): each window's place, hash and original words, where ``keep`` accepts the hash.
+def _windows(texts: DataFrame, may_match: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Each window of ``id`` and ``text``: ``id``, ``at``, ``key`` (its hash), ``said`` (its words) and ``template``.
 
-    Nested lambdas bind the word lists once for each text.
+    Only windows whose hash ``may_match`` accepts are returned.  No step here
+    has a lambda, so Spark compiles them into one loop over the words and only
+    accepted windows become rows.
     """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # A capitalised word that does not begin a sentence is a name.
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+", f"{_MARK}$0")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+", f"{_MARK}$0")
     text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}]++", "")
+    text = F.trim(F.regexp_replace(text, r"\s+", " "))
     # Each pattern begins with a character that few words have, so most are passed over at once.
-    template = F.regexp_replace(text, r"\p{N}\S*+", _NUMBER)
+    template = F.regexp_replace("text", r"\p{N}\S*+", _NUMBER)
     template = F.regexp_replace(template, rf"{_MARK}\S++", _NAME)
-    template = F.regexp_replace(F.lower(template), rf"{_NUMBER}\s({'|'.join(UNITS)})\b", f"{_NUMBER} {_UNIT}")
-    both = F.struct(F.split(F.trim(F.regexp_replace(template, r"\s+", " ")), " ").alias("words"), text.alias("text"))
-
-    def of_text(x: Column) -> Column:
-        last = F.size(x["words"]) - WINDOW
-
-        def window(i: Column) -> Column:
-            return F.struct(i.alias("at"), F.xxhash64(*[F.get(x["words"], i + j) for j in range(WINDOW)]).alias("key"))
-
-        found = F.filter(F.transform(F.sequence(F.lit(0), last), window), lambda w: keep(w["key"]))
-        said = F.split(F.trim(F.regexp_replace(F.translate(F.lower(x["text"]), _MARK, ""), r"\s+", " ")), " ")
-        placed = F.transform(
-            F.array(F.struct(found.alias("found"), said.alias("said"))),
-            lambda y: F.transform(
-                y["found"],
-                lambda w: F.struct(
-                    w["at"].alias("at"), w["key"].alias("key"), F.slice(y["said"], w["at"] + 1, WINDOW).alias("said"),
-                    F.slice(x["words"], w["at"] + 1, WINDOW).alias("template"),
-                ),
-            ),
-        )
-        return F.when(last >= 0, F.get(placed, F.lit(0)))
-
-    return F.get(F.transform(F.array(both), of_text), F.lit(0))
+    template = F.regexp_replace(F.lower(template), rf"{_NUMBER} ({'|'.join(UNITS)})\b", f"{_NUMBER} {_UNIT}")
+    words = texts.select("id", text.alias("text")).select("id", F.split("text", " ").alias("said"), F.split(template, " ").alias("words"))
+
+    def window(column: str) -> list[Column]:
+        return [F.get(column, F.col("at") + i) for i in range(WINDOW)]
+
+    key = F.xxhash64(*window("words"))
+    # The outer form keeps Spark from also working out the words for a filter ahead of it.
+    placed = words.select("id", "said", "words", F.posexplode_outer("words").alias("at", "word"))
+    placed = placed.where(F.col("at") <= F.size("words") - WINDOW)
+    return (placed.where(may_match(key)) if may_match else placed).select(
+        "id",
+        "at",
+        key.alias("key"),
+        F.array(*[F.translate(F.lower(word), _MARK, "") for word in window("said")]).alias("said"),
+        F.array(*window("words")).alias("template"),
+    )
 
 
-def _bit_table(keys: DataFrame) -> tuple[Column, int]:
-    """A table of bits, set for all hashes in ``keys``, as a constant; and how many bits it has.
+def _key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that all hashes in ``keys`` pass and few others do.
 
-    It only spares windows that no question has the join; 64 bits for each
-    question window let few others pass, and beyond 2**24 bits more do.
+    It only spares windows that no question has the join.  It looks hashes up
+    in a table of bytes with 64 places or more for each; beyond 2**24 places
+    the table stops growing and more hashes pass.
     """
-    bits = min(max(1 << (64 * keys.count()).bit_length(), 1 << 12), 1 << 24)
-    place = F.col("key").bitwiseAND(F.lit(bits - 1))
-    words = dict(
-        keys.groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("set"))
-        .collect()
-    )
-    return F.split(F.lit(",".join(str(words.get(i, 0)) for i in range(bits // 64))), ",").cast("array<bigint>"), bits
+    bits = min(max((64 * keys.count()).bit_length(), 12), 24)
+    place = F.shiftrightunsigned("key", 64 - bits)
+    table = bytearray(1 << bits)
+    groups = keys.groupBy(F.shiftright(place, 6).alias("group")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - bits}) & 63))")))
+    for group, places in groups.toLocalIterator():
+        for i in range(64):
+            table[64 * group + i] = places >> i & 1
+    known = F.lit(bytes(table))
+    return lambda key: F.substring(known, F.shiftrightunsigned(key, 64 - bits).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -100,20 +101,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     """
     literal = lambda words: F.size(F.filter(words, lambda w: ~_is_slot(w)))
     items = stored(
-        benchmark.select(F.col("item_id"), F.explode(_windows(F.col("text").cast("string"), lambda k: F.lit(True))).alias("w"))
-        .select("item_id", "w.*")
+        _windows(benchmark.select(F.col("item_id").alias("id"), "text"))
+        .withColumnRenamed("id", "item_id")
         .where(literal(F.col("template")) >= 2)
         .dropDuplicates(["item_id", "at"]),
         "contamination/items",
     )
-    table, bits = _bit_table(items.select("key").distinct())
-
-    def may_match(key: Column) -> Column:
-        word = F.get(table, F.shiftright(key.bitwiseAND(F.lit(bits - 1)), 6).cast("int"))
-        return F.get(F.array(word), F.lit(0)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))) != 0
-
-    windows = docs.select(F.col(id_column).cast("long").alias("id"), F.explode(_windows(F.col(text_column).cast("string"), may_match)).alias("w"))
-    windows = windows.select("id", F.col("w.at").alias("place"), F.col("w.key").alias("key"), F.col("w.said").alias("found"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    windows = _windows(texts, _key_filter(items.select("key").distinct()))
+    windows = windows.select("id", F.col("at").alias("place"), "key", F.col("said").alias("found"))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     # Word pairs behind placeholders; plain words are the same on both sides.
     pairs = F.filter(
