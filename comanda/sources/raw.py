@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from comanda.sources.files import csv_scan, json_array_scan
 from comanda.sources.schemas import SOURCES
 
 
@@ -37,12 +39,29 @@ def source_path(source_dir: str, name: str, ext: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{ext}"
 
 
+def _open(spark: SparkSession, source_dir: str, name: str, ext: str) -> DataFrame:
+    path, schema = source_path(source_dir, name, ext), SOURCES[name]
+    if ext == "csv":
+        return csv_scan(spark, path, schema)
+    if ext == "json":
+        return json_array_scan(spark, path, schema)
+    return check_schema(spark.read.parquet(path), schema, name)
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one landed source (``pedidos``, ``usuarios``, ``restaurantes``,
-    ``status_pedidos``) stored as Parquet under ``source_dir``."""
-    schema = SOURCES[name]
-    df = spark.read.parquet(source_path(source_dir, name))
-    return check_schema(df, schema, name)
+    """Read one landed source (``pedidos``, ``usuarios``, ``restaurantes``, ``status_pedidos``).
+
+    It may lie under ``source_dir`` as Parquet (``pedidos.parquet``), headed
+    CSV (``pedidos.csv``) or a JSON array (``pedidos.json``), each a file or a
+    folder of files; the first of these that exists is read.
+    """
+    for ext in ("parquet", "csv", "json"):
+        try:
+            return _open(spark, source_dir, name, ext)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    raise FileNotFoundError(f"no {name}.parquet, {name}.csv or {name}.json in {source_dir}")
 
 
 def read_orders(spark: SparkSession, source_dir: str) -> DataFrame:
