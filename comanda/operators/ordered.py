@@ -17,6 +17,8 @@ are added to come from the same partitioning.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -134,114 +136,35 @@ def rank_by(
     return df.join(ranks, measure)
 
 
-_FIRST = "_lag_first"
-_LAST = "_lag_last"
-
-
-def _lag_partition(keys: Sequence[str], value: str, out: str):
-    """Previous ``value`` within the same keys through one sorted partition.
-
-    Flags the partition's first row (whose previous row, if any, lives in an
-    earlier partition) and its last row (the one a later partition needs).
-    One batch is held back so the last row can be flagged.
-    """
-
-    def same_keys(cur: pd.DataFrame, prev: pd.DataFrame) -> pd.Series:
-        eq = pd.Series(True, index=cur.index)
-        for k in keys:
-            a, b = cur[k], prev[k]
-            eq &= (a == b) | (a.isna() & b.isna())
-        return eq
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        pending = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            cols = batch[list(keys) + [value]].astype(object)
-            prev = cols.shift(1)
-            if carry is not None:
-                prev.iloc[0] = carry
-            out_batch = batch.copy()
-            out_batch[out] = prev[value].where(same_keys(cols, prev), None)
-            first = pd.Series(False, index=batch.index)
-            if carry is None:
-                first.iloc[0] = True
-                out_batch[out] = out_batch[out].astype(object)
-                out_batch.iloc[0, out_batch.columns.get_loc(out)] = None
-            out_batch[_FIRST] = first
-            out_batch[_LAST] = False
-            carry = cols.iloc[-1].tolist()
-            if pending is not None:
-                yield pending
-            pending = out_batch
-        if pending is not None:
-            pending.iloc[-1, pending.columns.get_loc(_LAST)] = True
-            yield pending
-
-    return scan
-
-
 def lag_within(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    bucket: Column,
+    order_by: Sequence[str],
     value: str,
     out: str,
     *,
-    partitions: int | None = None,
+    lead: bool = False,
 ) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row with the same ``keys`` in ``order_by`` order.
-
-    The same as ``F.lag(value).over(Window.partitionBy(*keys).orderBy(*order_by))``
-    when ``order_by`` is unique within a key (pass descending columns for a
-    lead), but no key has to fit in one task: rows are range-partitioned on
-    the keys and the order, so a key holding a large share of all rows spans
-    several partitions, and the first row of each partition takes its
-    previous value from the last row of the nearest earlier non-empty
-    partition (a table of one row per partition).
-    """
-    spark = df.sparkSession
-    work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [
-        F.col(c) if isinstance(c, str) else c for c in order_by
-    ]
-    ordered = (
-        df.checkpoint(eager=True)
-        .repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn(_PID, F.spark_partition_id())
-    )
-    schema = T.StructType(
-        ordered.schema.fields
-        + [
-            T.StructField(out, df.schema[value].dataType),
-            T.StructField(_FIRST, T.BooleanType()),
-            T.StructField(_LAST, T.BooleanType()),
-        ]
-    )
-    # Cached first so the checkpoint writes the scan without running it twice.
-    cached = ordered.mapInPandas(_lag_partition(keys, value, out), schema).persist()
-    scanned = cached.checkpoint(eager=True)
-    cached.unpersist()
+    """Add ``out``: ``value`` of the previous (with ``lead``, next) row with the same ``keys``.
 
-    ends = scanned.where(F.col(_LAST)).select(
-        _PID, *[F.col(k).alias(f"_end_{k}") for k in keys], F.col(value).alias("_end_value")
-    )
-    # One row per non-empty partition: a bounded table, so this window is cheap.
-    before = Window.orderBy(_PID)
-    carried = ends.select(
-        _PID,
-        *[F.lag(f"_end_{k}").over(before).alias(f"_end_{k}") for k in keys],
-        F.lag("_end_value").over(before).alias("_end_value"),
+    The same as ``F.lag`` or ``F.lead`` over the keys when ``order_by`` is
+    unique within a key, but a key with very many rows is split: ``bucket``,
+    which must never fall along ``order_by`` (such as the date of a time),
+    divides it.  A bucket's edge row takes its value from the nearest bucket,
+    found among one row per key and bucket.
+    """
+    groups = [*keys, "_bucket"]
+    step, nearest = (F.lead, F.min_by) if lead else (F.lag, F.max_by)
+    rows = df.withColumn("_bucket", bucket)
+    edges = rows.groupBy(*groups).agg(nearest(value, F.struct(*order_by)).alias("_edge"))
+    edges = edges.select(
+        *[F.col(g).alias(f"_edge_{g}") for g in groups],
+        step("_edge").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carried"),
     )
-    joined = scanned.join(F.broadcast(carried), _PID, "left")
-    same = F.col(_FIRST)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_end_{k}"))
-    fixed = F.when(same, F.col("_end_value")).otherwise(F.col(out))
-    return joined.withColumn(out, fixed).drop(
-        _PID, _FIRST, _LAST, "_end_value", *[f"_end_{k}" for k in keys]
+    within = Window.partitionBy(*groups).orderBy(*order_by)
+    placed = rows.withColumn(out, step(value).over(within)).withColumn("_inner", step(F.lit(True)).over(within))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_edge_{g}")) for g in groups])
+    return placed.join(edges, same).select(
+        *df.columns, F.when(F.col("_inner"), F.col(out)).otherwise(F.col("_carried")).alias(out)
     )

@@ -172,18 +172,21 @@ WHERE p.valor_total IS NOT NULL AND NOT isnan(p.valor_total) AND p.valor_total >
 """
 
 
+# Events of an order follow each other by these columns.
+_EVENT_ORDER = ["registrado_em", "recebido_em", "id_evento"]
+
+
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each status follows each other status within an order (first step from NULL).
 
-    The previous status comes from a distributed lag over events sorted by
-    order and time, so an order with a very large number of events spreads
-    over several tasks instead of filling one.
+    The previous status is looked up day by day, so an order with a very large
+    number of events spreads over several tasks instead of filling one.
     """
     events = unique_events(read_feed(spark, source_dir)).select(
         "id_pedido", "registrado_em", "recebido_em", "id_evento", "status"
     )
     with_prev = lag_within(
-        events, ["id_pedido"], ["registrado_em", "recebido_em", "id_evento"], "status", "de_status"
+        events, ["id_pedido"], date_key("registrado_em"), _EVENT_ORDER, "status", "de_status"
     )
     steps = with_prev.select("de_status", F.col("status").alias("para_status"))
     return steps.groupBy("de_status", "para_status").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -289,10 +292,9 @@ def status_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     events = unique_events(read_feed(spark, source_dir)).select(
         "id_pedido", "registrado_em", "recebido_em", "id_evento", "status"
     )
-    # The next event is the previous one in reverse order; the distributed lag
-    # spreads an order with very many events over several tasks.
-    reverse = [F.col("registrado_em").desc(), F.col("recebido_em").desc(), F.col("id_evento").desc()]
-    with_next = lag_within(events, ["id_pedido"], reverse, "registrado_em", "proximo_em")
+    with_next = lag_within(
+        events, ["id_pedido"], date_key("registrado_em"), _EVENT_ORDER, "registrado_em", "proximo_em", lead=True
+    )
     stages = with_next.select(
         "id_pedido",
         "status",

@@ -284,26 +284,18 @@ def test_streams_survive_restart_without_duplicates(spark, small_dir, tmp_path):
     assert_same(table, batch)
 
 
-@pytest.mark.parametrize(
-    "descending,batch_rows", [(False, 10_000), (True, 10_000), (False, 50)], ids=["lag", "lead", "small_batches"]
-)
-def test_lag_within_matches_python_with_a_hot_key(spark, descending, batch_rows):
-    # Small Arrow batches make the previous row cross batch boundaries.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+@pytest.mark.parametrize("lead", [False, True], ids=["lag", "lead"])
+def test_lag_within_matches_python_with_a_hot_key(spark, lead):
     rng = random.Random(7)
-    # Key 1 holds most rows, so it spans several range partitions; key None
-    # is a group of its own; some values are NULL.
+    # Key 1 holds most rows and spans many buckets; key None is a group of its
+    # own; some values are NULL.
     rows = [(1 if i % 10 < 7 else rng.choice([2, 3, None]), i, rng.choice(["a", "b", None])) for i in range(3000)]
     df = spark.createDataFrame(rows, "k bigint, t bigint, v string")
-    order = [F.col("t").desc()] if descending else ["t"]
-    try:
-        got = {r.t: r.prev for r in lag_within(df, ["k"], order, "v", "prev", partitions=8).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {r.t: r.prev for r in lag_within(df, ["k"], F.floor(F.col("t") / 7), ["t"], "v", "prev", lead=lead).collect()}
     expected = {}
     for key in {k for k, _, _ in rows}:
         seq = sorted((t, v) for k, t, v in rows if k == key)
-        if descending:
+        if lead:
             seq.reverse()
         expected.update({t: (seq[i - 1][1] if i else None) for i, (t, _) in enumerate(seq)})
     assert got == expected
