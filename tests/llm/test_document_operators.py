@@ -159,6 +159,19 @@ def test_contamination_with_other_values(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 8] and kept.columns == ["doc_id", "text", "id", "score", "a.b"]
 
 
+def test_contamination_with_other_names_at_sentence_starts(spark):
+    # Questions made up for the test.
+    ask = "{0} makes ${1} an hour. {0} works {2} hours every day for 5 days. How much money does {0} make?".format
+    trip = "The train from {0} to the coast takes {1} hours, so when does a train that leaves {0} at noon arrive there?".format
+    bench = spark.createDataFrame([(1, ask("Tina", 18, 10)), (2, trip("Boston", 3)), (3, "A rose is how much of the bunch if they sell seven?")], "item_id long, text string")
+    rows = [
+        (1, ask("John", 25, 8)), (2, ask("Rose", 25, 8)), (3, ask("Mary Ann", 25, 8)), (4, trip("New York", 4)),
+        (5, ask("John", 25, 8).replace("does John", "does Peter")), (6, f"Before it. {ask('Tina', 18, 10)} After."),
+    ]
+    found = {(r.id, r.item_id): r.reworded for r in find_contamination(table(spark, rows), bench).collect()}
+    assert found == {(1, 1): True, (2, 1): True, (3, 1): True, (4, 2): True, (6, 1): False}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, find_personal_data, find_licenses, repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
