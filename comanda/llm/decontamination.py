@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into placeholders and
 punctuation and case are dropped.  A run of capitalised words is one name; as a
-name may begin a sentence, texts are read both with and without names there.
+name may begin a sentence, texts are read both with and without names there, and
+once without any names, which finds copies that have other capitals.
 Windows of five template words are joined by hash with those of the benchmark.  Where a question's windows line up, the words
 behind its placeholders must be replaced the same way throughout, as they are
 when someone fills a question with other values.  All of it is Spark SQL.
@@ -42,19 +43,23 @@ def _is_slot(word: Column) -> Column:
 
 def _marked(text: Column) -> Column:
     """The words of a text, one space apart, with marks on capitalised ones and on the spaces within a run of them."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
+    # Line breaks and wider gaps only: most white space is one space already.
+    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\t-\r]\s*+| \s++", " ")
     text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+", f"{_MARK}$0")
     text = F.regexp_replace(text, rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{_MARK}]\p{{Lu}})\p{{Ll}}+", f"{_START}$0")
     text = F.regexp_replace(text, rf"({_MARK}\p{{L}}++) (?={_MARK})", f"$1{_JOIN}")
     text = F.regexp_replace(text, rf"({_START}\p{{L}}++) (?={_MARK})", f"$1{_START_JOIN}")
     text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}{_START}{_JOIN}{_START_JOIN}]++", "")
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(text, " {2,}", " "))
 
 
 def _readings(text: Column) -> list[Column]:
-    """A marked text with the words that begin sentences as names, and with them as plain words."""
+    """A marked text with the words that begin sentences as names, with them as plain words, and without any names.
+
+    The last is the same whatever words have capitals.
+    """
     plain = F.replace(F.replace(text, F.lit(_START), F.lit("")), F.lit(_START_JOIN), F.lit(" "))
-    return [text, plain]
+    return [text, plain, F.replace(F.replace(plain, F.lit(_MARK), F.lit("")), F.lit(_JOIN), F.lit(" "))]
 
 
 def _windows(texts: DataFrame, may_match: Callable[[Column], Column] | None = None) -> DataFrame:

@@ -172,6 +172,16 @@ def test_contamination_with_other_names_at_sentence_starts(spark):
     assert found == {(1, 1): True, (2, 1): True, (3, 1): True, (4, 2): True, (6, 1): False}
 
 
+def test_contamination_whatever_the_capitals_and_line_breaks(spark):
+    # Passages made up for the test.
+    ask = "At noon Anna and Bob met Carla near the Lake, where Dora had left Emil and Frida with seven boats for Gustav and Hanna to row."
+    nouns = "Der Hund und die Katze jagen im Garten den Vogel, bis der Mann mit dem Besen aus dem Haus auf die Wiese kommt."
+    bench = spark.createDataFrame([(1, ask), (2, nouns)], "item_id long, text string")
+    rows = [(1, ask.replace(" ", "\n")), (2, ask.lower()), (3, ask.upper()), (4, nouns.lower()), (5, nouns.replace(" ", " \r\n  ")), (6, prose(5, 90))]
+    found = {(r.id, r.item_id): (r.similarity, r.reworded) for r in find_contamination(table(spark, rows), bench).collect()}
+    assert found == {(i, 1 if i < 4 else 2): (1.0, False) for i in range(1, 6)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, find_personal_data, find_licenses, repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
