@@ -4,8 +4,8 @@ Suffixes are kept only where they begin with a minimiser: the start of the word
 group with the smallest hash within ``WINDOW`` neighbouring groups.  The choice
 depends on the words alone, so copies of a passage keep the same suffixes, and
 every passage of ``length`` words has one near its beginning.  The suffixes are
-sorted over the cluster by their first words; neighbours that begin alike match,
-and the match is extended to the left and right by comparing further words.
+sorted over the cluster by their first words; those that begin alike are compared
+by hashes of all passages of ``length`` words around their beginnings.
 """
 
 from __future__ import annotations
@@ -86,52 +86,57 @@ def _suffixes(docs: DataFrame, prefix: int) -> DataFrame:
     return docs.mapInArrow(scan, "head long, right binary, left binary, id long, word long")
 
 
-def _codes(column: pa.ChunkedArray) -> np.ndarray:
+def _codes(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), ">u2").astype(np.uint16).reshape(len(column), WINDOW)
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many codes two rows have in common from their beginnings."""
-    differs = (a != b) | (a == 0)
-    return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
+def _passages(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the passages around each suffix, by how many words they begin before it, and which lie within the text."""
+    n, width = right.shape
+    sides = []
+    for codes in (left, right):
+        hashes, inside = np.zeros((n, width), np.uint64), np.ones((n, width), bool)
+        for j in range(1, width):
+            hashes[:, j] = mix(hashes[:, j - 1] * np.uint64(_BASE) + codes[:, j - 1])
+            inside[:, j] = inside[:, j - 1] & (codes[:, j - 1] > 0)
+        sides.append((hashes, inside))
+    (before, has_before), (after, has_after) = sides
+    keys = mix(mix(head.view(np.uint64)[:, None] ^ mix(before + np.arange(width, dtype=np.uint64))) + after[:, ::-1])
+    return keys.view(np.int64), has_before & has_after[:, ::-1]
 
 
-def match_neighbours(head: np.ndarray, right: np.ndarray, left: np.ndarray, owner: np.ndarray, prefix: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix, the words before its start and in all of its longest match with a neighbour of another document.
+def match_suffixes(head: np.ndarray, right: np.ndarray, left: np.ndarray, owner: np.ndarray, word: np.ndarray, length: int) -> tuple[dict, dict]:
+    """Passages that suffixes of several documents share, and those to compare with suffixes elsewhere.
 
-    Neighbours are taken in two orders of the suffixes that begin alike: by the
-    words that follow and by the words that come before.  Matches under
-    ``length`` words count as 0.
+    The suffixes are a stretch of all, sorted by ``head``, so only its first and
+    last heads can stand elsewhere too.  Of a passage that is shared here, two
+    documents are enough to compare.
     """
-    n = len(head)
-    back, total = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    width = right.shape[1]
-    for codes in (right, left):
-        order = np.lexsort((owner, *(codes[:, j] for j in range(width - 1, -1, -1)), head))
-        h, o = head[order], owner[order]
-        new = np.ones(n, bool)
-        new[1:] = (o[1:] != o[:-1]) | (h[1:] != h[:-1])
-        begins = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        for other in (begins[run] - 1, np.append(begins[1:], n)[run]):
-            ok = np.flatnonzero((other >= 0) & (other < n))
-            ok = ok[h[other[ok]] == h[ok]]
-            me, you = order[ok], order[other[ok]]
-            l, r = _shared(left[me], left[you]), _shared(right[me], right[you])
-            size = l + prefix + r
-            better = (size >= length) & (size > total[me])
-            back[me[better]], total[me[better]] = l[better], size[better]
-    return back, total
-
-
-def _batch_matches(table: pa.Table, prefix: int, length: int) -> pa.RecordBatch:
-    owner = np.asarray(table.column("id").combine_chunks())
-    back, total = match_neighbours(
-        np.asarray(table.column("head").combine_chunks()), _codes(table.column("right")), _codes(table.column("left")), owner, prefix, length
-    )
-    hit = np.flatnonzero(total)
-    start = np.asarray(table.column("word").combine_chunks())[hit] - back[hit]
-    return {"id": owner[hit], "start_word": start, "end_word": start + total[hit]}
+    edge = (head == head[0]) | (head == head[-1])
+    alike = head[1:] == head[:-1]
+    chosen = np.flatnonzero(edge | np.append(alike, False) | np.append(False, alike))
+    keys, inside = _passages(head[chosen], right[chosen], left[chosen])
+    at, back = np.nonzero(inside)
+    key, at = keys[at, back], chosen[at]
+    order = np.lexsort((owner[at], key))
+    key, at, back = key[order], at[order], back[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(key)) - 1
+    group = np.cumsum(new) - 1
+    shared = (owner[at[first]] != owner[at[last]])[group] if len(key) else new
+    # The shared passages around one suffix overlap, so they are one span.
+    least, most = np.full(len(head), WINDOW), np.full(len(head), -1)
+    np.minimum.at(least, at[shared], back[shared])
+    np.maximum.at(most, at[shared], back[shared])
+    hit = np.flatnonzero(most >= 0)
+    found = {"id": owner[hit], "start_word": word[hit] - most[hit], "end_word": word[hit] - least[hit] + length}
+    ends = np.zeros(len(key), bool)
+    ends[first], ends[last] = True, True
+    open_ = np.flatnonzero(edge[at] & (ends | ~shared))
+    start = word[at[open_]] - back[open_]
+    return found, {"id": owner[at[open_]], "start_word": start, "end_word": start + length, "passage": key[open_]}
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -148,57 +153,22 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_column: str = "doc_i
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Sorting by more than the first words lets a very common passage fill several partitions.
     ordered = _suffixes(texts, prefix).repartitionByRange(parts, "head", "right", "id", "word").sortWithinPartitions("head", "right", "id", "word")
-    columns = ["head", "right", "left", "id", "word"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A batch's last suffixes are compared again with the next batch's first ones.
-        kept, edges, last = None, [], None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
-            if kept is None:
-                edges.append(table.slice(0, _edge(table, False)))
-            yield _row(_batch_matches(table, prefix, length), None)
-            size = _edge(table, True)
-            kept = last = table.slice(table.num_rows - size)
-        if last is not None:
-            for edge in [*edges, last]:
-                yield _row(None, edge.combine_chunks())
-
-    found = stored(ordered.mapInArrow(compare, "id long, start_word long, end_word long, head long, right binary, left binary, word long"), "repeats/matches")
-    # A few suffixes from both ends of each partition, to match across its bounds.
-    edges = found.where("head is not null").select(columns).coalesce(1).sortWithinPartitions("head", "right", "id", "word")
-
-    def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = [b for b in batches if b.num_rows]
-        if own:
-            yield pa.RecordBatch.from_pydict(_batch_matches(pa.Table.from_batches(own), prefix, length))
-
-    spans = found.where("head is null").select("id", "start_word", "end_word").unionByName(edges.mapInArrow(compare_edges, "id long, start_word long, end_word long")).distinct()
+            if batch.num_rows:
+                head, owner, word = (np.asarray(batch.column(c)) for c in ("head", "id", "word"))
+                found, rest = match_suffixes(head, _codes(batch.column("right")), _codes(batch.column("left")), owner, word, length)
+                yield pa.RecordBatch.from_pydict({**found, "passage": pa.nulls(len(found["id"]), pa.int64())})
+                yield pa.RecordBatch.from_pydict(rest)
+
+    found = stored(ordered.mapInArrow(compare, "id long, start_word long, end_word long, passage long"), "repeats/matches")
+    rest = found.where("passage is not null")
+    shared = rest.groupBy("passage").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("passage")
+    spans = found.where("passage is null").unionByName(rest.join(shared, "passage", "left_semi")).drop("passage").distinct()
     return merged(spans)
 
 
-def _edge(table: pa.Table, at_end: bool, most: int = 2) -> int:
-    """Rows at an end of ``table`` up to the second document of its suffixes there."""
-    owner, head = np.asarray(table.column("id").combine_chunks()), np.asarray(table.column("head").combine_chunks())
-    if at_end:
-        owner, head = owner[::-1], head[::-1]
-    other = np.flatnonzero((owner != owner[0]) | (head != head[0]))
-    return min(int(other[0]) + 1 if len(other) else 1, len(owner))
-
-
-_SCHEMA = pa.schema(
-    [("id", pa.int64()), ("start_word", pa.int64()), ("end_word", pa.int64()), ("head", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("word", pa.int64())]
-)
-
-
-def _row(match: dict | None, edge: pa.Table | None) -> pa.RecordBatch:
-    n = len(match["id"]) if match is not None else edge.num_rows
-    given = match if match is not None else {c: edge.column(c).combine_chunks() for c in edge.column_names}
-    return pa.RecordBatch.from_arrays([pa.array(given[f.name], f.type) if isinstance(given.get(f.name), np.ndarray) else given.get(f.name, pa.nulls(n, f.type)) for f in _SCHEMA], schema=_SCHEMA)
-
-
 def merged(spans: DataFrame) -> DataFrame:
     """Join the overlapping or touching spans of each document."""
     by_start = Window.partitionBy("id").orderBy("start_word", "end_word")

@@ -145,6 +145,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert {(r.id, k) for r in found for k in range(r.start_word, r.end_word)} == expected
 
 
+def test_repeated_passages_around_a_common_notice(spark):
+    notice, before = prose(500, 40), prose(501, 12)
+    rows = [(i, f"{prose(1000 + i, 20)} {before if i in (7, 290) else prose(2000 + i, 12)} {notice} {prose(3000 + i, 20)}") for i in range(300)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        found = {(r.id, r.start_word, r.end_word) for r in repeated_passages(table(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == {(7, 20, 72), (290, 20, 72)}
+
+
 def test_contamination_with_other_values(spark):
     item = "In one town Anna has 12 apples and then Anna gives 3 of them to Bob, so how many apples are left?"
     bench = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, prose(9, 30))], "item_id long, text string")
