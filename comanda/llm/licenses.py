@@ -31,13 +31,29 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label, wording and a phrase that a notice of this licence must have (lower case, no punctuation).
+#: Beginning of the notice that the GNU licences ask to put into each file.
+_GNU = "under the terms of the gnu"
+_FSF = "as published by the free software foundation"
+
+#: Label, wording and the phrases, split by commas, that a notice of this licence must have (lower case, no other punctuation).
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
+    *(
+        (f"gpl-{v}.0", f"{_GNU} general public license {wording}", f"gnu general public license,{version}")
+        for v in (2, 3)
+        for wording, version in (
+            (f"{_FSF} either version {v} of the license", f"version {v} of the license"),
+            (f"{_FSF} version {v} of the license", f"version {v} of the license"),
+            (f"version {v} {_FSF}", f"license version {v}"),
+        )
+    ),
+    ("lgpl", f"{_GNU} lesser general public license", "gnu lesser general public license"),
+    ("lgpl", f"{_GNU} library general public license", "gnu library general public license"),
+    ("agpl", f"{_GNU} affero general public license", "gnu affero general public license"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("mit", "released under the mit license", "mit license"),
     (
@@ -106,7 +122,7 @@ class LicenseIndex:
     position: np.ndarray
     wording: list[np.ndarray]
     weights: list[np.ndarray]
-    required: list[np.ndarray]
+    required: list[list[np.ndarray]]
 
 
 def build_index(documents: int, frequency: dict[int, int]) -> LicenseIndex:
@@ -122,7 +138,7 @@ def build_index(documents: int, frequency: dict[int, int]) -> LicenseIndex:
     order = np.argsort(np.array(keys, np.uint64), kind="stable")
     return LicenseIndex(
         np.array(keys, np.uint64)[order], np.array(template)[order], np.array(position)[order],
-        wording, weights, [_hashed(r) for _, _, r in TEMPLATES],
+        wording, weights, [[_hashed(p) for p in r.split(",")] for _, _, r in TEMPLATES],
     )
 
 
@@ -172,7 +188,7 @@ def scan_slice(data: bytes, offsets: np.ndarray, index: LicenseIndex) -> dict[st
         for i in np.flatnonzero(same.mean(axis=0) >= MATCH).tolist():
             r, b = int(place[0, i]), int(place[1, i])
             around = np.arange(max(b, rows[r]), min(b + len(wording), rows[r + 1]))
-            if _phrase_at(hashes, np.full(len(around), rows[r + 1]), around, index.required[t]).any():
+            if all(_phrase_at(hashes, np.full(len(around), rows[r + 1]), around, phrase).any() for phrase in index.required[t]):
                 labels[r].add(TEMPLATES[t][0])
                 best[r] = max(best[r], score[i])
                 matches[r].append({"label": TEMPLATES[t][0], "word": b - int(rows[r]), "score": float(score[i])})

@@ -131,6 +131,23 @@ def test_licenses(spark):
     assert found[1].score == 1 and 0.8 < found[7].score < 1 and found[7].phrase_labels == []
 
 
+def test_gnu_file_headers(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+        "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    ).format
+    rows = [
+        (1, header("General Public License", 3)), (2, header("General Public License", 2)), (3, header("Lesser General Public License", "2.1")),
+        (4, header("Affero General Public License", 3)), (5, header("Library General Public License", 2)), (6, header("Lesser General Public License", 3)),
+        (7, "you can modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        (8, header("General Public License", 2).replace("either ", "")),
+    ]
+    found = {r.id: r.labels for r in find_licenses(table(spark, rows)).collect()}
+    assert found == {
+        1: ["gpl", "gpl-3.0"], 2: ["gpl", "gpl-2.0"], 3: ["lgpl"], 4: ["agpl"], 5: ["lgpl"], 6: ["lgpl"], 7: ["gpl", "gpl-2.0"], 8: ["gpl", "gpl-2.0"],
+    }
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared, rows = prose(7, 60), []
     for i in range(12):
