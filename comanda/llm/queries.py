@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from comanda.llm.archives import normalise_archives, read_archives, write_archives
 from comanda.llm.decontamination import find_contamination
+from comanda.llm.filters import filter_outcomes, replay_orders
 from comanda.llm.licenses import find_licenses
 from comanda.llm.neighbours import nearest_neighbours
 from comanda.llm.packing import pack_documents
@@ -20,6 +21,9 @@ from comanda.llm.repeats import repeated_passages
 from comanda.llm.simhash import near_duplicate_groups
 from comanda.llm.token_files import read_token_files, write_token_files
 from comanda.llm.tokens import default_tokenizer
+from comanda.llm.toxicity import fit_toxicity, score_toxicity
+from comanda.llm.vector_codes import encode_vectors
+from comanda.session import stored
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,17 +69,18 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def is_held_out(doc_id):
-    """Every fourth document, by a checksum of its id, is kept from training."""
-    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2, F.lit(False))
+def is_held_out(doc_id, folds=4, fold=2):
+    """One of ``folds`` parts of the documents, told by a checksum of the id, is kept from training."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) == fold, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int = 3000) -> DataFrame:
-    """``text`` and quality ``label`` of up to ``max_documents`` labelled documents that may be learned from.
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str = "quality", folds: int = 4, fold: int = 2, max_documents: int = 3000) -> DataFrame:
+    """``text`` and ``label`` (the labels' ``column``) of up to ``max_documents`` labelled documents that may be learned from.
 
     They are those of lowest hash, chosen before any text is read.
     """
-    known = labels.where(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    may_learn = ~is_held_out(F.col("doc_id"), folds, fold) & F.col(column).isNotNull()
+    known = labels.where(may_learn).groupBy("doc_id").agg(F.avg(column).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
 
@@ -127,3 +132,29 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 nearest vectors found for every hundredth one."""
     found = nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    labels = _table(spark, source_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return replay_orders(filter_outcomes(_table(spark, source_dir, "documents")).join(labels, "id", "left"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of each document, and 1 in ``predicted`` where it is at least one half."""
+    docs = _table(spark, source_dir, "documents")
+    model = fit_toxicity(labelled_texts(docs, _table(spark, source_dir, "labels"), "toxic", folds=5, fold=0))
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code of each vector, its error, and the error of all vectors with the same label."""
+    coded = stored(encode_vectors(_table(spark, source_dir, "embeddings")), "codes/vectors")
+    # A label may hold most vectors, so its total is joined rather than summed over a window.
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256"
+    )

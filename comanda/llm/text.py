@@ -9,11 +9,13 @@ which bounds memory for any mix of rows; a longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -133,3 +135,20 @@ def code_point_offsets(data: bytes) -> np.ndarray:
     """For each byte position (and the end), the number of code points before it."""
     heads = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
     return np.concatenate(([0], np.cumsum(heads)))
+
+
+def add_score(
+    docs: DataFrame, score: Callable[[bytes, np.ndarray], np.ndarray], text_column: str, score_column: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """``docs`` with what ``score`` gives for the texts (see :func:`slices`) in ``score_column``, replacing one of that name."""
+    rest = docs.drop(score_column)
+    text = f"c{rest.columns.index(text_column)}"
+    # Plain names inside, so that any column names of the table will do.
+    names = [f"c{i}" for i in range(len(rest.columns))]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch, text, limit):
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score(data, offsets))], [*names, "score"])
+
+    return rest.toDF(*names).mapInArrow(scan, StructType([*rest.schema.fields, StructField(score_column, DoubleType())]))
