@@ -27,7 +27,6 @@ from comanda.functions.validity import DELIVERED
 from comanda.operators.relational import (
     CALENDAR,
     MONTH_NUMBER,
-    anti_join,
     dense_rank_within,
     filter_status,
     month_predicate,
@@ -178,11 +177,11 @@ def churned_users(
 
     ``mode='month_number'`` compares month numbers only (January finds no
     previous month); ``mode='calendar'`` compares real calendar months.
-    Namesakes give identical rows, which are kept.
+    Namesakes give identical rows, which are kept.  The orders are read once.
     """
-    previous = monthly_buyers(fact, as_of, -1, mode)
-    current = monthly_buyers(fact, as_of, 0, mode)
-    lost = anti_join(previous, current, "usuario_id")
+    before, now = (month_predicate("tempo_id", as_of, offset, mode) for offset in (-1, 0))
+    buyers = fact.where(F.col("usuario_id").isNotNull() & (before | now)).groupBy("usuario_id")
+    lost = buyers.agg(F.max(now).alias("back")).where(~F.col("back")).select("usuario_id")
     users = semi_join(dim_usuarios, lost, "usuario_id")
     return users.select(
         "usuario_nome",

@@ -42,7 +42,7 @@ def churned_users(
     years counts as one.  ``churned_users_calendar`` compares calendar months.
     """
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
-    return analytics.churned_users(fact, users_dim(spark, source_dir), resolve_as_of(fact, as_of), mode)
+    return analytics.churned_users(fact, users_dim(spark, source_dir), resolve_as_of(spark, source_dir, as_of), mode)
 
 
 CHURNED_USERS_SQL = VALID_ORDERS_SQL + f""",
@@ -73,7 +73,7 @@ WHERE u.id_usuario NOT IN (SELECT usuario_id FROM cur)
 def monthly_buyers(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Distinct users with a valid order in the calendar month containing ``as_of``."""
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
-    return analytics.monthly_buyers(fact, resolve_as_of(fact, as_of), 0, CALENDAR)
+    return analytics.monthly_buyers(fact, resolve_as_of(spark, source_dir, as_of), 0, CALENDAR)
 
 
 MONTHLY_BUYERS_SQL = VALID_ORDERS_SQL + f"""
@@ -177,7 +177,7 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of: DateParam = None) ->
     """
     fact = order_fact(spark, source_dir, with_time=True)
     # The latest date needs no de-duplication: repeated rows share their date.
-    ref = resolve_as_of(order_fact(spark, source_dir, with_time=True, distinct=False), as_of)
+    ref = resolve_as_of(spark, source_dir, as_of)
     delivered = fact.where(
         (F.col("status") == F.lit(DELIVERED))
         & F.col("usuario_id").isNotNull()
@@ -317,7 +317,7 @@ FROM f JOIN u ON f.usuario_id = u.id_usuario WHERE f.data_pedido < u.data_cadast
 def reactivated_users(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Users active two months before ``as_of``'s month, silent the month before, back in its month."""
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
-    ref = resolve_as_of(fact, as_of)
+    ref = resolve_as_of(spark, source_dir, as_of)
     active = fact.where(F.col("usuario_id").isNotNull())
     flags = active.groupBy("usuario_id").agg(
         F.max(month_predicate("tempo_id", ref, -2, CALENDAR).cast("int")).alias("m2"),
@@ -344,7 +344,7 @@ FROM usuarios u JOIN m ON u.id_usuario = m.usuario_id WHERE m2 = 1 AND m1 = 0 AN
 def churn_rate_by_state(spark: SparkSession, source_dir: str, as_of: DateParam = None) -> DataFrame:
     """Calendar-month churn per buyer state: previous month's buyers and how many did not return."""
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
-    ref = resolve_as_of(fact, as_of)
+    ref = resolve_as_of(spark, source_dir, as_of)
     flags = (
         fact.where(F.col("usuario_id").isNotNull())
         .groupBy("usuario_id")

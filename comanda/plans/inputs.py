@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.functions.time import TS_FORMAT, date_key, is_parsable_timestamp, parse_timestamp
+from comanda.functions.time import TS_FORMAT, date_key, parse_timestamp
 from comanda.functions.validity import is_valid_amount
 from comanda.operators.cleaning import prepared_orders
 from comanda.operators.model import dim_restaurants
@@ -36,7 +36,7 @@ def order_fact(
     """
     orders = read_orders(spark, source_dir)
     # The gate stands at the scan, the one step that runs whatever rows are left later.
-    checked = orders.where(_all_times_readable(orders)) if with_time else orders
+    checked = orders.where(_order_times(orders)["readable"]) if with_time else orders
     prepared = prepared_orders(checked, with_time=with_time, distinct=distinct)
     cols = [
         F.col("id_pedido").alias("pedido_id"),
@@ -50,19 +50,21 @@ def order_fact(
     return prepared.select(*cols)
 
 
-def _all_times_readable(orders: DataFrame):
-    """Always true, or fails the query when any valid order has a missing or unreadable time.
+def _order_times(orders: DataFrame) -> Column:
+    """What reports must know of all valid orders' times: ``readable`` and the ``latest`` date.
 
-    Reports filter and join early, so a bad time on a row they skip would
-    otherwise pass unnoticed.  This gate is a scalar subquery over only the
-    amount and time columns of the valid rows, run once per query.  It raises
-    by itself, so a report fails even if no row of its own reaches the gate.
+    A scalar subquery over the amount and time columns, which Spark runs once
+    however often a report refers to it.  It fails the query when a valid order's
+    time is missing or unreadable: reports filter and join early, so such a time
+    would otherwise pass unnoticed on a row they skip.
     """
-    bad_time = F.col("data_pedido").isNull() | ~is_parsable_timestamp("data_pedido", TS_FORMAT)
+    time = F.try_to_timestamp("data_pedido", F.lit(TS_FORMAT))
     message = F.lit(f"valid orders have a missing time or one not in {TS_FORMAT}")
-    any_bad = orders.where(is_valid_amount("valor_total")).agg(F.max(bad_time).alias("bad"))
-    readable = any_bad.select(F.when(F.col("bad"), F.raise_error(message)).otherwise(F.lit(True))).scalar()
-    return F.coalesce(readable, F.lit(True))
+    found = orders.where(is_valid_amount("valor_total")).agg(
+        F.max(time.isNull()).alias("bad"), F.max(F.to_timestamp_ntz(F.when(time.isNotNull(), F.col("data_pedido")), F.lit(TS_FORMAT))).alias("latest")
+    )
+    checked = F.when(F.col("bad"), F.raise_error(message)).otherwise(F.lit(True)).alias("readable")
+    return found.select(F.struct(checked, date_key("latest").alias("latest"))).scalar()
 
 
 def restaurants_dim(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,13 +86,11 @@ def users_dim(spark: SparkSession, source_dir: str, *, with_signup: bool = False
     return users.select(*cols)
 
 
-def resolve_as_of(fact: DataFrame, as_of: str | dt.date | Column | None) -> Column:
+def resolve_as_of(spark: SparkSession, source_dir: str, as_of: str | dt.date | Column | None) -> Column:
     """The reference date of a monthly report.
 
     An explicit date wins.  Without one the report looks at the latest order
-    date in the data (a scalar subquery, evaluated on the cluster), which
-    keeps reruns over the same extract reproducible, unlike today's date.
+    date in the data, which keeps reruns over the same extract reproducible,
+    unlike today's date.
     """
-    if as_of is not None:
-        return as_date(as_of)
-    return fact.agg(F.max("tempo_id").alias("as_of")).scalar()
+    return _order_times(read_orders(spark, source_dir))["latest"] if as_of is None else as_date(as_of)

@@ -6,9 +6,9 @@
   removed-row count comes from the Parquet footers of input and output.
 * ``rebuild_star`` writes the four star tables to a fresh version folder,
   checks primary and foreign keys on what was written, and publishes the
-  version (an entry appended to a publication log, plus session views) only
-  when no key is violated, so a failed rebuild leaves the previous star
-  readable.
+  version (an entry in a publication log, and names such as
+  ``dw.fato_pedidos`` that every session can query) only when no key is
+  violated, so a failed rebuild leaves the previous star in place.
 * ``nightly_etl_run`` chains the two, stops at the first failure and reports
   each step; ``run_nightly`` is the raising form for schedulers.
 """
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.validity import is_valid_amount
-from comanda.operators import analytics
 from comanda.operators.cleaning import clean_orders, clean_users, unique_rows
 from comanda.operators.model import (
     Star,
@@ -33,15 +32,19 @@ from comanda.operators.model import (
     fact_orders as _fact_orders,
     star_violations,
 )
-from comanda.functions.money import format_amount, format_brl
 from comanda.functions.time import TS_FORMAT, parse_timestamp
-from comanda.session import fresh_path
+from comanda.session import fresh_path, stored
 from comanda.sources.raw import read_orders, read_restaurants, read_users
 from comanda.sources.parts import read_parts, replace_parts
-from comanda.sources.tables import create_table_as
+from comanda.sources.tables import create_table_as, name_tables
+from comanda.sources.versions import latest_version, record_version
 
 RAW_TABLES = ("raw_restaurantes", "raw_usuarios", "raw_pedidos")
+# Rows read, kept and removed by a load of the orders.
+LOAD_REPORT = "lidas long, mantidas long, removidas long"
 STAR_TABLES = ("dim_restaurantes", "dim_usuarios", "dim_tempo", "fato_pedidos")
+# Namespace in which the published star is queried by name.
+NAMESPACE = "dw"
 
 
 class WarehouseKeyViolation(RuntimeError):
@@ -80,23 +83,29 @@ def ingest_orders(spark: SparkSession, source_dir: str, raw_dir: str) -> tuple[D
     """Clean and store the orders; returns the stored table and (rows read, rows kept).
 
     Both counts come from Parquet footers (the landed extract and the written
-    raw table), so they cost no extra pass over the rows.
+    raw table), so they cost no extra pass over the rows.  They are also kept
+    beside the table, in ``relatorio_pedidos``.
     """
     orders = read_orders(spark, source_dir)
-    stored = _write(clean_orders(orders), f"{raw_dir}/raw_pedidos")
-    return stored, orders.count(), stored.count()
+    kept = _write(clean_orders(orders), f"{raw_dir}/raw_pedidos")
+    rows_in, rows_kept = orders.count(), kept.count()
+    report = spark.createDataFrame([(rows_in, rows_kept, rows_in - rows_kept)], LOAD_REPORT)
+    report.coalesce(1).write.parquet(f"{raw_dir}/relatorio_pedidos")
+    return kept, rows_in, rows_kept
 
 
 def ingest(spark: SparkSession, source_dir: str, raw_dir: str | None = None) -> IngestReport:
     """Load the sources in ``source_dir`` into a new raw layer under ``raw_dir``.
 
-    Each load has a folder of its own, named in the report, so a load that
-    fails leaves the earlier ones readable.
+    Each load has a folder of its own, named in the report.  Once it is complete
+    its tables take over the names ``raw.raw_restaurantes``, ``raw.raw_usuarios``
+    and ``raw.raw_pedidos``, so a load that fails leaves the earlier ones in place.
     """
     raw_dir = f"{raw_dir}/{uuid.uuid4().hex}" if raw_dir else fresh_path(spark, "raw")
     restaurants = _write(read_restaurants(spark, source_dir), f"{raw_dir}/raw_restaurantes")
     users = _write(clean_users(read_users(spark, source_dir)), f"{raw_dir}/raw_usuarios")
     orders, rows_in, rows_kept = ingest_orders(spark, source_dir, raw_dir)
+    name_tables(spark, "raw", {name: f"{raw_dir}/{name}" for name in RAW_TABLES})
     return IngestReport(RawLayer(restaurants, users, orders, raw_dir), rows_in, rows_kept)
 
 
@@ -155,12 +164,7 @@ def published_version(spark: SparkSession, warehouse_dir: str) -> str | None:
 
     Publications are appended to a log, never overwritten; the latest entry wins.
     """
-    try:
-        log = spark.read.parquet(f"{warehouse_dir}/published")
-    except Exception:
-        return None
-    latest = log.orderBy(F.desc("published_at"), F.desc("seq")).select("version").first()
-    return latest.version if latest else None
+    return latest_version(spark, f"{warehouse_dir}/published")
 
 
 def read_published_star(spark: SparkSession, warehouse_dir: str) -> Star:
@@ -170,19 +174,13 @@ def read_published_star(spark: SparkSession, warehouse_dir: str) -> Star:
     return read_star(spark, version)
 
 
-def _publish(spark: SparkSession, warehouse_dir: str, version_dir: str, star: Star) -> None:
-    """Append the new version to the publication log and expose the tables as session views.
+def publish_star(spark: SparkSession, warehouse_dir: str, version_dir: str, namespace: str = NAMESPACE) -> None:
+    """Record a complete star version as the published one and give its tables their fixed names.
 
-    Appending never removes the previous entry, so a failure while publishing
-    leaves the previous star published.
+    Dimensions come first, so that an order that can be seen has its user and restaurant.
     """
-    entry = spark.createDataFrame(
-        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), uuid.uuid4().hex, version_dir)],
-        "published_at timestamp_ntz, seq string, version string",
-    ).coalesce(1)
-    entry.write.mode("append").parquet(f"{warehouse_dir}/published")
-    for name, df in star.tables().items():
-        df.createOrReplaceTempView(name)
+    record_version(spark, f"{warehouse_dir}/published", version_dir)
+    name_tables(spark, namespace, {name: f"{version_dir}/{name}" for name in STAR_TABLES})
 
 
 @dataclass(frozen=True)
@@ -196,24 +194,31 @@ class BuildResult:
         return self.n_violations == 0
 
 
+def write_star(spark: SparkSession, star: Star, warehouse_dir: str) -> tuple[str, DataFrame]:
+    """Write a new star version and check its keys on the written files.
+
+    Returns the version's folder and the violations, which are stored in it.
+    """
+    version_dir = f"{warehouse_dir}/versions/{uuid.uuid4().hex}"
+    for name, df in star.tables().items():
+        df.write.mode("errorifexists").parquet(f"{version_dir}/{name}")
+    return version_dir, _write(star_violations(read_star(spark, version_dir)), f"{version_dir}/_violations")
+
+
 def rebuild_star(
-    spark: SparkSession, raw: RawLayer, warehouse_dir: str, *, fail_on_violation: bool = True
+    spark: SparkSession, raw: RawLayer, warehouse_dir: str, *, fail_on_violation: bool = True, namespace: str = NAMESPACE
 ) -> BuildResult:
     """Write a new star version, check its keys, publish it only when clean.
 
-    Each table is written to ``warehouse_dir/versions/<id>/``; the key checks
-    read the written files (so they check exactly what would be published),
-    and their result is stored beside them.  With violations the pointer is
-    left as it was and, with ``fail_on_violation``, an error is raised.
+    The published tables can be queried as ``dw.fato_pedidos`` and so on (or in
+    another ``namespace``) from any session.  With violations the published
+    version and names are left as they were and, with ``fail_on_violation``, an
+    error is raised.
     """
-    version_dir = f"{warehouse_dir}/versions/{uuid.uuid4().hex}"
-    for name, df in star_from_raw(raw).tables().items():
-        df.write.mode("errorifexists").parquet(f"{version_dir}/{name}")
-    written = read_star(spark, version_dir)
-    violations = _write(star_violations(written), f"{version_dir}/_violations")
+    version_dir, violations = write_star(spark, star_from_raw(raw), warehouse_dir)
     n = violations.count()
     if n == 0:
-        _publish(spark, warehouse_dir, version_dir, written)
+        publish_star(spark, warehouse_dir, version_dir, namespace)
     elif fail_on_violation:
         raise WarehouseKeyViolation(
             f"star at {version_dir} has {n} key violations; the previous star stays published",
@@ -324,7 +329,7 @@ def nightly_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     try:
         report = ingest(spark, source_dir, f"{warehouse_dir}/raw")
     except Exception as exc:
-        log.append(("carga_raw", "falhou", str(exc).splitlines()[0], None))
+        log.append(("carga_raw", "falhou", str(exc), None))
         log += [("modelagem", "pulada", "", None), ("publicacao", "pulada", "", None)]
         return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
     log.append(
@@ -334,7 +339,7 @@ def nightly_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str | N
         build = rebuild_star(spark, report.raw, warehouse_dir, fail_on_violation=True)
     except Exception as exc:
         found = exc.violations.count() if isinstance(exc, WarehouseKeyViolation) else None
-        log.append(("modelagem", "falhou", str(exc).splitlines()[0], found))
+        log.append(("modelagem", "falhou", str(exc), found))
         log.append(("publicacao", "pulada", "", None))
         return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
     facts = read_star(spark, build.version_dir).fato_pedidos.count()
@@ -343,82 +348,6 @@ def nightly_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
 
 
-def dashboard_datasets(star: Star) -> dict[str, DataFrame]:
-    """The dashboard's tables for one star version, computed once and kept for reuse.
-
-    The delivered fact is de-duplicated once and persisted, and the four
-    small results (KPIs, cuisine ticket, state-and-restaurant ranking, state
-    share) are persisted too; call ``release_datasets`` when the star is
-    rebuilt so stale results are not served.
-    """
-    fact = unique_rows(star.fato_pedidos).persist()
-    kpis = analytics.delivered_kpis(fact)
-    kpis = kpis.select(
-        "*",
-        format_brl("faturamento_total").alias("faturamento_brl"),
-        format_amount("faturamento_total").alias("faturamento_texto"),
-    )
-    ranking = analytics.revenue_by_state_restaurant(fact, star.dim_usuarios, star.dim_restaurantes)
-    out = {
-        "kpis": kpis,
-        "ticket_medio": analytics.avg_ticket_by_cuisine(fact, star.dim_restaurantes),
-        "ranking_estados": ranking.select("*", format_amount("faturamento_total").alias("faturamento_texto")),
-        "participacao_estados": analytics.revenue_share_by_state(ranking),
-    }
-    for df in out.values():
-        df.persist()
-    out["_fact"] = fact
-    return out
-
-
-def release_datasets(datasets: dict[str, DataFrame]) -> None:
-    for df in datasets.values():
-        df.unpersist()
-
-
-def dashboard_datasets_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dashboard tables over the star built from ``source_dir``, stacked in one frame.
-
-    One row per dashboard table row: ``tabela`` names the table, ``chave``
-    its row key and ``valor`` / ``contagem`` its measure, so all four can be
-    read in one pass.
-    """
-    star = Star(
-        dim_restaurantes=_dim_restaurants(read_restaurants(spark, source_dir)),
-        dim_usuarios=_dim_users(clean_users(read_users(spark, source_dir))).drop("data_cadastro"),
-        dim_tempo=spark.createDataFrame([], "tempo_id date"),
-        fato_pedidos=_fact_orders(clean_orders(read_orders(spark, source_dir))),
-    )
-    data = dashboard_datasets(star)
-    parts = [
-        data["kpis"].select(
-            F.lit("kpis").alias("tabela"),
-            F.lit("total").alias("chave"),
-            F.col("faturamento_total").alias("valor"),
-            F.col("total_pedidos").alias("contagem"),
-        ),
-        data["ticket_medio"].select(
-            F.lit("ticket_medio"), F.col("tipo_culinaria"), F.col("ticket_medio"), F.col("total_pedidos")
-        ),
-        data["ranking_estados"].select(
-            F.lit("ranking_estados"),
-            F.concat_ws(" | ", F.coalesce("usuario_estado", F.lit("")), "restaurante_nome"),
-            F.col("faturamento_total"),
-            F.lit(None).cast("bigint"),
-        ),
-        data["participacao_estados"].select(
-            F.lit("participacao_estados"),
-            F.col("usuario_estado"),
-            F.col("faturamento_total"),
-            F.lit(None).cast("bigint"),
-        ),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
-
-
 # --- partitioned fact load -------------------------------------------------
 
 
@@ -456,6 +385,8 @@ FACT_ORDERS_PARTITIONED_LOAD_SQL = FACT_ORDERS_SQL
 
 ORDER_COLUMNS = ("id_pedido", "id_usuario", "id_restaurante", "data_pedido", "valor_total", "status")
 RANGE_COL = "_faixa"
+# Tables of a merge, in the order in which they are replaced.
+MERGE_TABLES = ("quarentena", "pedidos")
 # Order numbers per stored range; a delivery rewrites only the ranges it touches.
 RANGE_WIDTH = 1_000_000
 # Range key of rows without an order number (they always stay in quarantine).
@@ -514,28 +445,39 @@ def quarantined_orders(state: DataFrame) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, table_dir: str, range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Merge a delivery into the stored state and return the new state.
+    """Merge a delivery into the stored tables and return the new state of all rows.
 
-    The state is stored by order-number range.  Only the ranges the delivery
+    ``table_dir/pedidos`` holds the merged orders and ``table_dir/quarentena`` the
+    rows held back, both by order-number range.  Only the ranges the delivery
     touches are read, classified again with the delivery's rows and replaced.
     Order numbers rise with landing order, so a daily delivery touches few
-    ranges.  Until the new ranges are complete the earlier state stays current.
+    ranges.  Rows only ever move to the quarantine, which is written first: a run
+    that stops in between loses nothing, and running it again completes it.
     """
     incoming = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
     incoming = incoming.withColumn(RANGE_COL, _order_range(range_width))
     # One value for each million order numbers.
     touched = {str(r[0]) for r in incoming.select(RANGE_COL).distinct().collect()}
-    old = read_parts(spark, table_dir, touched.__contains__)
-    rows = incoming if old is None else incoming.unionByName(old.select(*ORDER_COLUMNS, RANGE_COL))
-    replace_parts(classify_orders(unique_rows(rows)), table_dir, RANGE_COL)
-    return read_parts(spark, table_dir)
+    rows = incoming
+    for name in MERGE_TABLES:
+        old = read_parts(spark, f"{table_dir}/{name}", touched.__contains__)
+        rows = rows if old is None else rows.unionByName(old.select(*ORDER_COLUMNS, RANGE_COL))
+    classified = stored(classify_orders(unique_rows(rows)), "merge/classified")
+    for name in MERGE_TABLES:
+        replace_parts(classified.where(F.col("destino") == name), f"{table_dir}/{name}", RANGE_COL, emptied=touched.__contains__)
+    return merge_table(spark, table_dir, "quarentena").unionByName(merge_table(spark, table_dir, "pedidos"))
+
+
+def merge_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """The stored rows of ``pedidos`` or ``quarentena``."""
+    return read_parts(spark, f"{table_dir}/{name}")
 
 
 def merge_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the order extract into an empty order table and return the merged rows."""
     table_dir = fresh_path(spark, "pedidos_merge")
-    state = merge_into(spark, read_orders(spark, source_dir), table_dir)
-    return merged_orders(state)
+    merge_into(spark, read_orders(spark, source_dir), table_dir)
+    return merged_orders(merge_table(spark, table_dir, "pedidos"))
 
 
 MERGE_ORDERS_UPSERT_SQL = """

@@ -11,7 +11,7 @@ from comanda.sources.raw import (
     read_source,
     read_users,
 )
-from comanda.sources.tables import create_table_as, table_overwrite
+from comanda.sources.tables import create_table_as, name_tables, table_overwrite
 
 __all__ = [
     "SchemaMismatch",
@@ -28,5 +28,6 @@ __all__ = [
     "read_restaurants",
     "read_source",
     "read_users",
+    "name_tables",
     "table_overwrite",
 ]

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.session import fresh_path
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -15,13 +17,30 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
-def table_overwrite(df: DataFrame, name: str, *, fmt: str = "parquet") -> None:
-    """Replace the schema and rows of a catalog table with ``df``.
+def name_tables(spark: SparkSession, namespace: str, folders: dict[str, str]) -> None:
+    """Let every session query stored Parquet folders as ``namespace.name``.
+
+    The names are catalog views over the folders, replaced one by one, in the
+    order given.  A query that has begun keeps reading the folder it started with.
+    """
+    ns = _ident(namespace)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    for name, folder in folders.items():
+        path = folder.replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {ns}.{_ident(name)} AS SELECT * FROM parquet.`{path}`")
+
+
+def table_overwrite(df: DataFrame, name: str) -> DataFrame:
+    """Replace the schema and rows of ``namespace.name`` with ``df``, and return the stored rows.
 
-    Only for layers that can be rebuilt from files (the raw layer): a failed
-    overwrite loses the old table.  The warehouse uses staged publishing.
+    The rows are written to a new folder, which then takes over the name, so a
+    failed write leaves the earlier table as it was.
     """
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    namespace, table = name.split(".")
+    folder = fresh_path(df.sparkSession, f"tables/{namespace}/{table}")
+    df.write.parquet(folder)
+    name_tables(df.sparkSession, namespace, {table: folder})
+    return df.sparkSession.table(name)
 
 
 def create_table_as(

@@ -13,6 +13,8 @@ MODULES = [
     "comanda.plans.feed",
     "comanda.plans.warehouse",
     "comanda.plans.exports",
+    "comanda.plans.shared",
+    "comanda.plans.dashboard",
     "comanda.plans.estimates",
     "comanda.streaming.jobs",
 ]

@@ -13,9 +13,12 @@ def test_top_three_limits_each_state_before_ranking(spark, small_dir):
     assert "WindowGroupLimit" in plan_text(revenue.top_restaurants_by_state(spark, small_dir))
 
 
-def test_churn_is_an_anti_join(spark, small_dir):
-    text = plan_text(customers.churned_users(spark, small_dir, "2026-03-15"))
-    assert "LeftAnti" in text
+def test_churn_reads_orders_once_for_activity_and_once_for_times(spark, small_dir):
+    text = plan_text(customers.churned_users(spark, small_dir))
+    scans = [line for line in text.splitlines() if "pedidos.parquet" in line]
+    activity = {line.split("FileScan")[1].split("]")[0] for line in scans if "id_usuario" in line.split("Batched")[0]}
+    assert len(activity) == 1
+    assert "GreaterThan(valor_total,0.0)" in text
 
 
 @pytest.mark.parametrize(
