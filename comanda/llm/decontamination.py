@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.llm.rows import numbered_rows
 from comanda.session import stored
 
 #: Words in a window.
@@ -37,29 +38,43 @@ _MARK, _START, _JOIN, _START_JOIN = "\x01", "\x04", "\x02", "\x05"
 _NUMBER, _NAME, _UNIT = "0", "1", "2"
 
 
+
 def _is_slot(word: Column) -> Column:
     return word.rlike(f"[{_NUMBER}{_NAME}{_UNIT}]$")
 
 
 def _marked(text: Column) -> Column:
     """The words of a text, one space apart, with marks on capitalised ones and on the spaces within a run of them."""
-    # Line breaks and wider gaps only: most white space is one space already.
-    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\t-\r]\s*+| \s++", " ")
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    text = F.regexp_replace(text, " {2,}", " ")
     text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+", f"{_MARK}$0")
     text = F.regexp_replace(text, rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}{_MARK}]\p{{Lu}})\p{{Ll}}+", f"{_START}$0")
     text = F.regexp_replace(text, rf"({_MARK}\p{{L}}++) (?={_MARK})", f"$1{_JOIN}")
     text = F.regexp_replace(text, rf"({_START}\p{{L}}++) (?={_MARK})", f"$1{_START_JOIN}")
-    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}{_START}{_JOIN}{_START_JOIN}]++", "")
-    return F.trim(F.regexp_replace(text, " {2,}", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\s{_MARK}{_START}{_JOIN}{_START_JOIN}]++", ""), " {2,}", " "))
 
 
-def _readings(text: Column) -> list[Column]:
-    """A marked text with the words that begin sentences as names, with them as plain words, and without any names.
+def _readings(text: Column) -> list[tuple[Column, Column]]:
+    """Three readings of a marked text: words that begin sentences as names, as plain words, and no names at all.
 
-    The last is the same whatever words have capitals.
+    The last is the same whatever words have capitals.  Each comes with the numbers
+    of the readings it stands for: a text without marks reads the same in all, and a
+    reading equal to the one before it is null.
     """
     plain = F.replace(F.replace(text, F.lit(_START), F.lit("")), F.lit(_START_JOIN), F.lit(" "))
-    return [text, plain, F.replace(F.replace(plain, F.lit(_MARK), F.lit("")), F.lit(_JOIN), F.lit(" "))]
+    bare = F.replace(F.replace(plain, F.lit(_MARK), F.lit("")), F.lit(_JOIN), F.lit(" "))
+    begins, names = F.contains(text, F.lit(_START)), F.contains(text, F.lit(_MARK))
+
+    def numbers(*of: int) -> Column:
+        return F.array(*map(F.lit, of))
+
+    return [
+        (text, F.when(begins, numbers(0)).when(names, numbers(0, 1)).otherwise(numbers(0, 1, 2))),
+        (F.when(begins, plain), F.when(names, numbers(1)).otherwise(numbers(1, 2))),
+        (F.when(names, bare), numbers(2)),
+    ]
 
 
 def _windows(texts: DataFrame, may_match: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -67,25 +82,29 @@ def _windows(texts: DataFrame, may_match: Callable[[Column], Column] | None = No
 
     ``id``, ``reading``, ``at``, ``key`` (its hash), ``said`` (its words, still
     marked) and ``template``.  Only windows whose hash ``may_match`` accepts are
-    returned.  No step here has a lambda, so Spark compiles them into one loop
-    over the words and only accepted windows become rows.
+    returned: Spark compiles the steps from the template to that test into one loop
+    over the words, and only accepted windows become rows.
     """
-    texts = texts.select("id", F.posexplode_outer(F.array(*_readings(F.col("text")))).alias("reading", "text"))
+    read = F.array(*[F.struct(t.alias("text"), r.alias("readings")) for t, r in _readings(F.col("text"))])
+    # The filter's lambda also ends Spark's compiled loop here: with the steps so far in it, the
+    # loop over the words below would be too large for the JVM to turn into machine code.
+    read = F.filter(read, lambda r: r["text"].isNotNull())
+    texts = texts.select("id", F.explode_outer(read).alias("read")).select("id", "read.*")
     # Each pattern begins with a character that few words have, so most are passed over at once.
     template = F.regexp_replace("text", r"\p{N}\S*+", _NUMBER)
     template = F.regexp_replace(template, rf"[{_MARK}{_START}]\S++", _NAME)
     template = F.regexp_replace(F.lower(template), rf"{_NUMBER} ({'|'.join(UNITS)})\b", f"{_NUMBER} {_UNIT}")
-    words = texts.select("id", "reading", F.split("text", " ").alias("said"), F.split(template, " ").alias("words"))
+    words = texts.select("id", "readings", F.split("text", " ").alias("said"), F.split(template, " ").alias("words"))
 
     def window(column: str) -> list[Column]:
         return [F.get(column, F.col("at") + i) for i in range(WINDOW)]
 
-    key = F.xxhash64("reading", *window("words"))
+    key = F.xxhash64(*window("words"))
     # The outer form keeps Spark from also working out the words for a filter ahead of it.
-    placed = words.select("id", "reading", "said", "words", F.posexplode_outer("words").alias("at", "word"))
+    placed = words.select("id", "readings", "said", "words", F.posexplode_outer("words").alias("at", "word"))
     placed = placed.where(F.col("at") <= F.size("words") - WINDOW)
     return (placed.where(may_match(key)) if may_match else placed).select(
-        "id", "reading", "at", key.alias("key"), F.array(*window("said")).alias("said"), F.array(*window("words")).alias("template")
+        "id", F.explode("readings").alias("reading"), "at", key.alias("key"), F.array(*window("said")).alias("said"), F.array(*window("words")).alias("template")
     )
 
 
@@ -144,7 +163,8 @@ def _key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     for group, places in groups.toLocalIterator():
         for i in range(64):
             table[64 * group + i] = places >> i & 1
-    known = F.lit(bytes(table))
+    # Looked up as a query's result, so that the plan's text does not hold it.
+    known = keys.sparkSession.createDataFrame([(table,)], "places binary").scalar()
     return lambda key: F.substring(known, F.shiftrightunsigned(key, 64 - bits).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
 
 
@@ -160,14 +180,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = stored(_item_windows(benchmark), "contamination/items")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), _marked(F.col(text_column)).alias("text"))
     windows = _windows(texts, _key_filter(items.select("key").distinct()))
-    windows = windows.select("id", F.col("at").alias("place"), "key", F.transform("said", _unmarked).alias("found"))
+    windows = windows.select("id", "reading", F.col("at").alias("place"), "key", F.transform("said", _unmarked).alias("found"))
     every = range(len(_readings(F.lit(""))))
     sizes = items.groupBy("item_id").agg(*[F.count_if(F.col("reading") == r).alias(f"windows{r}") for r in every])
     words = F.zip_with(F.arrays_zip("said", "template"), "found", lambda a, b: F.struct(a["template"].alias("slot"), a["said"].alias("said"), b.alias("found")))
     # Word pairs behind placeholders; plain words are the same on both sides.
     pairs = F.filter(words, lambda p: _is_slot(p["slot"]))
     aligned = (
-        windows.join(items, "key")
+        windows.join(items, ["reading", "key"])
         .where(F.forall(words, lambda p: _is_slot(p["slot"]) | (p["said"] == p["found"])))
         .groupBy("id", "item_id", "reading", (F.col("place") - F.col("at")).alias("shift"))
         .agg(F.collect_set(F.struct("first", "readings")).alias("at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
@@ -191,6 +211,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item; all columns unchanged."""
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
-    found = find_contamination(numbered, benchmark, "__row", text_column).select(F.col("id").alias("__row")).distinct()
-    return numbered.join(stored(found, "contamination/rows"), "__row", "left_anti").drop("__row")
+    rows, number = numbered_rows(docs)
+    found = find_contamination(rows, benchmark, number, text_column).select(F.col("id").alias(number)).distinct()
+    return rows.join(stored(found, "contamination/rows"), number, "left_anti").drop(number)

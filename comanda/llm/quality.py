@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from comanda.llm import crf
-from comanda.llm.text import hash_words, slices, words
+from comanda.llm.text import add_score, hash_words, slices, words
+from comanda.session import stored
 
 #: Classes of bytes whose shares describe a line.
 _KINDS = {
@@ -122,8 +122,8 @@ def good_share(model: crf.Model, features: np.ndarray, lines: np.ndarray, size:
 def fit_quality(examples: DataFrame, max_documents: int = 3000, max_lines: int = 100_000) -> QualityModel:
     """Learn from ``text`` and ``label`` (1 good, 0 bad).
 
-    The first ``max_documents`` texts are used, and of these the first that
-    have ``max_lines`` lines together.  A text's label stands for each of its
+    ``max_documents`` texts are used, and of these only as many as have
+    ``max_lines`` lines together.  A text's label stands for each of its
     lines.  Rows without a label are left out.  Without examples, every text
     scores one half.
     """
@@ -141,15 +141,19 @@ def fit_quality(examples: DataFrame, max_documents: int = 3000, max_lines: int =
                         "label": rows.column("label"),
                         "features": [features[a : min(b, a + max_lines)].astype(np.int16).tobytes() for a, b in zip(cuts, cuts[1:])],
                         "size": [size[a : min(b, a + max_lines)].astype(np.int64).tobytes() for a, b in zip(cuts, cuts[1:])],
+                        "lines": np.minimum(lines, max_lines),
                     }
                 )
 
-    found, total = [], 0
-    for row in chosen.mapInArrow(measure, "label double, features binary, size binary").limit(max_documents).collect():
+    measured = chosen.limit(max_documents).mapInArrow(measure, "label double, features binary, size binary, lines long")
+    measured = stored(measured.withColumn("number", F.monotonically_increasing_id()), "quality/examples")
+    # Texts are chosen by their line counts before any lines reach the driver.
+    counts = sorted((r.number, r.lines) for r in measured.select("number", "lines").collect())
+    total = np.cumsum([n for _, n in counts])
+    used = [number for i, (number, _) in enumerate(counts) if i == 0 or total[i] <= max_lines]
+    found = []
+    for row in measured.where(F.col("number").isin(used)).orderBy("number").toLocalIterator():
         size = np.frombuffer(row["size"], np.int64)
-        if found and total + len(size) > max_lines:
-            break
-        total += len(size)
         found.append((row["label"], np.frombuffer(row["features"], np.int16).reshape(len(size), -1), size))
     if not found:
         return QualityModel(crf.Model(np.zeros((N_FEATURES, 2)), np.zeros((2, 2))), 0.0, 0.0)
@@ -178,15 +182,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     Null texts are empty ones; an empty text is scored as one empty line.  All
     lines of every text count.  An empty table gives no rows.
     """
-    rest = docs.drop(score_column)
-    text = f"c{rest.columns.index(text_column)}"
-    # Plain names inside, so that any column names of the table will do.
-    names = [f"c{i}" for i in range(len(rest.columns))]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in slices(batch, text):
-                score = model.score(*line_features(data, offsets))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], [*names, "score"])
-
-    return rest.toDF(*names).mapInArrow(scan, StructType([*rest.schema.fields, StructField(score_column, DoubleType())]))
+    return add_score(docs, lambda data, offsets: model.score(*line_features(data, offsets)), text_column, score_column)

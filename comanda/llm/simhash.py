@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comanda.llm.rows import numbered_rows
 from comanda.llm.text import LOWER, slices, words
 from comanda.operators.graph import components
 from comanda.session import stored
@@ -148,7 +149,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, text_column: str = "text", shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row of each group of near duplicates, all its columns unchanged."""
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
-    groups = near_duplicate_groups(numbered, "__row", text_column, shingle, max_distance)
-    dropped = groups.where("id <> component_id").select(F.col("id").alias("__row"))
-    return numbered.join(dropped, "__row", "left_anti").drop("__row")
+    rows, number = numbered_rows(docs)
+    groups = near_duplicate_groups(rows, number, text_column, shingle, max_distance)
+    dropped = groups.where("id <> component_id").select(F.col("id").alias(number))
+    return rows.join(dropped, number, "left_anti").drop(number)

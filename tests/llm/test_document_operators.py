@@ -211,6 +211,23 @@ def test_contamination_whatever_the_capitals_and_line_breaks(spark):
     assert found == {(i, 1 if i < 4 else 2): (1.0, False) for i in range(1, 6)}
 
 
+def test_dropping_rows_of_a_shuffled_table(spark):
+    # Made-up texts: 150 groups of four copies, and every tenth group holds the benchmark question.
+    ask = "Anna has 12 red apples and gives 3 of them to Bob before lunch."
+    rows = [(g * 4 + i, f"{prose(g, 30)} {ask if g % 10 == 0 else ''} {prose(g + 500, 30)}", g) for g in range(150) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_number int").repartition(7)
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(r.row_number for r in kept) == list(range(150))
+    clean = drop_contaminated(docs, spark.createDataFrame([(1, ask)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in clean) == [i for i, _, g in rows if g % 10]
+
+
+def test_dropping_from_empty_tables(spark):
+    bench = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
+    assert drop_near_duplicates(table(spark, [])).count() == drop_contaminated(table(spark, []), bench).count() == 0
+    assert find_contamination(table(spark, []), bench).count() == find_contamination(table(spark, [(1, "a b c d e f g")]), bench.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, find_personal_data, find_licenses, repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
