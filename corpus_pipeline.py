@@ -10,6 +10,7 @@ from comanda.llm.packing import pack_documents
 from comanda.llm.pii import mask_personal_data
 from comanda.llm.quality import fit_quality, score_quality
 from comanda.llm.queries import labelled_texts
+from comanda.llm.rows import free_name
 from comanda.llm.simhash import drop_near_duplicates
 from comanda.llm.tokens import default_tokenizer
 from comanda.session import stored
@@ -21,8 +22,9 @@ LEAST_QUALITY = 0.7
 def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of low quality, as judged from the labelled ones."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    scored = score_quality(docs, fit_quality(labelled_texts(docs, labels)), score_column="__quality")
-    return scored.where(F.col("__quality") >= LEAST_QUALITY).drop("__quality")
+    score = free_name(docs, "quality")
+    scored = score_quality(docs, fit_quality(labelled_texts(docs, labels)), score_column=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
