@@ -180,7 +180,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     items = stored(_item_windows(benchmark), "contamination/items")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), _marked(F.col(text_column)).alias("text"))
     windows = _windows(texts, _key_filter(items.select("key").distinct()))
-    windows = windows.select("id", "reading", F.col("at").alias("place"), "key", F.transform("said", _unmarked).alias("found"))
+    # Word by word, not with a lambda: that would make Spark copy the whole text's words for each window.
+    found = F.array(*[_unmarked(F.get("said", F.lit(i))) for i in range(WINDOW)])
+    windows = windows.select("id", "reading", F.col("at").alias("place"), "key", found.alias("found"))
     every = range(len(_readings(F.lit(""))))
     sizes = items.groupBy("item_id").agg(*[F.count_if(F.col("reading") == r).alias(f"windows{r}") for r in every])
     words = F.zip_with(F.arrays_zip("said", "template"), "found", lambda a, b: F.struct(a["template"].alias("slot"), a["said"].alias("said"), b.alias("found")))
