@@ -15,6 +15,7 @@ MODULES = [
     "comanda.plans.exports",
     "comanda.plans.shared",
     "comanda.plans.dashboard",
+    "comanda.plans.activity",
     "comanda.plans.estimates",
     "comanda.streaming.jobs",
 ]
