@@ -17,6 +17,9 @@ from comanda.functions.time import date_key, epoch_micros
 from comanda.functions.validity import DELIVERED, is_valid_amount
 from comanda.operators.cleaning import unique_rows
 from comanda.operators.ordered import lag_within
+from comanda.plans.warehouse import RANGE_COL, RANGE_WIDTH, order_range
+from comanda.session import fresh_path, stored
+from comanda.sources.parts import read_parts, replace_parts
 from comanda.sources.raw import read_feed, read_orders, read_restaurants
 
 _EVENTS_SQL = """
@@ -222,12 +225,36 @@ def apply_status_feed(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def update_order_table(spark: SparkSession, events: DataFrame, table_dir: str) -> None:
+    """Apply feed events to a stored order table, by order number.
+
+    The table has the columns of ``apply_status_feed`` and is stored by
+    order-number range.  Only ranges with events are read and replaced.  An event
+    older than the one an order already has changes nothing, so batches may come in
+    any order and more than once.
+    """
+    latest = stored(latest_event(unique_events(events)), "feed/latest")
+    ranged = latest.withColumn(RANGE_COL, order_range(RANGE_WIDTH))
+    # One value for each million order numbers.
+    touched = {str(r[0]) for r in ranged.select(RANGE_COL).distinct().collect()}
+    orders = read_parts(spark, table_dir, touched.__contains__)
+    news = latest.select("id_pedido", F.col("status").alias("_status"), F.col("registrado_em").alias("_time"))
+    newer = F.col("_time").isNotNull() & (F.col("atualizado_em").isNull() | (F.col("_time") >= F.col("atualizado_em")))
+    merged = orders.join(news, "id_pedido", "left").withColumns(
+        {"status": F.when(newer, F.col("_status")).otherwise(F.col("status")), "atualizado_em": F.when(newer, F.col("_time")).otherwise(F.col("atualizado_em"))}
+    )
+    replace_parts(merged.select(*orders.columns), table_dir, RANGE_COL)
+
+
 def order_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid orders (identical rows once) with status updated from the latest feed event."""
+    """Store the valid orders (identical rows once), apply the status feed to the table and return it."""
     orders = _valid_unique_orders(spark, source_dir).select(
-        "id_pedido", "id_usuario", "id_restaurante", "valor_total", "status"
+        "id_pedido", "id_usuario", "id_restaurante", "valor_total", "status", F.lit(None).cast("timestamp_ntz").alias("atualizado_em")
     )
-    return apply_status_feed(orders, read_feed(spark, source_dir))
+    table_dir = fresh_path(spark, "pedidos_status")
+    replace_parts(orders.withColumn(RANGE_COL, order_range(RANGE_WIDTH)), table_dir, RANGE_COL)
+    update_order_table(spark, read_feed(spark, source_dir), table_dir)
+    return read_parts(spark, table_dir).drop(RANGE_COL)
 
 
 ORDER_STATUS_UPSERT_SQL = _EVENTS_SQL + _LATEST_SQL + """,

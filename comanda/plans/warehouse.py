@@ -393,7 +393,7 @@ RANGE_WIDTH = 1_000_000
 _NO_ID_RANGE = -(1 << 62)
 
 
-def _order_range(width: int):
+def order_range(width: int):
     return F.coalesce(F.floor(F.col("id_pedido") / F.lit(width)).cast("bigint"), F.lit(_NO_ID_RANGE))
 
 
@@ -455,7 +455,7 @@ def merge_into(spark: SparkSession, batch: DataFrame, table_dir: str, range_widt
     that stops in between loses nothing, and running it again completes it.
     """
     incoming = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
-    incoming = incoming.withColumn(RANGE_COL, _order_range(range_width))
+    incoming = incoming.withColumn(RANGE_COL, order_range(range_width))
     # One value for each million order numbers.
     touched = {str(r[0]) for r in incoming.select(RANGE_COL).distinct().collect()}
     rows = incoming

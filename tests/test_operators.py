@@ -263,6 +263,21 @@ def test_status_feed_merge_is_idempotent(spark, small_dir):
     assert_same(first, twice)
 
 
+def test_order_table_takes_events_in_any_order(spark, tmp_path):
+    # Made-up orders and events; order 2,000,001 lies in another range and has none.
+    table, time = str(tmp_path / "orders"), dt.datetime(2026, 1, 1, 12)
+    rows = [(1, 1, 1, 5.0, "Em Rota", None, 0), (2, 1, 1, 6.0, "Em Rota", None, 0), (2_000_001, 1, 1, 7.0, "Em Rota", None, 2)]
+    columns = "id_pedido long, id_usuario long, id_restaurante long, valor_total double, status string, atualizado_em timestamp_ntz, _faixa long"
+    replace_parts(spark.createDataFrame(rows, columns), table, "_faixa")
+    event = lambda i, order, status, hour: (i, order, status, time.replace(hour=hour), time.replace(hour=hour), None)
+    events = lambda *found: spark.createDataFrame(found, "id_evento long, id_pedido long, status string, registrado_em timestamp_ntz, recebido_em timestamp_ntz, observacao string")
+    batches = [events(event(3, 1, "Entregue", 15), event(4, 99, "Entregue", 15)), events(event(2, 1, "Em Preparo", 13), event(5, 2, "Cancelado", 14))]
+    for batch in (*batches, batches[0]):
+        feed.update_order_table(spark, batch, table)
+    found = {r.id_pedido: (r.status, r.atualizado_em and r.atualizado_em.hour) for r in read_parts(spark, table).collect()}
+    assert found == {1: ("Entregue", 15), 2: ("Cancelado", 14), 2_000_001: ("Em Rota", None)}
+
+
 def test_partitioned_load_replaces_only_its_range(spark, small_dir, tmp_path):
     out = warehouse.fact_orders_partitioned_load(spark, small_dir)
     expected = warehouse.fact_orders(spark, small_dir)
