@@ -1,10 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A 64-bit fingerprint sums up the hashes of a text's word shingles.  Similar
-texts have fingerprints that differ in few bits.  Distances to a fixed table of
-reference fingerprints (pivots) are kept with every fingerprint: the distances
-of two fingerprints to any pivot differ by at most their distance from each
-other, so one larger difference discards a pair before its bits are compared.
+texts have fingerprints that differ in few bits.  Each fingerprint has a table of
+its distances to fixed reference fingerprints (pivots), worked out for one
+stretch of bits at a time.  Two fingerprints that differ in few bits have equal
+distances in all stretches but those few, so these distances are what pairs are
+joined on.  Over all bits their distances to any pivot differ by at most their
+distance from each other, so one larger difference discards a pair before its
+bits are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.rows import numbered_rows
@@ -24,7 +27,7 @@ from comanda.operators.graph import components
 from comanda.session import stored
 
 #: Reference fingerprints: multiples of an odd constant with evenly spread bits.
-PIVOTS = tuple((i * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64 for i in range(1, 17))
+PIVOTS = tuple((i * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64 for i in range(1, 9))
 
 _CLASS = np.ones(256, np.uint8)
 _CLASS[32] = 0
@@ -87,41 +90,39 @@ def fingerprint_documents(docs: DataFrame, id_column: str, text_column: str, shi
     return texts.mapInArrow(scan, "id long, fingerprint long")
 
 
-def _masks(max_distance: int) -> list[int]:
-    """Bit masks of which two fingerprints within the distance agree on one at least.
-
-    The 64 bits fall into blocks, four more than bits may differ; each mask
-    leaves out as many blocks as differing bits can touch.
-    """
-    n = max_distance + 4
+def _stretches(n: int) -> list[int]:
+    """The 64 bits as ``n`` masks of neighbouring bits."""
     cuts = [64 * i // n for i in range(n + 1)]
-    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [_signed(sum(kept)) for kept in combinations(blocks, n - max_distance)]
+    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+
+
+def _pivot_distances(fingerprint: Column, stretch: int) -> Column:
+    """Distances to all pivots within a stretch of bits, a byte each in one number."""
+    distances = [F.bit_count(fingerprint.bitwiseXOR(F.lit(_signed(p))).bitwiseAND(F.lit(_signed(stretch)))) for p in PIVOTS]
+    return sum((F.shiftleft(d.cast("long"), 8 * i) for i, d in enumerate(distances)), F.lit(0).cast("long"))
 
 
 def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Pairs ``a < b`` of the ``fingerprint`` column that differ in at most ``max_distance`` bits.
 
-    ``distinct`` holds each fingerprint once.  Pairs may repeat.
+    ``distinct`` holds each fingerprint once.  Pairs may repeat.  There are four
+    stretches more than bits may differ, so a pair has equal pivot distances in
+    four stretches at least, and is joined on every choice of four.
     """
-    f = F.col("fingerprint")
-    # Eight distances of 0 to 64 fit one number, a byte each.
-    tables = [PIVOTS[i : i + 8] for i in range(0, len(PIVOTS), 8)]
-    coded = [
-        sum((F.shiftleft(F.bit_count(f.bitwiseXOR(F.lit(_signed(p)))).cast("long"), 8 * i) for i, p in enumerate(t)), F.lit(0))
-        for t in tables
-    ]
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), f.bitwiseAND(F.lit(m)).alias("kept")) for i, m in enumerate(_masks(max_distance))]))
-    keyed = distinct.select(f, *[c.alias(f"pivots{i}") for i, c in enumerate(coded)], keys.alias("key"))
-    left = keyed.select("key.*", *[F.col(c).alias(f"a_{c}") for c in keyed.columns if c != "key"])
-    right = keyed.select("key.*", *[F.col(c).alias(f"b_{c}") for c in keyed.columns if c != "key"])
-    near = F.col("a_fingerprint") < F.col("b_fingerprint")
-    for i, table in enumerate(tables):
-        for j in range(len(table)):
-            a, b = (F.shiftright(F.col(f"{side}_pivots{i}"), 8 * j).bitwiseAND(F.lit(127)) for side in "ab")
-            near &= F.abs(a - b) <= max_distance
-    near &= F.bit_count(F.col("a_fingerprint").bitwiseXOR(F.col("b_fingerprint"))) <= max_distance
-    return left.join(right, ["mask", "kept"]).where(near).select(F.col("a_fingerprint").alias("a"), F.col("b_fingerprint").alias("b"))
+    n = max_distance + 4
+    tables = [f"pivots{i}" for i in range(n)]
+    table = distinct.select("fingerprint", *[_pivot_distances(F.col("fingerprint"), s).alias(t) for s, t in zip(_stretches(n), tables)])
+    # Stretches add up to the distances over all bits, at most 64 in each byte.
+    table = table.withColumn("pivots", sum((F.col(t) for t in tables), F.lit(0).cast("long")))
+    keys = [F.struct(F.lit(i).alias("choice"), F.xxhash64(*chosen).alias("distances")) for i, chosen in enumerate(combinations(tables, 4))]
+    keyed = table.select("fingerprint", "pivots", F.explode(F.array(*keys)).alias("key"))
+    left, right = (keyed.select("key.*", F.col("fingerprint").alias(side), F.col("pivots").alias(f"{side}_pivots")) for side in "ab")
+    near = F.col("a") < F.col("b")
+    for i in range(len(PIVOTS)):
+        a, b = (F.shiftright(F.col(f"{side}_pivots"), 8 * i).bitwiseAND(F.lit(127)) for side in "ab")
+        near &= F.abs(a - b) <= max_distance
+    near &= F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+    return left.join(right, ["choice", "distances"]).where(near).select("a", "b")
 
 
 def near_duplicate_groups(

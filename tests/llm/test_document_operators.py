@@ -15,7 +15,7 @@ from comanda.llm.licenses import find_licenses
 from comanda.llm.pii import find_personal_data, fit_shapes, mask_personal_data, passes_luhn, pattern_spans
 from comanda.llm.quality import fit_quality, score_quality
 from comanda.llm.repeats import repeated_passages
-from comanda.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from comanda.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 
 DOCS = "doc_id long, text string, id string, score string, `a.b` int"
 
@@ -237,3 +237,15 @@ def test_labelled_sentences_may_be_given():
     # A made-up address teaches nothing but addresses.
     given = pd.DataFrame([("mail a1@b.example c", [("email", 5, 17)]), ("room 12 is free", [])] * 10, columns=["text", "spans"])
     assert fit_shapes(given).weights.shape[1] == 6
+
+
+def test_pivot_distances_find_every_close_pair(spark):
+    draw = random.Random(4)
+    prints = {draw.getrandbits(64) for _ in range(40)} | {0, 2**64 - 1, 1 << 63}
+    for _ in range(3):
+        prints |= {f ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 3))) for f in prints}
+    signed = sorted(f - 2**64 if f >= 2**63 else f for f in prints)
+    table = spark.createDataFrame([(f,) for f in signed], "fingerprint long")
+    for most in (1, 2, 4):
+        expected = {(a, b) for a in signed for b in signed if a < b and (a % 2**64 ^ b % 2**64).bit_count() <= most}
+        assert {tuple(r) for r in linked_fingerprints(table, most).collect()} == expected
