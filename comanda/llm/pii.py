@@ -1,17 +1,16 @@
 """Personal data in texts: exact patterns, and a conditional random field over word shapes.
 
 The patterns find well-formed e-mail addresses, IP addresses, card numbers and
-phone numbers.  The random field adds what they miss (numbers in other
-layouts, keys and passwords) from the shapes of words and their neighbours; it
-learns from a small table of labelled sentences.  Personal data of these kinds
-holds a digit or an at sign, so only such words are labelled, in runs.
+phone numbers.  The random field labels every word of every line and so adds
+what they miss: numbers in other layouts, keys, and passwords, of letters alone
+too.  It judges a word by its shape and its neighbours, and learns from a small
+table of labelled sentences.
 """
 
 from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm import crf
-from comanda.llm.text import code_point_offsets, slices, words
+from comanda.llm.text import code_point_offsets, hash_words, mix, slices, words
 
 #: Kinds of personal data, in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -65,37 +64,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-_RUNS = (("A", re.compile(r"[A-Z]+")), ("a", re.compile(r"[^\W\dA-Z_]+")), ("9", re.compile(r"[0-9]+")))
+# Capitals, other letters and digits as one character each.
+_FORM = bytes(65 if 65 <= c < 91 else 97 if 97 <= c < 123 or c > 127 else 57 if 48 <= c < 58 else c for c in range(256))
 
 #: Features are hashed into this many numbers per template.
-_BUCKETS = 2048
-_TEMPLATES = 8
+_BUCKETS = 8192
+_TEMPLATES = 9
 N_FEATURES = _BUCKETS * _TEMPLATES
 
+#: A line is labelled as one chain, or in chains of this many words if it is longer.
+CHAIN_WORDS = 256
 
-def word_shape(word: str) -> str:
-    """The word with each run of capitals, other letters or digits as one character."""
-    for sign, run in reversed(_RUNS):
-        word = run.sub(sign, word)
-    return word
-
-
-def word_features(word: str, before: str, after: str) -> list[int]:
-    """Features of a word: its shape, length and digits, and the shapes and text of its neighbours."""
-    digits = sum(c.isdigit() for c in word)
-    shape, last = word_shape(word), word_shape(before)
-    values = (
-        shape,
-        f"{shape[:3]}{min(len(word), 40) // 3}",
-        f"{digits}",
-        f"{min(len(word), 60) // 4} {10 * digits // len(word)}",
-        last[-12:],
-        before.lower()[-12:],
-        word_shape(after)[:12],
-        f"{last[-6:]} {shape[:12]}",
-    )
-    return [i * _BUCKETS + zlib.crc32(v.encode()) % _BUCKETS for i, v in enumerate(values)]
-
+#: Words labelled at a time, which bounds memory for texts of any length.
+_BLOCK_WORDS = 1 << 16
 
 _CLASS = np.ones(256, np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 0
@@ -103,28 +84,75 @@ _SIGNS = np.zeros(256, np.int64)
 _SIGNS[list(b"0123456789@")] = 1
 
 
-def marked_words(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words with a digit or at sign: row, start and end byte, features, and lengths of runs of adjacent ones."""
-    starts, ends, rows = words(data, offsets, _CLASS)
-    signs = np.concatenate(([0], np.cumsum(_SIGNS[np.frombuffer(data, np.uint8)])))
-    marked = np.flatnonzero(signs[ends] > signs[starts])
-    row = np.searchsorted(rows, marked, "right") - 1
-    features = np.zeros((len(marked), _TEMPLATES), np.int64)
-
-    def word(i: int) -> str:
-        return data[starts[i] : ends[i]].decode()
-
-    for n, (i, r) in enumerate(zip(marked.tolist(), row.tolist())):
-        before = word(i - 1) if i > rows[r] else ""
-        after = word(i + 1) if i + 1 < rows[r + 1] else ""
-        features[n] = word_features(word(i), before, after)
-    new = np.ones(len(marked), bool)
-    new[1:] = (np.diff(marked) > 1) | (np.diff(row) > 0)
+def chain_starts(data: bytes, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """First words of the chains: where a text or line begins, and every ``CHAIN_WORDS`` words after."""
+    lines = np.cumsum(np.frombuffer(data, np.uint8) == 10)[starts]
+    new = np.ones(len(starts), bool)
+    new[1:] = np.diff(lines) > 0
+    new[rows[:-1][rows[:-1] < len(starts)]] = True
     first = np.flatnonzero(new)
-    return row, starts[marked], ends[marked], features, np.diff(np.append(first, len(marked)))
+    at = np.arange(len(starts))
+    return np.flatnonzero((at - np.repeat(first, np.diff(np.append(first, len(starts))))) % CHAIN_WORDS == 0)
 
 
-def labelled_sentences(n: int = 600) -> pd.DataFrame:
+def word_features(data: bytes, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, a: int, b: int) -> np.ndarray:
+    """Features of the words from ``a`` to ``b``: their own, and those of their neighbours in the same text.
+
+    A word's shape has each run of capitals, other letters or digits as one
+    character.  A word that holds ``=`` or a colon also has the name before it.
+    """
+    lo, hi = max(a - 1, 0), min(b + 1, len(starts))
+    data, starts, ends = data[starts[lo] : ends[hi - 1]], starts[lo:hi] - starts[lo], ends[lo:hi] - starts[lo]
+    form = np.frombuffer(data.translate(_FORM), np.uint8)
+    kept = np.ones(len(form), bool)
+    kept[1:] = (form[1:] != form[:-1]) | ~np.isin(form[1:], (57, 65, 97))
+    before = np.concatenate(([0], np.cumsum(kept)))
+    first, last = before[starts], before[ends]
+    shapes = form[kept].tobytes()
+    shape, opening = hash_words(shapes, first, last), hash_words(shapes, first, np.minimum(first + 3, last))
+    length, digits = ends - starts, np.concatenate(([0], np.cumsum(form == 57)))
+    digits = digits[ends] - digits[starts]
+    text = data.lower()
+    signs = np.append(np.flatnonzero((form == 58) | (form == 61)), len(form))
+    sign = signs[np.searchsorted(signs, starts)]
+    sets, name = sign < ends, np.zeros(len(starts), np.uint64)
+    name[sets] = hash_words(text, starts[sets], sign[sets])
+    # Shape and letters of the words around each one; zero where a text begins or ends.
+    whole = np.column_stack((shape, hash_words(text, starts, ends)))
+    inner = np.isin(np.arange(lo + 1, hi), rows, invert=True)[:, None]
+    last, coming = np.zeros_like(whole), np.zeros_like(whole)
+    last[1:], coming[:-1] = whole[:-1] * inner, whole[1:] * inner
+    counted = (np.minimum(length, 40) // 3, digits, 100 * (np.minimum(length, 60) // 4) + 10 * digits // length)
+    values = np.column_stack(
+        (
+            shape, mix(opening ^ counted[0].astype(np.uint64)), counted[1].astype(np.uint64), counted[2].astype(np.uint64), name,
+            last, coming[:, 0], mix(last[:, 0] ^ mix(shape)),
+        )
+    )
+    return (values[a - lo : b - lo] % np.uint64(_BUCKETS)).astype(np.int64) + _BUCKETS * np.arange(_TEMPLATES)
+
+
+def label_words(data: bytes, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, chains: np.ndarray, model: crf.Model) -> np.ndarray:
+    """The best label of each word (0: none, else kind number + 1)."""
+    labels = np.zeros(len(starts), np.int8)
+    bounds = np.append(chains, len(starts))
+    i = 0
+    while i < len(chains):
+        j = max(int(np.searchsorted(bounds, bounds[i] + _BLOCK_WORDS, "right")) - 1, i + 1)
+        a, b = int(bounds[i]), int(bounds[j])
+        scores, lengths = model.scores(word_features(data, starts, ends, rows, a, b)), np.diff(bounds[i : j + 1])
+        # A chain has no labels if none can gain by the steps to it and away from it.
+        steps = model.steps - model.steps[0, 0]
+        best = (scores[:, 1:] + steps[:, 1:].max(axis=0)).max(axis=1) + max(steps[1:, 0].max(), 0)
+        gains = best >= scores[:, 0]
+        open_ = np.logical_or.reduceat(gains, bounds[i:j] - a)
+        chosen = np.repeat(open_, lengths)
+        labels[a:b][chosen] = crf.viterbi(scores[chosen], lengths[open_], model.steps)
+        i = j
+    return labels
+
+
+def labelled_sentences(n: int = 2000) -> pd.DataFrame:
     """A small table of made-up sentences: ``text`` and ``spans``, a list of (kind, start, end).
 
     Values are drawn by a fixed rule, so the table is the same every time.
@@ -134,6 +162,7 @@ def labelled_sentences(n: int = 600) -> pd.DataFrame:
     word = lambda: "".join(draw.choice(("an", "or", "li", "te", "so", "mu", "ra", "de", "qui", "bo")) for _ in range(draw.randint(1, 4)))
     code = lambda k: "".join(draw.choice("0123456789abcdef") for _ in range(k))
     capitals = lambda k: "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(k))
+    names = ("password", "Password", "passwd", "pwd", "secret", "token", "api_key", "passphrase")
     makers = {
         "email": (lambda: f"{word()}.{digits(2)}@{word()}.example.com", lambda: f"{word()}_{word()}@{word()}{digits(1)}.example.org"),
         "ip": (lambda: ".".join(str(draw.randint(1, 255)) for _ in range(4)),),
@@ -148,6 +177,8 @@ def labelled_sentences(n: int = 600) -> pd.DataFrame:
             lambda: f'token = "{code(40)}"',
             lambda: f"api_key: {code(32)}",
             lambda: f"AKIA{capitals(16)}",
+            *4 * (lambda: f"{draw.choice(names)}{draw.choice(('=', ':'))}{word()}{word()}{word()}",),
+            *4 * (lambda: f"{draw.choice(names)}{draw.choice((' = ', ': '))}{word()}{word()}{word()}",),
         ),
     }
     # Numbers that name nobody.
@@ -156,19 +187,24 @@ def labelled_sentences(n: int = 600) -> pd.DataFrame:
         lambda: f"{draw.randint(1900, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}", lambda: f"{draw.randint(10, 23)}:{draw.randint(10, 59)}",
         lambda: f"{word()}{digits(1)}", lambda: f"{digits(2)}%", lambda: f"{digits(1)}.{digits(1)}.{digits(1)}", lambda: f"${digits(3)}",
         lambda: f"({digits(1)})", lambda: f"{digits(2)}-{digits(2)}", lambda: f"{word().upper()}-{digits(2)}", lambda: f"#{digits(4)}",
+        lambda: f"{word()}={word()}", lambda: f"{word()}: {word()}{word()}", lambda: f"{word()} = {word()}{word()}",
+        lambda: f"{draw.choice(names)} {word()}", lambda: f"{word()}{word()}{word()}", lambda: f"{word()}_{word()}", lambda: "=", lambda: "|",
     )
     rows = []
     for _ in range(n):
-        text, spans = word().capitalize(), []
+        text, spans = draw.choice(("", word().capitalize() + " ")), []
+        # Some texts have signs strewn after their words.
+        strewn = draw.random() < 0.2
+        sign = lambda: 3 * draw.choice("%*&$#!|") if strewn else draw.choice(("", "", "", "", ",", "."))
         for _ in range(draw.randint(2, 5)):
-            text += "".join(f" {word()}" for _ in range(draw.randint(1, 4))) + " "
+            text += "".join(f"{word()}{sign()} " for _ in range(draw.choice((0, 1, 2, 4, 6))))
             if draw.random() < 0.5:
                 kind = draw.choice(KINDS)
                 value = draw.choice(makers[kind])()
                 spans.append((kind, len(text), len(text) + len(value)))
-                text += value + draw.choice(("", "", "", ".", ","))
+                text += value + sign() + " "
             else:
-                text += draw.choice(plain)() + draw.choice(("", "", ".", ","))
+                text += draw.choice(plain)() + sign() + " "
         rows.append((text, spans))
     return pd.DataFrame(rows, columns=["text", "spans"])
 
@@ -177,17 +213,18 @@ def fit_shapes(labelled: pd.DataFrame | None = None) -> crf.Model:
     """Learn word labels (0: none, else kind number + 1) from a labelled table, by default the built-in one."""
     labelled = labelled_sentences() if labelled is None else labelled
     batch = pa.RecordBatch.from_pydict({"text": pa.array(labelled["text"], pa.string())})
-    features, labels, runs, done = [], [], [], 0
+    features, labels, chains, done = [], [], [], 0
     for _, data, offsets in slices(batch, "text"):
-        row, start, end, found, lengths = marked_words(data, offsets)
+        starts, ends, rows = words(data, offsets, _CLASS)
         points = code_point_offsets(data)
-        for r, a, b in zip(row.tolist(), start.tolist(), end.tolist()):
+        row = np.searchsorted(rows, np.arange(len(starts)), "right") - 1
+        for r, a, b in zip(row.tolist(), starts.tolist(), ends.tolist()):
             a, b = points[a] - points[offsets[r]], points[b] - points[offsets[r]]
             labels.append(next((KINDS.index(k) + 1 for k, s, e in labelled["spans"].iloc[done + r] if s < b and a < e), 0))
-        features.append(found)
-        runs.append(lengths)
+        features.append(word_features(data, starts, ends, rows, 0, len(starts)))
+        chains.append(np.diff(np.append(chain_starts(data, starts, rows), len(starts))))
         done += len(offsets) - 1
-    return crf.fit(np.concatenate(features), np.array(labels), np.concatenate(runs), N_FEATURES, len(KINDS) + 1, rounds=80)
+    return crf.fit(np.concatenate(features), np.array(labels), np.concatenate(chains), N_FEATURES, len(KINDS) + 1, rounds=80, rate=0.3)
 
 
 def plausible(kind: int, value: str) -> bool:
@@ -201,51 +238,55 @@ def plausible(kind: int, value: str) -> bool:
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     if KINDS[kind] == "phone":
         return 7 <= len(digits) <= 15
-    return len(value) >= 8
+    # A key, or a name and what it is set to.
+    return len(value) >= 8 and bool(digits or _ASSIGNED.search(value))
 
 
+_ASSIGNED = re.compile(r"[=:]\s*\S{6}")
 _EDGES = " .,;:!?()[]{}<>\"'"
 
 
 def find_spans(data: bytes, offsets: np.ndarray, model: crf.Model) -> dict[int, list[tuple[int, int, int, bool]]]:
     """Spans (kind number, start, end, by pattern) in code points, for the rows that have any."""
-    row, start, end, features, runs = marked_words(data, offsets)
-    if not len(row):
+    start, end, rows = words(data, offsets, _CLASS)
+    if not len(start):
         return {}
-    labels = crf.viterbi(model.scores(features), runs, model.steps)
-    points = code_point_offsets(data)
-    found, new = {}, np.zeros(len(row), bool)
-    new[np.cumsum(runs) - runs] = True
-    cuts = np.searchsorted(row, np.unique(row))
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(row)]):
-        r = int(row[a])
+    chains = chain_starts(data, start, rows)
+    labels = label_words(data, start, end, rows, chains, model)
+    # Runs of words with the same label, as first and last word.
+    new = np.ones(len(labels) + 1, bool)
+    new[1:-1] = np.diff(labels) != 0
+    new[chains] = True
+    edges = np.flatnonzero(new)
+    chosen = labels[edges[:-1]] > 0
+    first, last = edges[:-1][chosen], edges[1:][chosen]
+    cuts = np.searchsorted(first, rows)
+    # Whatever a pattern matches holds a digit or an at sign.
+    signs = np.concatenate(([0], np.cumsum(_SIGNS[np.frombuffer(data, np.uint8)])))[offsets]
+    points, found = code_point_offsets(data), {}
+    for r in np.flatnonzero((np.diff(signs) > 0) | (np.diff(cuts) > 0)).tolist():
         text, base = data[offsets[r] : offsets[r + 1]].decode(), int(points[offsets[r]])
         spans = [(*s, True) for s in pattern_spans(text)]
         taken = sorted((s[1], s[2]) for s in spans)
-        begins, i = np.array([t[0] for t in taken], np.int64), a
+        begins = np.array([t[0] for t in taken], np.int64)
         reach = np.maximum.accumulate([t[1] for t in taken]) if taken else begins
-        while i < b:
-            j = i + 1
-            while j < b and not new[j] and labels[j] == labels[i]:
-                j += 1
-            if labels[i]:
-                kind = int(labels[i]) - 1
-                # A run of words is one item, or else each word may be one.
-                for parts in ([(i, j)], [(k, k + 1) for k in range(i, j)] if j - i > 1 else []):
-                    more = []
-                    for first, last in parts:
-                        s, e = int(points[start[first]]) - base, int(points[end[last - 1]]) - base
-                        while s < e and text[s] in _EDGES and text[s] != "(":
-                            s += 1
-                        while s < e and text[e - 1] in _EDGES:
-                            e -= 1
-                        earlier = int(np.searchsorted(begins, e))
-                        if (not earlier or reach[earlier - 1] <= s) and plausible(kind, text[s:e]):
-                            more.append((kind, s, e, False))
-                    if more:
-                        spans += more
-                        break
-            i = j
+        for i, j in zip(first[cuts[r] : cuts[r + 1]].tolist(), last[cuts[r] : cuts[r + 1]].tolist()):
+            kind = int(labels[i]) - 1
+            # A run of words is one item, or else each word may be one.
+            for parts in ([(i, j)], [(k, k + 1) for k in range(i, j)] if j - i > 1 else []):
+                more = []
+                for a, b in parts:
+                    s, e = int(points[start[a]]) - base, int(points[end[b - 1]]) - base
+                    while s < e and text[s] in _EDGES and text[s] != "(":
+                        s += 1
+                    while s < e and text[e - 1] in _EDGES:
+                        e -= 1
+                    earlier = int(np.searchsorted(begins, e))
+                    if (not earlier or reach[earlier - 1] <= s) and plausible(kind, text[s:e]):
+                        more.append((kind, s, e, False))
+                if more:
+                    spans += more
+                    break
         if spans:
             found[r] = sorted(spans)
     return found

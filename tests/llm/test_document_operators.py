@@ -92,6 +92,20 @@ def test_personal_data_is_found_and_masked(spark):
     ]
 
 
+def test_passwords_of_letters_are_found(spark):
+    # Passwords here are made up for the test.
+    prose_ = "the password is required to log in, size=large colour: greenish\n" * 40
+    rows = [
+        (1, "so password=swordfish now"), (2, "login: admin\npassword: correcthorse\nbye"), (3, "token = swordfishes, and more"),
+        (4, prose_), (5, prose_.replace("\n", " ") + "passwd:letmeinnow"),
+    ]
+    found = {r.id: [(s.kind, dict(rows)[r.id][s.start : s.end]) for s in r.spans] for r in find_personal_data(table(spark, rows)).collect()}
+    assert found == {
+        1: [("secret", "password=swordfish")], 2: [("secret", "password: correcthorse")], 3: [("secret", "token = swordfishes")],
+        4: [], 5: [("secret", "passwd:letmeinnow")],
+    }
+
+
 def test_random_field_matches_enumeration():
     draw = np.random.default_rng(2)
     scores, steps, lengths = draw.normal(size=(5, 3)), draw.normal(size=(3, 3)), np.array([1, 0, 4])
