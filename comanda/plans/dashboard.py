@@ -19,7 +19,7 @@ from comanda.operators.cleaning import clean_orders, clean_users, unique_rows
 from comanda.operators.model import Star, dim_date, dim_restaurants, dim_users, fact_orders
 from comanda.operators.relational import filter_status, sort_by_group_measure, sort_by_measure
 from comanda.plans.warehouse import NAMESPACE, published_version, read_star
-from comanda.session import fresh_path
+from comanda.session import dealt, fresh_path
 from comanda.sources.parts import read_parts, replace_parts
 from comanda.sources.raw import read_orders, read_restaurants, read_users
 from comanda.sources.tables import name_tables
@@ -62,9 +62,9 @@ def order_cube(totals: DataFrame, dim_usuarios: DataFrame, dim_restaurantes: Dat
     has one state, buyers are only told apart within states, and the states' numbers
     add up to the totals.
     """
-    own = totals.join(dim_usuarios.select("usuario_id", "usuario_estado"), "usuario_id").join(
-        dim_restaurantes.select("restaurante_id", "tipo_culinaria"), "restaurante_id"
-    )
+    own = totals.join(dim_restaurantes.select("restaurante_id", "tipo_culinaria"), "restaurante_id")
+    # Each row becomes four below.  With all of a buyer's in one task, only sums over buyers are shuffled.
+    own = dealt(own, 4 * totals.count(), "usuario_id").join(dim_usuarios.select("usuario_id", "usuario_estado"), "usuario_id")
     sums = [F.sum("n").alias("n"), F.sum("cents").alias("cents")]
     buyers = own.groupBy("mes", "tipo_culinaria", "usuario_id", "usuario_estado").agg(*sums)
 
