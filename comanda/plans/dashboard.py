@@ -45,7 +45,7 @@ def refresh_totals(spark: SparkSession, fact: DataFrame, store_dir: str) -> Data
     gone = set(kept) - set(found)
     if changed or gone or not kept:
         rows = filter_status(fact).where(month_start("tempo_id").cast("string").isin(changed))
-        totals = rows.groupBy(month, "usuario_id", "restaurante_id").agg(
+        totals = dealt(rows, fact.count(), "usuario_id", "restaurante_id").groupBy(month, "usuario_id", "restaurante_id").agg(
             F.count("*").alias("n"), F.sum(cents_as_long("valor_total")).alias("cents")
         )
         replace_parts(totals, f"{store_dir}/totais", "mes", emptied=lambda m: m in changed or m in gone)
@@ -139,7 +139,8 @@ def publish_dashboard(spark: SparkSession, warehouse_dir: str, namespace: str =
 
 def _source_datasets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The tables over all valid orders of a source folder; its keys aren't checked, as reports count every order row."""
-    orders = unique_rows(clean_orders(read_orders(spark, source_dir)))
+    found = read_orders(spark, source_dir)
+    orders = unique_rows(dealt(clean_orders(found), found.count(), "id_pedido", "id_usuario"))
     restaurants, users = read_restaurants(spark, source_dir), clean_users(read_users(spark, source_dir))
     warehouse_dir = fresh_path(spark, "painel")
     fact_orders(orders).write.parquet(f"{warehouse_dir}/estrela/fato_pedidos")

@@ -28,3 +28,14 @@ def test_cube_keeps_a_buyers_rows_in_one_small_part(spark, small_parts):
     cube = dashboard.order_cube(totals, users, restaurants)
     assert "hashpartitioning(usuario_id" in plan(cube) and ", 40), REPARTITION_BY_NUM" in plan(cube)
     assert {(r.n_pedidos, r.compradores) for r in cube.collect()} == {(1000, 50)}
+
+
+def test_totals_are_summed_in_small_parts(spark, monkeypatch, tmp_path):
+    dealt = []
+    monkeypatch.setattr(dashboard, "dealt", lambda df, rows, *keys: dealt.append((rows, keys)) or df)
+    fact = spark.range(3).selectExpr(
+        "id as pedido_id", "1L as usuario_id", "2L as restaurante_id", "date'2026-01-05' as tempo_id",
+        "cast(5 as decimal(18,2)) as valor_total", "'Entregue' as status",
+    )
+    assert [r.n for r in dashboard.refresh_totals(spark, fact, str(tmp_path)).collect()] == [3]
+    assert dealt == [(3, ("usuario_id", "restaurante_id"))]
