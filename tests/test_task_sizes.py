@@ -39,3 +39,10 @@ def test_totals_are_summed_in_small_parts(spark, monkeypatch, tmp_path):
     )
     assert [r.n for r in dashboard.refresh_totals(spark, fact, str(tmp_path)).collect()] == [3]
     assert dealt == [(3, ("usuario_id", "restaurante_id"))]
+
+
+def test_pagerank_steps_leave_no_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    edges = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3)], "u long, r long")
+    scores = {r.r: r.score for r in bipartite_pagerank(edges, "u", "r").collect()}
+    assert scores[1] == pytest.approx(scores[3]) and scores[2] > scores[1]
