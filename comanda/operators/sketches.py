@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.session import dealt
+
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.02, name: str = "n") -> DataFrame:
     """HyperLogLog++ estimate of distinct ``col`` values per ``keys`` (relative std. error ``rsd``).
 
-    The sketches merge across tasks, so a key with a huge share of rows
-    costs one small sketch per task.
+    A sketch takes some kilobytes however few values it has seen, so rows are
+    dealt by key first: a task holds the sketches of its own keys, not of all.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
+    return dealt(df, df.count(), *keys).groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
 
 
 def approx_quantiles(

@@ -46,3 +46,10 @@ def test_pagerank_steps_leave_no_checkpoints(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3)], "u long, r long")
     scores = {r.r: r.score for r in bipartite_pagerank(edges, "u", "r").collect()}
     assert scores[1] == pytest.approx(scores[3]) and scores[2] > scores[1]
+
+
+def test_a_task_holds_the_sketches_of_its_own_keys(spark, small_parts):
+    rows = spark.range(2000).selectExpr("id % 500 as k", "id as v")
+    found = approx_distinct(rows, ["k"], "v")
+    assert found.rdd.getNumPartitions() == 20
+    assert {r.n for r in found.collect()} == {4}
