@@ -53,3 +53,11 @@ def test_a_task_holds_the_sketches_of_its_own_keys(spark, small_parts):
     found = approx_distinct(rows, ["k"], "v")
     assert found.rdd.getNumPartitions() == 20
     assert {r.n for r in found.collect()} == {4}
+
+
+def test_components_deal_their_links(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr("comanda.operators.graph.dealt", lambda df, rows, *keys: dealt.append((rows, keys)) or df)
+    found = components(spark.createDataFrame([(1, 2), (2, 3), (2, 3), (5, 6)], "a long, b long"), "a", "b")
+    assert {(r.node, r.component) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)}
+    assert dealt[0] == (4, ("node", "near"))
