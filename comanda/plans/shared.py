@@ -16,7 +16,7 @@ from comanda.functions.validity import is_valid_amount
 from comanda.operators.cleaning import clean_users, unique_rows
 from comanda.operators.model import Star, dim_date, dim_restaurants, dim_users, fact_orders
 from comanda.plans.warehouse import NAMESPACE, ORDER_COLUMNS, WarehouseKeyViolation, classify_orders, publish_star, write_star
-from comanda.session import fresh_path, stored
+from comanda.session import dealt, fresh_path, stored
 from comanda.sources.raw import read_orders, read_restaurants, read_users
 from comanda.sources.tables import name_tables
 
@@ -30,7 +30,8 @@ def sort_out_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame)
     ``classify_orders``; ``usuario_desconhecido`` and ``restaurante_desconhecido``
     for ids without a row in the lists.  A null user or restaurant is no reason.
     """
-    rows = classify_orders(unique_rows(orders.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)))
+    valid = orders.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
+    rows = classify_orders(unique_rows(dealt(valid, orders.count(), "id_pedido", "id_usuario")))
     known_users = users.select(F.col("id_usuario").alias("_usuario")).distinct()
     known_restaurants = restaurants.select(F.col("id_restaurante").alias("_restaurante")).distinct()
     joined = rows.join(known_users, F.col("id_usuario") == F.col("_usuario"), "left").join(

@@ -61,3 +61,9 @@ def test_components_deal_their_links(spark, monkeypatch):
     found = components(spark.createDataFrame([(1, 2), (2, 3), (2, 3), (5, 6)], "a long, b long"), "a", "b")
     assert {(r.node, r.component) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)}
     assert dealt[0] == (4, ("node", "near"))
+
+
+def test_order_rows_are_compared_in_small_parts(spark, small_dir, small_parts):
+    orders = read_orders(spark, small_dir)
+    parts = -(-orders.count() // 100)
+    assert f", {parts}), REPARTITION_BY_NUM" in plan(shared.sort_out_orders(orders, read_users(spark, small_dir), read_restaurants(spark, small_dir)))
