@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from comanda.plans.inputs import order_fact, resolve_as_of, users_dim
 from comanda.plans.sql import VALID_ORDERS_SQL
-from comanda.session import fresh_path
+from comanda.session import dealt, fresh_path
 from comanda.sources.parts import read_parts, replace_parts
+from comanda.sources.raw import read_orders
 
 # A sketch of 2**14 places errs by less than 1% (one standard deviation).
 SKETCH_BITS = 14
@@ -62,7 +63,8 @@ def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
     the data, but not as an end.
     """
     fact = order_fact(spark, source_dir, with_time=True, distinct=False)
-    days = fact.where(F.col("usuario_id").isNotNull()).select("usuario_id", "tempo_id").distinct()
+    days = fact.where(F.col("usuario_id").isNotNull()).select("usuario_id", "tempo_id")
+    days = dealt(days, read_orders(spark, source_dir).count(), "usuario_id").distinct()
     # A user has at most one row a day here.
     following = F.lead("tempo_id").over(Window.partitionBy("usuario_id").orderBy("tempo_id"))
     waits = days.select("usuario_id", "tempo_id", following.alias("next"))

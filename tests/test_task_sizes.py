@@ -67,3 +67,8 @@ def test_order_rows_are_compared_in_small_parts(spark, small_dir, small_parts):
     orders = read_orders(spark, small_dir)
     parts = -(-orders.count() // 100)
     assert f", {parts}), REPARTITION_BY_NUM" in plan(shared.sort_out_orders(orders, read_users(spark, small_dir), read_restaurants(spark, small_dir)))
+
+
+def test_order_dates_are_dealt_by_buyer(spark, small_dir, small_parts):
+    parts = -(-read_orders(spark, small_dir).count() // 100)
+    assert f", {parts}), REPARTITION_BY_NUM" in plan(activity.time_to_next_order(spark, small_dir))
