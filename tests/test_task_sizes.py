@@ -72,3 +72,8 @@ def test_order_rows_are_compared_in_small_parts(spark, small_dir, small_parts):
 def test_order_dates_are_dealt_by_buyer(spark, small_dir, small_parts):
     parts = -(-read_orders(spark, small_dir).count() // 100)
     assert f", {parts}), REPARTITION_BY_NUM" in plan(activity.time_to_next_order(spark, small_dir))
+
+
+def test_recommendations_read_the_orders_once(spark, small_dir):
+    found = plan(models.restaurant_recommendations(spark, small_dir))
+    assert "pedidos.parquet" not in found and "data_pedido" not in found
