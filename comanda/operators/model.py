@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.money import to_cents
 from comanda.functions.time import date_key, date_parts, weekday_name
+from comanda.session import dealt
 
 VIOLATION_COLUMNS = ("table_name", "column_name", "kind", "key_value", "n_rows")
 
@@ -90,10 +91,11 @@ def fact_orders(raw_orders: DataFrame) -> DataFrame:
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     """Key values held by more than one row, plus NULL keys: ``key, n_rows``.
 
-    A grouped count with partial aggregation; only violations leave the
-    aggregate, so the result is small when the key is healthy.
+    A grouped count; only violations leave the
+    aggregate, so the result is small when the key is healthy.  Nearly every row
+    has a key of its own, so ``df`` (stored rows, which are cheap to count) is dealt by it.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = dealt(df, df.count(), key).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(
         F.col(key), F.col("n_rows").cast("bigint").alias("n_rows")
     )

@@ -77,3 +77,7 @@ def test_order_dates_are_dealt_by_buyer(spark, small_dir, small_parts):
 def test_recommendations_read_the_orders_once(spark, small_dir):
     found = plan(models.restaurant_recommendations(spark, small_dir))
     assert "pedidos.parquet" not in found and "data_pedido" not in found
+
+
+def test_keys_are_checked_in_small_parts(spark, small_parts):
+    assert check_primary_key(spark.range(2000), "id").rdd.getNumPartitions() == 20
