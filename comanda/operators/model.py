@@ -104,19 +104,16 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
 def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """Non-NULL foreign key values with no parent row: ``key, n_rows``.
 
-    The fact is counted per key first (map-side combine, so a hot key costs
-    one partial row per task) and only then anti-joined to the dimension's
-    keys, so the join sees one row per distinct key.  NULL keys pass.
+    Both tables' keys are dealt by key and counted together, so a task holds a
+    bounded number of them however many parents there are.  A key that very many
+    rows share keeps its task busy for longer, but takes no more memory.  NULL
+    keys pass.
     """
-    parent = dim.select(F.col(dim_key or key).alias(key)).distinct()
-    counts = (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    return counts.join(parent, key, "left_anti").select(
-        F.col(key), F.col("n_rows").cast("bigint").alias("n_rows")
-    )
+    children = fact.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("_parent"))
+    parents = dim.select(F.col(dim_key or key).alias(key), F.lit(True).alias("_parent"))
+    keys = dealt(children.unionByName(parents), fact.count() + dim.count(), key)
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"), F.bool_or("_parent").alias("_parent"))
+    return counts.where(~F.col("_parent")).select(F.col(key), F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
 def _pk_rows(df: DataFrame, table: str, key: str) -> DataFrame:

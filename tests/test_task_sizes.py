@@ -6,7 +6,7 @@ import pytest
 
 from comanda import session
 from comanda.operators.graph import bipartite_pagerank, components
-from comanda.operators.model import check_primary_key
+from comanda.operators.model import check_foreign_key, check_primary_key
 from comanda.operators.sketches import approx_distinct
 from comanda.plans import activity, dashboard, models, shared
 from comanda.sources.raw import read_orders, read_restaurants, read_users
@@ -81,3 +81,12 @@ def test_recommendations_read_the_orders_once(spark, small_dir):
 
 def test_keys_are_checked_in_small_parts(spark, small_parts):
     assert check_primary_key(spark.range(2000), "id").rdd.getNumPartitions() == 20
+
+
+def test_orphans_are_found_in_small_parts(spark, small_parts):
+    fact = spark.range(2000).selectExpr("nullif(id % 1000, 0) as u")
+    # User 5 is missing, 10 to 19 are listed twice.
+    users = spark.range(990).selectExpr("nullif(id, 5) as id").union(spark.range(10, 20))
+    orphans = check_foreign_key(fact, users, "u", "id")
+    assert orphans.rdd.getNumPartitions() == 30
+    assert sorted(tuple(r) for r in orphans.collect()) == [(5, 2), *((u, 2) for u in range(990, 1000))]
