@@ -88,36 +88,39 @@ def fact_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def check_primary_key(df: DataFrame, key: str) -> DataFrame:
+def check_primary_key(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """Key values held by more than one row, plus NULL keys: ``key, n_rows``.
 
     A grouped count; only violations leave the
     aggregate, so the result is small when the key is healthy.  Nearly every row
-    has a key of its own, so ``df`` (stored rows, which are cheap to count) is dealt by it.
+    has a key of its own, so ``df`` is dealt by it.  ``rows`` is its size, which is
+    counted if not given.
     """
-    counts = dealt(df, df.count(), key).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = dealt(df, df.count() if rows is None else rows, key).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(
         F.col(key), F.col("n_rows").cast("bigint").alias("n_rows")
     )
 
 
-def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+def check_foreign_key(
+    fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None, rows: int | None = None
+) -> DataFrame:
     """Non-NULL foreign key values with no parent row: ``key, n_rows``.
 
     Both tables' keys are dealt by key and counted together, so a task holds a
     bounded number of them however many parents there are.  A key that very many
     rows share keeps its task busy for longer, but takes no more memory.  NULL
-    keys pass.
+    keys pass.  ``rows`` is the size of both tables, which is counted if not given.
     """
     children = fact.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("_parent"))
     parents = dim.select(F.col(dim_key or key).alias(key), F.lit(True).alias("_parent"))
-    keys = dealt(children.unionByName(parents), fact.count() + dim.count(), key)
+    keys = dealt(children.unionByName(parents), fact.count() + dim.count() if rows is None else rows, key)
     counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"), F.bool_or("_parent").alias("_parent"))
     return counts.where(~F.col("_parent")).select(F.col(key), F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
-def _pk_rows(df: DataFrame, table: str, key: str) -> DataFrame:
-    viol = check_primary_key(df, key)
+def _pk_rows(df: DataFrame, table: str, key: str, rows: int) -> DataFrame:
+    viol = check_primary_key(df, key, rows)
     return viol.select(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("column_name"),
@@ -127,8 +130,8 @@ def _pk_rows(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
-def _fk_rows(fact: DataFrame, table: str, dim: DataFrame, key: str) -> DataFrame:
-    orphans = check_foreign_key(fact, dim, key)
+def _fk_rows(fact: DataFrame, table: str, dim: DataFrame, key: str, rows: int) -> DataFrame:
+    orphans = check_foreign_key(fact, dim, key, rows=rows)
     return orphans.select(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("column_name"),
@@ -144,18 +147,15 @@ def star_violations(star: Star, foreign_keys: Sequence[tuple[str, str]] | None =
     Primary keys: ``restaurante_id``, ``usuario_id``, ``tempo_id`` and
     ``pedido_id``.  Foreign keys of the fact: user and restaurant (the date
     key always has its parent, since the date dimension is derived from the
-    fact's own dates).
+    fact's own dates).  Each table is counted once for all of its checks.
     """
-    parts = [
-        _pk_rows(star.dim_restaurantes, "dim_restaurantes", "restaurante_id"),
-        _pk_rows(star.dim_usuarios, "dim_usuarios", "usuario_id"),
-        _pk_rows(star.dim_tempo, "dim_tempo", "tempo_id"),
-        _pk_rows(star.fato_pedidos, "fato_pedidos", "pedido_id"),
-    ]
+    tables = star.tables()
+    sizes = {name: df.count() for name, df in tables.items()}
+    pks = {"dim_restaurantes": "restaurante_id", "dim_usuarios": "usuario_id", "dim_tempo": "tempo_id", "fato_pedidos": "pedido_id"}
+    parts = [_pk_rows(tables[name], name, key, sizes[name]) for name, key in pks.items()]
     fks = foreign_keys or (("usuario_id", "dim_usuarios"), ("restaurante_id", "dim_restaurantes"))
-    dims = star.tables()
     for key, dim_name in fks:
-        parts.append(_fk_rows(star.fato_pedidos, "fato_pedidos", dims[dim_name], key))
+        parts.append(_fk_rows(star.fato_pedidos, "fato_pedidos", tables[dim_name], key, sizes["fato_pedidos"] + sizes[dim_name]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

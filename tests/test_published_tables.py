@@ -5,6 +5,7 @@ import decimal
 
 import pytest
 
+from comanda.operators.model import star_violations
 from comanda.plans import dashboard, shared, warehouse
 from comanda.session import fresh_path
 from fixture import ORDERS, write_sources
@@ -60,6 +61,15 @@ def test_orders_that_break_a_key_are_set_aside_with_the_reason(spark, tmp_path):
     ]
 
 
+def test_key_checks_count_each_table_once(spark, tmp_path, monkeypatch):
+    raw = warehouse.ingest(spark, write_sources(str(tmp_path / "s"), orders=ORDERS + [ORDERS[0], (20, 99, None, "2026-02-02 10:00:00", 5.0, "Entregue")])).raw
+    counted, count = [], type(raw.orders).count
+    monkeypatch.setattr(type(raw.orders), "count", lambda df: counted.append(df) or count(df))
+    found = {(r.column_name, r.kind, r.key_value, r.n_rows) for r in star_violations(warehouse.star_from_raw(raw)).collect()}
+    assert found == {("pedido_id", "duplicate_key", "1", 2), ("usuario_id", "orphan", "99", 1)}
+    assert len(counted) == 4
+
+
 def test_dashboard_is_stored_per_version(spark, tmp_path, monkeypatch):
     dw = str(tmp_path / "dw")
     warehouse.run_nightly(spark, write_sources(str(tmp_path / "a")), dw)
