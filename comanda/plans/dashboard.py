dashboard_cube: take the states' shares from the stored ranking

Symptom: The dashboard's ranking of restaurants was worked out twice, the second time only to sum it up by state.
Evidence: Over 4.7 million orders, 46.0 million rows were read and 488 MB shuffled in 71 stages; each ranking read all monthly totals and shuffled them by buyer and restaurant, then again by buyer.
Fix: The shares are summed from the ranking just stored. The ranking joins the totals to the buyers without that first grouping, and the digests of the months also give the number of orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 929 s, shuffle 4.90 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.05 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 5163 -> 3781 s, shuffle 30.98 -> 22.04 GB, spill 0.43 -> 0.00 GB, read 21.20 -> 18.74 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 979 -> 1013 MB; with hot keys, at 1 GB of input CPU 980 -> 772 s, shuffle 4.34 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.82 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -38,14 +38,15 @@ def refresh_totals(spark: SparkSession, fact: DataFrame, store_dir: str) -> Data
     month, row = month_start("tempo_id").alias("mes"), F.xxhash64(*sorted(fact.columns))
     digest = F.concat_ws("/", F.count("*"), F.bit_xor(row), F.sum(F.shiftrightunsigned(row, 32)))
     # One row a month.
-    found = {str(r.mes): r.digest for r in fact.groupBy(month).agg(digest.alias("digest")).collect()}
+    months = fact.groupBy(month).agg(F.count("*").alias("n"), digest.alias("digest")).collect()
+    found = {str(r.mes): r.digest for r in months}
     kept = read_parts(spark, f"{store_dir}/resumos")
     kept = {} if kept is None else {r.mes: r.digest for r in kept.collect()}
     changed = sorted(m for m in found if found[m] != kept.get(m))
     gone = set(kept) - set(found)
     if changed or gone or not kept:
         rows = filter_status(fact).where(month_start("tempo_id").cast("string").isin(changed))
-        totals = dealt(rows, fact.count(), "usuario_id", "restaurante_id").groupBy(month, "usuario_id", "restaurante_id").agg(
+        totals = dealt(rows, sum(r.n for r in months), "usuario_id", "restaurante_id").groupBy(month, "usuario_id", "restaurante_id").agg(
             F.count("*").alias("n"), F.sum(cents_as_long("valor_total")).alias("cents")
         )
         replace_parts(totals, f"{store_dir}/totais", "mes", emptied=lambda m: m in changed or m in gone)
@@ -90,9 +91,8 @@ def _tables(totals: DataFrame, star: Star) -> dict[str, DataFrame]:
     money = cents_to_money("cents").alias("faturamento_total")
     kpis = totals.agg(*sums).select(F.coalesce("n", F.lit(0)).alias("total_pedidos"), money)
     cuisines = totals.groupBy("restaurante_id").agg(*sums).join(star.dim_restaurantes, "restaurante_id").groupBy("tipo_culinaria").agg(*sums)
-    pairs = totals.groupBy("usuario_id", "restaurante_id").agg(*sums)
-    pairs = pairs.join(star.dim_usuarios, "usuario_id").join(star.dim_restaurantes, "restaurante_id")
-    ranking = pairs.groupBy("usuario_estado", "restaurante_nome").agg(*sums).select("usuario_estado", "restaurante_nome", money)
+    placed = totals.join(star.dim_usuarios, "usuario_id").join(star.dim_restaurantes, "restaurante_id")
+    ranking = placed.groupBy("usuario_estado", "restaurante_nome").agg(*sums).select("usuario_estado", "restaurante_nome", money)
     return {
         "kpis": kpis.select(
             "*", format_brl("faturamento_total").alias("faturamento_brl"), format_amount("faturamento_total").alias("faturamento_texto")
@@ -103,7 +103,6 @@ def _tables(totals: DataFrame, star: Star) -> dict[str, DataFrame]:
         "ranking_estados": sort_by_group_measure(
             ranking.select("*", format_amount("faturamento_total").alias("faturamento_texto")), "usuario_estado", "faturamento_total"
         ),
-        "participacao_estados": revenue_share_by_state(ranking),
         "cubo": order_cube(totals, star.dim_usuarios, star.dim_restaurantes),
     }
 
@@ -122,6 +121,9 @@ def dashboard_datasets(spark: SparkSession, version_dir: str, store_dir: str) ->
         folder = f"{version_dir}/painel/{uuid.uuid4().hex}"
         for name, df in _tables(refresh_totals(spark, star.fato_pedidos, store_dir), star).items():
             df.write.parquet(f"{folder}/{name}")
+        # The states' shares follow from the stored ranking, which is far smaller than the totals.
+        ranking = spark.read.parquet(f"{folder}/ranking_estados")
+        revenue_share_by_state(ranking).write.parquet(f"{folder}/participacao_estados")
         record_version(spark, log, folder)
     return {name: spark.read.parquet(f"{folder}/{name}") for name in TABLES}
 

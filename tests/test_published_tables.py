@@ -91,6 +91,28 @@ def test_dashboard_is_stored_per_version(spark, tmp_path, monkeypatch):
     assert dashboard.publish_dashboard(spark, dw)["kpis"].first().total_pedidos == 9
 
 
+def test_state_shares_come_from_the_stored_ranking(spark, tmp_path, monkeypatch):
+    read, share = [], dashboard.revenue_share_by_state
+    monkeypatch.setattr(dashboard, "revenue_share_by_state", lambda ranking: read.extend(ranking.inputFiles()) or share(ranking))
+    counted = []
+    monkeypatch.setattr(dashboard, "dealt", lambda df, rows, *keys: counted.append(rows) or df)
+    dw = str(tmp_path / "dw")
+    # Orders of a null or unknown user or restaurant count in the key figures only; the user without a state has no share.
+    star = warehouse.star_from_raw(warehouse.ingest(spark, write_sources(str(tmp_path / "s"), orders=[
+        *ORDERS, (20, None, 1, "2026-02-02 10:00:00", 5.0, "Entregue"), (21, 99, 1, "2026-02-02 10:00:00", 5.0, "Entregue"), (22, 1, None, "2026-02-02 10:00:00", 5.0, "Entregue"),
+    ])).raw)
+    version, _ = warehouse.write_star(spark, star, dw)
+    tables = dashboard.dashboard_datasets(spark, version, f"{dw}/painel")
+    assert read and all("/ranking_estados/" in name for name in read)
+    assert counted[0] == 15
+    assert tables["kpis"].first().faturamento_total == D("1550.01")
+    assert {(r.usuario_estado, r.faturamento_total, r.share) for r in tables["participacao_estados"].collect()} == {
+        ("SP", D("310.01"), 0.205303), ("RJ", D("1200.00"), 0.794697),
+    }
+    ranking = [(r.usuario_estado, r.restaurante_nome, r.faturamento_total) for r in tables["ranking_estados"].collect()]
+    assert len(ranking) == 7 and {("SP", "Casa Azul", D("100.00")), (None, "Forno", D("25.00"))} <= set(ranking)
+
+
 def test_dashboard_totals_forget_vanished_months(spark, tmp_path):
     store = str(tmp_path / "store")
     fact = lambda days: spark.createDataFrame([(i, 1, 1, dt.date.fromisoformat(d), D("2.50"), "Entregue") for i, d in enumerate(days)], "pedido_id long, usuario_id long, restaurante_id long, tempo_id date, valor_total decimal(18,2), status string")
