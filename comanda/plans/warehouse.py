@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -456,15 +457,19 @@ def merge_into(spark: SparkSession, batch: DataFrame, table_dir: str, range_widt
     """
     incoming = batch.where(is_valid_amount("valor_total")).select(*ORDER_COLUMNS)
     incoming = incoming.withColumn(RANGE_COL, order_range(range_width))
-    # One value for each million order numbers.
-    touched = {str(r[0]) for r in incoming.select(RANGE_COL).distinct().collect()}
+
+    @cache
+    def touched() -> set[str]:
+        """Ranges of the delivery, a value for each million order numbers; a table without parts never asks for them."""
+        return {str(r[0]) for r in incoming.select(RANGE_COL).distinct().collect()}
+
     rows = incoming
     for name in MERGE_TABLES:
-        old = read_parts(spark, f"{table_dir}/{name}", touched.__contains__)
+        old = read_parts(spark, f"{table_dir}/{name}", lambda part: part in touched())
         rows = rows if old is None else rows.unionByName(old.select(*ORDER_COLUMNS, RANGE_COL))
     classified = stored(classify_orders(unique_rows(rows)), "merge/classified")
     for name in MERGE_TABLES:
-        replace_parts(classified.where(F.col("destino") == name), f"{table_dir}/{name}", RANGE_COL, emptied=touched.__contains__)
+        replace_parts(classified.where(F.col("destino") == name), f"{table_dir}/{name}", RANGE_COL, emptied=lambda part: part in touched())
     return merge_table(spark, table_dir, "quarentena").unionByName(merge_table(spark, table_dir, "pedidos"))
 
 

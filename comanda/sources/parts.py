@@ -60,8 +60,9 @@ def replace_parts(df: DataFrame, table_dir: str, part: str, emptied: Callable[[s
     before = current_parts(spark, table_dir)
     turn = max([0, *(t for _, _, t in before.values())]) + 1
     schema = df.schema.json()
-    found = spark.read.schema(T.StructType([*df.schema.fields, T.StructField(_PART, T.StringType())])).parquet(folder)
-    written = [r[0] for r in found.select(_PART).distinct().collect()]
+    # One row a file: its folder is named after the part, so the rows aren't read again to find it.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    written = [r[0] for r in files.select(F.regexp_extract("path", f"/{_PART}=([^/]*)/[^/]*$", 1)).distinct().collect()]
     entries = [(turn, value, f"{folder}/{_PART}={value}", schema) for value in written]
     entries += [(turn, value, None, schema) for value in before if value not in set(written) and emptied(value)]
     if not before and not entries:

@@ -122,6 +122,18 @@ def test_dashboard_totals_forget_vanished_months(spark, tmp_path):
     assert dashboard.refresh_totals(spark, fact([]), store).count() == 0
 
 
+def test_merge_reads_the_rows_again_only_to_find_stored_ranges(spark, tmp_path, monkeypatch):
+    orders = spark.read.parquet(f"{write_sources(str(tmp_path / 's'), orders=[*ORDERS, ORDERS[0], (None, 1, 1, '2026-02-02 10:00:00', 5.0, 'x')])}/pedidos.parquet")
+    listed, distinct = [], type(orders).distinct
+    monkeypatch.setattr(type(orders), "distinct", lambda df: listed.append(df._jdf.queryExecution().analyzed().toString()) or distinct(df))
+    scans = lambda: sum("Relation" in plan and "parquet" in plan for plan in listed)
+    table = str(tmp_path / "merge")
+    rows = lambda: sorted((tuple(r) for r in warehouse.merge_into(spark, orders, table).collect()), key=repr)
+    first = rows()
+    assert (len(first), scans()) == (13, 0)
+    assert (rows(), scans()) == (first, 1)
+
+
 def test_merge_writes_two_tables(spark, tmp_path):
     rows = [(1, 1, 1, "2026-02-02 10:00:00", 10.0, "Entregue"), (2, 1, 1, "not-a-date", 10.0, "Entregue")]
     columns = "id_pedido long, id_usuario long, id_restaurante long, data_pedido string, valor_total double, status string"
